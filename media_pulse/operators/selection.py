@@ -77,38 +77,62 @@ def current_posts(posts: DataFrame) -> DataFrame:
 SELECTED_POST_COLUMNS = ["search_id", "post_id", "day", "favorites", "retweets", "text"]
 
 
-def select_posts(posts: DataFrame, searches: DataFrame, ndays: int = REPORT_DAYS,
-                 lang: str = "en") -> DataFrame:
-    """Posts of every valid search, before the daily cap.
-
-    Filters that do not depend on the version (language, flags, window) are applied to
-    every version at the scan; the term match runs per version, and only the matched
-    versions are finally checked against the latest version of their post.  The full
-    archive is never shuffled: only (post_id, ingested_at) pairs and matched rows are.
-    """
-    valid, bounds, lookup, _ = _lookup(searches, ndays)
-    if bounds is None:
-        return _empty_like(
-            posts.select(F.lit(0).cast("bigint").alias("search_id"), "post_id",
-                         F.to_date("created_at").alias("day"), "favorites", "retweets", "text"),
-            SELECTED_POST_COLUMNS)
-    candidates = posts.filter(
+def search_lookup(searches: DataFrame, ndays: int = REPORT_DAYS):
+    """(window bounds, broadcast-or-shuffle lookup of (search_id, day, word, n_words))
+    for the valid searches; bounds are ``None`` when no search is valid."""
+    _, bounds, lookup, _ = _lookup(searches, ndays)
+    return bounds, lookup
+
+
+def post_candidates(posts: DataFrame, bounds, lang: str = "en") -> DataFrame:
+    """Posts that pass the version-level filters: language, no retweet, no link, and a
+    creation time inside the union of report windows (a literal range that reaches the
+    Parquet scan)."""
+    return posts.filter(
         (F.col("lang") == F.lit(lang))
         & ~F.col("is_retweet")
         & ~F.col("has_link")
         & _in_window("created_at", bounds)
     )
+
+
+def match_posts(candidates: DataFrame, lookup: DataFrame) -> DataFrame:
+    """(search, post version) pairs where the version's words hold every term word and
+    its day is one of the search's report days.  Exact copies of a version collapse."""
     exploded = candidates.select(
         "post_id", "ingested_at", F.to_date("created_at").alias("day"),
         "favorites", "retweets", "text",
         F.explode(F.array_distinct(words("text"))).alias("word"),
     )
-    matched = (
+    return (
         exploded.join(lookup, ["day", "word"])
         .groupBy("search_id", "post_id", "ingested_at", "day", "favorites", "retweets", "text")
         .agg(F.count_distinct("word").alias("hits"), F.max("n_words").alias("n_words"))
         .filter(F.col("hits") == F.col("n_words"))
+        .drop("hits", "n_words")
     )
+
+
+def _no_posts(posts: DataFrame) -> DataFrame:
+    return _empty_like(
+        posts.select(F.lit(0).cast("bigint").alias("search_id"), "post_id",
+                     F.to_date("created_at").alias("day"), "favorites", "retweets", "text"),
+        SELECTED_POST_COLUMNS)
+
+
+def select_posts(posts: DataFrame, searches: DataFrame, ndays: int = REPORT_DAYS,
+                 lang: str = "en") -> DataFrame:
+    """Posts of every valid search, before the daily cap.
+
+    Filters that do not depend on the version (language, flags, window) are applied to
+    every version at the scan; the term match runs per version, and only the matched
+    versions are finally checked against the latest version of their post.  The full
+    archive is never shuffled: only (post_id, ingested_at) pairs and matched rows are.
+    """
+    bounds, lookup = search_lookup(searches, ndays)
+    if bounds is None:
+        return _no_posts(posts)
+    matched = match_posts(post_candidates(posts, bounds, lang), lookup)
     current = matched.join(latest_versions(posts), ["post_id", "ingested_at"], "left_semi")
     return current.select(*SELECTED_POST_COLUMNS)
 
@@ -144,22 +168,15 @@ SELECTED_ARTICLE_COLUMNS = [
 ]
 
 
-def select_articles(articles: DataFrame, searches: DataFrame, ndays: int = REPORT_DAYS,
-                    lang: str = "en") -> DataFrame:
-    """English articles of every valid search whose title and content together hold every
-    term word, stamped with the day's number of matches (``day_total``) before any cap.
+def article_candidates(articles: DataFrame, bounds, lang: str = "en") -> DataFrame:
+    """English articles published inside the union of report windows."""
+    return articles.filter((F.col("lang") == F.lit(lang)) & _in_window("published_at", bounds))
 
-    Exact repeats share an ``article_id`` and collapse in the grouping that counts the
-    words hit."""
-    valid, bounds, lookup, n_lookup = _lookup(searches, ndays)
-    if bounds is None:
-        return _empty_like(
-            articles.select(
-                F.lit(0).cast("bigint").alias("search_id"), "article_id",
-                F.to_date("published_at").alias("day"), F.lit(0).cast("bigint").alias("day_total"),
-                "provider_rank", F.col("source_name").alias("source"), "title", "content"),
-            SELECTED_ARTICLE_COLUMNS)
-    candidates = articles.filter((F.col("lang") == F.lit(lang)) & _in_window("published_at", bounds))
+
+def match_articles(candidates: DataFrame, lookup: DataFrame) -> DataFrame:
+    """(search, article) pairs whose title and content together hold every term word on
+    one of the search's report days.  Words never join across the two fields; exact
+    repeats share an ``article_id`` and collapse."""
     no_words = F.array().cast("array<string>")
     text_words = F.array_distinct(
         F.concat(F.coalesce(words("title"), no_words), F.coalesce(words("content"), no_words))
@@ -169,13 +186,28 @@ def select_articles(articles: DataFrame, searches: DataFrame, ndays: int = REPOR
         F.col("source_name").alias("source"), "title", "content",
         F.explode(text_words).alias("word"),
     )
-    matched = (
+    return (
         exploded.join(lookup, ["day", "word"])
         .groupBy("search_id", "article_id", "day", "provider_rank", "source", "title", "content")
         .agg(F.count_distinct("word").alias("hits"), F.max("n_words").alias("n_words"))
         .filter(F.col("hits") == F.col("n_words"))
         .drop("hits", "n_words")
     )
+
+
+def select_articles(articles: DataFrame, searches: DataFrame, ndays: int = REPORT_DAYS,
+                    lang: str = "en") -> DataFrame:
+    """English articles of every valid search whose title and content together hold every
+    term word, stamped with the day's number of matches (``day_total``) before any cap."""
+    _, bounds, lookup, n_lookup = _lookup(searches, ndays)
+    if bounds is None:
+        return _empty_like(
+            articles.select(
+                F.lit(0).cast("bigint").alias("search_id"), "article_id",
+                F.to_date("published_at").alias("day"), F.lit(0).cast("bigint").alias("day_total"),
+                "provider_rank", F.col("source_name").alias("source"), "title", "content"),
+            SELECTED_ARTICLE_COLUMNS)
+    matched = match_articles(article_candidates(articles, bounds, lang), lookup)
     # At most one row per search and report day, a bound known from the lookup.
     totals = matched.groupBy("search_id", "day").agg(F.count(F.lit(1)).alias("day_total"))
     return matched.join(bounded_broadcast(totals, n_lookup), ["search_id", "day"]) \

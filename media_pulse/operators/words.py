@@ -56,17 +56,23 @@ def _with_term_words(rows: DataFrame, searches: DataFrame) -> DataFrame:
     return rows.join(bounded_broadcast(valid, valid.count()), "search_id")
 
 
-def drop_stopwords(word_rows: DataFrame, searches: DataFrame, min_len: int,
-                   stop: tuple[str, ...]) -> DataFrame:
-    """Keep rows whose word is long enough, not a stop word and not a word of the
-    search's term."""
-    joined = _with_term_words(word_rows, searches)
+def drop_stopwords_by_term(word_rows: DataFrame, min_len: int,
+                           stop: tuple[str, ...]) -> DataFrame:
+    """Keep rows whose word is long enough, not a stop word and not one of the row's
+    ``term_words``; the ``term_words`` column is dropped."""
     keep = (
         (F.length("word") >= min_len)
         & ~F.col("word").isin(list(stop))
         & ~F.array_contains("term_words", F.col("word"))
     )
-    return joined.filter(keep).drop("term_words")
+    return word_rows.filter(keep).drop("term_words")
+
+
+def drop_stopwords(word_rows: DataFrame, searches: DataFrame, min_len: int,
+                   stop: tuple[str, ...]) -> DataFrame:
+    """Keep rows whose word is long enough, not a stop word and not a word of the
+    search's term (taken from the saved searches)."""
+    return drop_stopwords_by_term(_with_term_words(word_rows, searches), min_len, stop)
 
 
 def filter_post_words(word_rows: DataFrame, searches: DataFrame) -> DataFrame:

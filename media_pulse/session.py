@@ -7,7 +7,6 @@ command line use.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -27,6 +26,7 @@ def local_session(app_name: str = "media-pulse", cores: str = "*",
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -45,8 +45,10 @@ def work_root(spark: SparkSession) -> str:
     setting gets a fresh private folder, which then also becomes its checkpoint folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
@@ -85,5 +87,42 @@ def ensure_group_limit(spark: SparkSession, k: int) -> None:
         spark.conf.set(key, str(k))
 
 
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs_path(spark, path)
+    return fs.exists(p)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs_path(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+COMMITTED = "_COMMITTED"
+
+
+def write_partitions(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet",
+                     **options) -> None:
+    """Replace the partitions of ``path`` that ``df`` has rows for (dynamic partition
+    overwrite) and mark the table as written at least once.
+
+    Spark stages each partition and swaps it in at commit, so a partition is never seen
+    half-written; partitions without rows in ``df`` are left untouched."""
+    writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy(partition_col).format(fmt))
+    for key, value in options.items():
+        writer = writer.option(key, value)
+    writer.save(path)
+    p, fs = _fs_path(df.sparkSession, f"{path}/{COMMITTED}")
+    if not fs.exists(p):
+        fs.create(p, True).close()
+
+
+def table_written(spark: SparkSession, path: str) -> bool:
+    """True once :func:`write_partitions` (or a plain write) has completed at ``path``."""
+    return path_exists(spark, f"{path}/{COMMITTED}") or path_exists(spark, f"{path}/_SUCCESS")

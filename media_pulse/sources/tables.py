@@ -8,6 +8,7 @@ definitions drive the streaming readers.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from media_pulse.session import is_directory
 from pyspark.sql.types import (
     BooleanType,
     DateType,
@@ -78,8 +79,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one landed table as a file stream with its declared schema."""
+    """Read one landed table as a file stream with its declared schema.
+
+    A table folder is watched as is; a table landed as a single file is watched through
+    its parent folder with a file-name filter, since a stream source needs a folder."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))

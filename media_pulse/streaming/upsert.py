@@ -1,0 +1,109 @@
+"""Keyed upserts into Parquet tables from streaming micro-batches.
+
+A target table holds one row per key and is partitioned by a hash bucket of the key.
+Merging a micro-batch rewrites only the buckets its keys fall in, with dynamic partition
+overwrite; the merge keeps, per key, the row with the greatest ordering value, so it is
+order-independent and idempotent: replaying a batch, or cutting the stream differently,
+gives the same table.
+
+Per-batch outputs (deltas) are written to one folder per batch id and skipped when that
+folder is already complete, so a batch replayed after a failure never counts twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from media_pulse.session import path_exists, table_written, write_partitions
+
+BUCKET = "_bucket"
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return table_written(spark, path)
+
+
+def bucket_of(key: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def latest_per_key(rows: DataFrame, key: str, order_col: str) -> DataFrame:
+    """The row with the greatest ``order_col`` of every key; ties are exact copies."""
+    latest = rows.groupBy(key).agg(F.max(order_col).alias(order_col))
+    return rows.join(latest, [key, order_col], "left_semi").dropDuplicates([key, order_col])
+
+
+def plan_merge(batch: DataFrame, target: str, key: str, order_col: str,
+               buckets: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Plan the upsert of ``batch`` into the table at ``target`` without writing it.
+
+    Returns ``(replaced, inserted, merged)``: the stored rows the batch supersedes, the
+    batch rows that become current, and the new content of the touched buckets.  All
+    three are checkpointed, so they stay valid after the table is rewritten; callers
+    write their own outputs first and then :func:`commit_merge`."""
+    spark = batch.sparkSession
+    incoming = latest_per_key(batch, key, order_col).withColumn(BUCKET, bucket_of(key, buckets))
+    if not table_exists(spark, target):
+        inserted = incoming.checkpoint()
+        return inserted.limit(0), inserted, inserted
+    touched = incoming.select(BUCKET).distinct()
+    stored = spark.read.parquet(target).join(F.broadcast(touched), BUCKET, "left_semi")
+    newer = incoming.select(key, F.col(order_col).alias("_new"))
+    # A stored row is replaced when the batch holds a newer version of its key.
+    replaced = (
+        stored.join(newer, key).filter(F.col("_new") > F.col(order_col)).drop("_new")
+        .checkpoint()
+    )
+    older = stored.select(key, F.col(order_col).alias("_old"))
+    inserted = (
+        incoming.join(older, key, "left")
+        .filter(F.col("_old").isNull() | (F.col(order_col) > F.col("_old")))
+        .drop("_old")
+        .checkpoint()
+    )
+    merged = (
+        stored.join(inserted.select(key), key, "left_anti")
+        .unionByName(inserted)
+        .checkpoint()
+    )
+    return replaced, inserted, merged
+
+
+def commit_merge(merged: DataFrame, target: str) -> None:
+    """Rewrite the touched buckets of the target with the planned content."""
+    _write_buckets(merged, target)
+
+
+def merge_distinct(batch: DataFrame, target: str, key: str, unique_cols: list[str],
+                   buckets: int) -> DataFrame:
+    """Add the batch's rows to a table that keeps every distinct ``unique_cols`` row
+    once (a history), rewriting only the touched buckets; returns the new content of
+    those buckets (checkpointed)."""
+    spark = batch.sparkSession
+    incoming = batch.dropDuplicates(unique_cols).withColumn(BUCKET, bucket_of(key, buckets))
+    if table_exists(spark, target):
+        touched = incoming.select(BUCKET).distinct()
+        stored = spark.read.parquet(target).join(F.broadcast(touched), BUCKET, "left_semi")
+        incoming = stored.unionByName(incoming).dropDuplicates(unique_cols)
+    merged = incoming.checkpoint()
+    _write_buckets(merged, target)
+    return merged
+
+
+def _write_buckets(rows: DataFrame, target: str) -> None:
+    write_partitions(rows.repartition(BUCKET), target, BUCKET)
+
+
+def write_batch_output(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write one micro-batch's output to its own folder unless a complete copy exists."""
+    path = f"{folder}/batch={batch_id}"
+    if table_exists(df.sparkSession, path):
+        return
+    df.write.mode("overwrite").parquet(path)
+
+
+def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
