@@ -127,13 +127,19 @@ def select_posts(posts: DataFrame, searches: DataFrame, ndays: int = REPORT_DAYS
     Filters that do not depend on the version (language, flags, window) are applied to
     every version at the scan; the term match runs per version, and only the matched
     versions are finally checked against the latest version of their post.  The full
-    archive is never shuffled: only (post_id, ingested_at) pairs and matched rows are.
+    archive is never shuffled: only matched rows and the (post_id, ingested_at) pairs of
+    matched posts are.
     """
     bounds, lookup = search_lookup(searches, ndays)
     if bounds is None:
         return _no_posts(posts)
     matched = match_posts(post_candidates(posts, bounds, lang), lookup)
-    current = matched.join(latest_versions(posts), ["post_id", "ingested_at"], "left_semi")
+    # Versions are only needed for posts that matched: the narrow archive scan is
+    # semi-joined with the matched ids first (broadcast by AQE when they are few, a
+    # post_id shuffle that the grouping then reuses when they are many).
+    matched_ids = matched.select("post_id")
+    versions = posts.select("post_id", "ingested_at").join(matched_ids, "post_id", "left_semi")
+    current = matched.join(latest_versions(versions), ["post_id", "ingested_at"], "left_semi")
     return current.select(*SELECTED_POST_COLUMNS)
 
 

@@ -84,12 +84,12 @@ SELECTED_POSTS_SQL = f"WITH {COLLECTED_POSTS_CTE}\nSELECT * FROM selected"
 CAPPED_POSTS_SQL = f"WITH {COLLECTED_POSTS_CTE}\nSELECT * FROM capped"
 COLLECTED_POSTS_SQL = f"WITH {COLLECTED_POSTS_CTE}\nSELECT * FROM collected"
 
-POST_WORDS_CTE = f"""{COLLECTED_POSTS_CTE},
-post_word_lists AS (
+def _post_word_ctes(source: str) -> str:
+    return f"""post_word_lists AS (
   SELECT search_id, post_id,
          list_filter(regexp_extract_all({_lower('text')}, '@?[a-z0-9_]+'),
                      lambda w: NOT starts_with(w, '@')) AS ws
-  FROM collected
+  FROM {source}
 ),
 post_words AS (
   SELECT search_id, post_id, CAST(generate_subscripts(ws, 1) AS INTEGER) AS pos, unnest(ws) AS word
@@ -104,6 +104,10 @@ post_word_counts AS (
   SELECT search_id, word, count(*) AS n FROM kept_post_words GROUP BY search_id, word
 )"""
 
+
+POST_WORDS_CTE = f"""{COLLECTED_POSTS_CTE},
+{_post_word_ctes('collected')}"""
+
 POST_WORDS_SQL = f"WITH {POST_WORDS_CTE}\nSELECT * FROM post_words"
 FILTERED_POST_WORDS_SQL = f"WITH {POST_WORDS_CTE}\nSELECT * FROM kept_post_words"
 POST_WORD_COUNTS_SQL = f"WITH {POST_WORDS_CTE}\nSELECT * FROM post_word_counts"
@@ -184,3 +188,151 @@ TOP_CONTENT_WORDS_SQL = f"""WITH {ARTICLE_WORDS_CTE},
 content_counts AS (SELECT search_id, word, count(*) AS n FROM kept_article_words
                    WHERE field = 'content' GROUP BY search_id, word)
 {_top_words('content_counts')}"""
+
+COLLECT_SEARCH_POSTS_SQL = f"""WITH {COLLECTED_POSTS_CTE}
+SELECT c.search_id, replace(v.term, ' ', '%20') AS term, c.post_id, c.favorites, c.retweets,
+       strftime(c.day, '%Y-%-m-%-d') AS day, c.text
+FROM collected c JOIN valid v ON v.search_id = c.search_id"""
+
+COLLECT_SEARCH_ARTICLES_SQL = f"""WITH {COLLECTED_ARTICLES_CTE}
+SELECT c.search_id, c.article_id, v.term, c.title, strftime(c.day, '%Y-%-m-%d') AS day,
+       c.day_total AS total_results, c.source, c.content
+FROM cleaned_articles c JOIN valid v ON v.search_id = c.search_id"""
+
+ARTICLE_VOLUME_DAILY_SQL = f"""WITH {COLLECTED_ARTICLES_CTE}
+SELECT search_id, day, max(day_total) AS results FROM cleaned_articles GROUP BY search_id, day"""
+
+# Staged post lines: first failing check, then casts of the valid ones.
+_DAY_OK = ("coalesce(regexp_full_match(day, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}'), false) "
+           "AND try_strptime(day, '%Y-%m-%d') IS NOT NULL")
+
+
+def _digits(col: str, n: int) -> str:
+    return f"coalesce(regexp_full_match({col}, '[0-9]{{1,{n}}}'), false)"
+
+
+def _unquote(col: str) -> str:
+    return (f"CASE WHEN length({col}) >= 2 AND starts_with({col}, '\"') AND ends_with({col}, '\"') "
+            f"THEN replace(substr({col}, 2, length({col}) - 2), '\"\"', '\"') ELSE {col} END")
+
+
+CHECKED_POST_LINES_CTE = f"""checked_posts AS (
+  SELECT *, CASE
+      WHEN text IS NULL THEN 'missing_text'
+      WHEN NOT {_digits('post_id', 19)}
+           OR (length(post_id) = 19 AND post_id > '9223372036854775807') THEN 'bad_post_id'
+      WHEN NOT {_digits('favorites', 18)} THEN 'bad_favorites'
+      WHEN NOT {_digits('retweets', 18)} THEN 'bad_retweets'
+      WHEN NOT ({_DAY_OK}) THEN 'bad_day'
+    END AS reason
+  FROM staged_posts
+),
+parsed_posts AS (
+  SELECT search_id, line_no, replace(term, '%20', ' ') AS term,
+         TRY_CAST(post_id AS BIGINT) AS post_id, TRY_CAST(favorites AS BIGINT) AS favorites,
+         TRY_CAST(retweets AS BIGINT) AS retweets,
+         CAST(try_strptime(day, '%Y-%m-%d') AS DATE) AS day, {_unquote('text')} AS text
+  FROM checked_posts WHERE reason IS NULL
+)"""
+
+PARSE_STAGED_POSTS_SQL = f"WITH {CHECKED_POST_LINES_CTE}\nSELECT * FROM parsed_posts"
+QUARANTINE_STAGED_POSTS_SQL = f"""WITH {CHECKED_POST_LINES_CTE}
+SELECT search_id, line_no, reason, post_id AS raw_post_id FROM checked_posts
+WHERE reason IS NOT NULL"""
+
+TOP_STAGED_POST_WORDS_SQL = f"""WITH {CHECKED_POST_LINES_CTE},
+first_lines AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY search_id, post_id ORDER BY line_no) AS rn
+                 FROM parsed_posts) WHERE rn = 1
+),
+line_words AS (
+  SELECT search_id, {_words('term')} AS term_words,
+         unnest(list_filter(regexp_extract_all({_lower('text')}, '@?[a-z0-9_]+'),
+                            lambda w: NOT starts_with(w, '@'))) AS word
+  FROM first_lines
+),
+counts AS (
+  SELECT search_id, word, count(*) AS n FROM line_words
+  WHERE length(word) >= 4 AND word NOT IN ({POST_STOP_SQL}) AND NOT list_contains(term_words, word)
+  GROUP BY search_id, word
+)
+{_top_words('counts')}"""
+
+CHECKED_ARTICLE_LINES_CTE = f"""checked_articles AS (
+  SELECT *, CASE
+      WHEN coalesce(length(title), 0) = 0 THEN 'missing_title'
+      WHEN coalesce(length(source), 0) = 0 THEN 'missing_source'
+      WHEN coalesce(length(content), 0) = 0 THEN 'missing_content'
+      WHEN NOT {_digits('total_results', 18)} THEN 'bad_total_results'
+      WHEN NOT ({_DAY_OK}) THEN 'bad_day'
+    END AS reason
+  FROM staged_articles
+),
+parsed_articles AS (
+  SELECT search_id, line_no, term, {_unquote('title')} AS title,
+         CAST(try_strptime(day, '%Y-%m-%d') AS DATE) AS day,
+         TRY_CAST(total_results AS BIGINT) AS total_results, source,
+         {_unquote('content')} AS content
+  FROM checked_articles WHERE reason IS NULL
+)"""
+
+PARSE_STAGED_ARTICLES_SQL = f"WITH {CHECKED_ARTICLE_LINES_CTE}\nSELECT * FROM parsed_articles"
+QUARANTINE_STAGED_ARTICLES_SQL = f"""WITH {CHECKED_ARTICLE_LINES_CTE}
+SELECT search_id, line_no, reason FROM checked_articles WHERE reason IS NOT NULL"""
+STAGED_ARTICLE_VOLUME_SQL = f"""WITH {CHECKED_ARTICLE_LINES_CTE}
+SELECT search_id, day, max(total_results) AS results FROM parsed_articles GROUP BY search_id, day"""
+
+# Labelled corpus.
+PARSE_SENTIMENT_CORPUS_SQL = """
+SELECT label, id, text FROM sentiment_corpus WHERE label IN (0, 4) AND text IS NOT NULL"""
+
+CLEAN_TRAINING_TEXT_SQL = f"""
+WITH parsed AS (SELECT DISTINCT label, id, text FROM sentiment_corpus
+                WHERE label IN (0, 4) AND text IS NOT NULL),
+cleaned AS (
+  SELECT id, label, text,
+         array_to_string(list_filter({_words('text')},
+                                     lambda w: length(w) >= 3 AND w NOT IN ({BASE_STOP_SQL})), ' ')
+           AS clean_text
+  FROM parsed
+)
+SELECT * FROM cleaned WHERE clean_text <> ''"""
+
+# Trends.
+TOP_RELATED_QUERIES_SQL = """
+SELECT search_id, CAST(rank AS INTEGER) AS rank, query, CAST(trunc(weight) AS INTEGER) AS weight
+FROM (SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY provider_rank) AS rank
+      FROM (SELECT DISTINCT search_id, provider_rank, query, weight FROM related_queries))
+WHERE rank <= 10"""
+
+INTEREST_OVER_TIME_SQL = """
+SELECT p.search_id, CAST(p.ts AS DATE) AS day, CAST(trunc(p.weight) AS INTEGER) AS weight
+FROM (SELECT DISTINCT search_id, ts, weight FROM interest_points) p
+JOIN searches s ON s.search_id = p.search_id
+WHERE CAST(p.ts AS DATE) BETWEEN s.run_date - 7 AND s.run_date"""
+
+# Final results of the streams equal their batch definitions.
+CURRENT_POSTS_SQL = """
+SELECT DISTINCT p.* FROM posts p
+JOIN (SELECT post_id, max(ingested_at) AS latest FROM posts GROUP BY post_id) l
+  ON p.post_id = l.post_id AND p.ingested_at = l.latest"""
+
+POST_ENGAGEMENT_SQL = """
+WITH latest AS (
+  SELECT DISTINCT p.post_id, p.created_at, p.favorites, p.retweets FROM posts p
+  JOIN (SELECT post_id, max(ingested_at) AS m FROM posts GROUP BY post_id) l
+    ON p.post_id = l.post_id AND p.ingested_at = l.m
+)
+SELECT l.post_id, l.created_at, l.favorites, l.retweets, h.first_ingested_at,
+       h.last_ingested_at, h.n_versions
+FROM latest l JOIN (
+  SELECT post_id, min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at,
+         count(DISTINCT ingested_at) AS n_versions
+  FROM posts GROUP BY post_id) h ON h.post_id = l.post_id"""
+
+STREAM_POST_WORD_COUNTS_SQL = f"""WITH {COLLECTED_POSTS_CTE},
+{_post_word_ctes('selected')}
+SELECT * FROM post_word_counts"""
+
+STREAM_ARTICLE_VOLUME_SQL = f"""WITH {COLLECTED_ARTICLES_CTE}
+SELECT search_id, day, count(*) AS n_articles FROM selected_articles GROUP BY search_id, day"""
