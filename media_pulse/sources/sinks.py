@@ -83,14 +83,23 @@ def write_staged(rows: DataFrame, target: str, fields: list[str]) -> None:
         rows.select("search_id", *[F.col(f).cast("string") for f in fields])
         .repartition("search_id"),
         target, "search_id", fmt="csv", sep="\t", quote='"', escape='"',
-        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, header=False)
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, header=False,
+        emptyValue='""')
+
+
+# Stand-in the CSV parser reports for an unquoted empty field, so that it can be told
+# apart from a quoted empty string: null is written as nothing, '' as "".
+_UNQUOTED_EMPTY = "\u0000"
 
 
 def read_staged(spark: SparkSession, target: str, fields: list[str]) -> DataFrame:
-    """Read staged files back as text fields plus ``search_id`` from the folder name."""
+    """Read staged files back as text fields plus ``search_id`` from the folder name.
+
+    An unquoted empty field is null and a quoted one ("") is the empty string."""
     schema = ", ".join(f"{f} string" for f in fields) + ", search_id bigint"
     return (spark.read.schema(schema)
             .option("sep", "\t").option("quote", '"').option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", _UNQUOTED_EMPTY).option("emptyValue", "")
             .option("mode", "FAILFAST")
             .csv(target))
