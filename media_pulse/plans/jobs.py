@@ -112,7 +112,7 @@ def news_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
     sinks.append_report(metrics.top_positive_sources(per_source), reports, "newsPosSources")
     sinks.append_report(metrics.top_negative_sources(per_source), reports, "newsNegSources")
     for field, table in (("title", "wordsTitles"), ("content", "wordsContents")):
-        counts = words.word_counts(staging.staged_article_word_rows(scored, field))
+        counts = words.word_counts(staging.staged_article_word_rows(articles, field))
         sinks.append_report(words.top_words(counts), reports, table)
     sinks.append_report(metrics.daily_volume(parsed), reports, "newsResultsPerDay")
     return sinks.read_report(spark, reports, "newsDaily")

@@ -69,7 +69,9 @@ def train_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
 
     Returns one row: n_train, n_test, accuracy, tpr, tnr."""
     model, split = fit_model(spark, root)
-    model.write().overwrite().save(model_path(spark, root))
+    path = model_path(spark, root)
+    model.write().overwrite().save(path)
+    _LOADED[path] = PipelineModel.load(path)
     test = sentiment.score(model, split.filter(F.col("part") == "test"))
     quality = sentiment.evaluate_sentiment(test).first()
     sizes = split.agg(
@@ -82,12 +84,21 @@ def train_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
                                         "tpr double, tnr double")
 
 
+_LOADED: dict[str, PipelineModel] = {}
+
+
 def load_model(spark: SparkSession, root: str) -> PipelineModel:
-    """The saved classifier for this corpus, trained first if none is saved yet."""
+    """The saved classifier for this corpus, trained first if none is saved yet.
+
+    A model read once is kept for the rest of the process; the training job replaces
+    the kept copy when it saves a new model."""
     path = model_path(spark, root)
+    if path in _LOADED:
+        return _LOADED[path]
     if not _model_exists(spark, path):
         train_sentiment_job(spark, root)
-    return PipelineModel.load(path)
+    _LOADED[path] = PipelineModel.load(path)
+    return _LOADED[path]
 
 
 def train_sentiment_model(spark: SparkSession, root: str) -> DataFrame:

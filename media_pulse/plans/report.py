@@ -10,6 +10,8 @@ resumed run builds only the searches missing from it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,18 +76,34 @@ def trend_tables(spark: SparkSession, root: str, searches: DataFrame) -> dict[st
 
 
 def build_report(spark: SparkSession, root: str, searches: DataFrame) -> dict[str, DataFrame]:
-    """All eleven report tables of the valid searches among ``searches``."""
+    """All eleven report tables of the valid searches among ``searches``.
+
+    The post and news halves are independent; their scored inputs are checkpointed
+    concurrently so the cluster runs both selections at once."""
     valid = searches_ops.valid_searches(searches)
+    # Load (or first train) the classifier once, before both halves ask for it.
+    modeling.load_model(spark, root)
     tables = {"searches": valid.select("search_id", "term", "run_date")}
-    tables.update(post_tables(spark, root, searches))
-    tables.update(news_tables(spark, root, searches))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        posts = pool.submit(post_tables, spark, root, searches)
+        news = pool.submit(news_tables, spark, root, searches)
+        tables.update(posts.result())
+        tables.update(news.result())
     tables.update(trend_tables(spark, root, valid))
     return tables
 
 
-def write_report(tables: dict[str, DataFrame], reports: str) -> None:
-    for name in sinks.REPORT_TABLES:
-        sinks.append_report(tables[name], reports, name)
+def write_report(tables: dict[str, DataFrame], reports: str, parallel: int = 4) -> None:
+    """Write every report table; the writes are independent Spark jobs, submitted from a
+    few threads so that small tables do not leave the cluster idle."""
+    _write_all({name: tables[name] for name in sinks.REPORT_TABLES}, reports, parallel)
+
+
+def _write_all(tables: dict[str, DataFrame], reports: str, parallel: int = 4) -> None:
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for f in [pool.submit(sinks.append_report, df, reports, name)
+                  for name, df in tables.items()]:
+            f.result()
 
 
 def report_summary(spark: SparkSession, reports: str) -> DataFrame:
@@ -141,8 +159,7 @@ def archive_post_report(spark: SparkSession, root: str) -> DataFrame:
     top post words; returns the stored daily rows."""
     reports = f"{jobs.run_root(spark, root)}/reports"
     searches = read_table(spark, root, "searches")
-    for name, df in post_tables(spark, root, searches).items():
-        sinks.append_report(df, reports, name)
+    _write_all(post_tables(spark, root, searches), reports)
     return sinks.read_report(spark, reports, "twitterDaily")
 
 
@@ -153,9 +170,7 @@ def archive_news_report(spark: SparkSession, root: str) -> DataFrame:
     reports = f"{jobs.run_root(spark, root)}/reports"
     searches = read_table(spark, root, "searches")
     scored = scored_archive_articles(spark, root, searches).checkpoint()
-    tables = news_tables_from(scored, searches)
-    for name, df in tables.items():
-        sinks.append_report(df, reports, name)
+    _write_all(news_tables_from(scored, searches), reports)
     return metrics.news_sentiment_daily(scored)
 
 

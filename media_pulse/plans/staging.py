@@ -83,3 +83,19 @@ def top_staged_post_words(spark: SparkSession, root: str) -> DataFrame:
     """The ten most frequent words of each search's staged post file."""
     posts = first_line_per_post(parse_staged_posts(spark, root))
     return words.top_words(words.word_counts(staged_post_word_rows(posts)))
+
+
+def _top_staged_article_words(spark: SparkSession, root: str, field: str) -> DataFrame:
+    articles = distinct_article_lines(parse_staged_articles(spark, root))
+    return words.top_words(words.word_counts(staged_article_word_rows(articles, field)))
+
+
+def top_staged_title_words(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent title words of each search's staged article file, as the
+    news scoring job stores them."""
+    return _top_staged_article_words(spark, root, "title")
+
+
+def top_staged_content_words(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent content words of each search's staged article file."""
+    return _top_staged_article_words(spark, root, "content")
