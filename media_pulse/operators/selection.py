@@ -27,25 +27,47 @@ from media_pulse.operators.searches import (
     valid_searches,
     window_bounds,
 )
-from media_pulse.session import BROADCAST_MAX_ROWS, ensure_group_limit
+from media_pulse.session import (
+    bounded_broadcast,
+    counted_broadcast,
+    ensure_group_limit,
+    fits_broadcast,
+)
 
 POSTS_PER_DAY = 2000      # 20 requests of 100 posts per search and day
 ARTICLES_PER_DAY = 1000   # 10 pages of 100 articles per search and day
 
 
-def bounded_broadcast(df: DataFrame, bound_rows: int,
-                      max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when a row bound known in advance (not an estimate) is small."""
-    return F.broadcast(df) if bound_rows <= max_rows else df
+class SearchLookup:
+    """What matching needs from the valid searches.
+
+    ``table`` has one row per (search_id, report day, distinct term word) with the
+    search's number of distinct words; ``bounds`` is the earliest and latest report day
+    (``None`` without valid searches).  When ``table`` is small enough it is broadcast
+    and the join itself filters the exploded words.  Beyond that, ``words`` (the
+    distinct term words, far fewer rows) is broadcast and applied first, so only text
+    words that belong to some term are shuffled into the join."""
+
+    def __init__(self, searches: DataFrame, ndays: int = REPORT_DAYS):
+        valid = valid_searches(searches)
+        self.bounds = window_bounds(valid, ndays)
+        table = term_day_words(valid, ndays)
+        self.n_rows = table.count()
+        self.table = bounded_broadcast(table, self.n_rows)
+        self.words = None
+        if not fits_broadcast(self.n_rows):
+            self.words = counted_broadcast(table.select("word").distinct())
 
+    def join(self, exploded: DataFrame) -> DataFrame:
+        """Join exploded (day, word) rows of candidate texts to the searches they hit."""
+        if self.words is not None:
+            exploded = exploded.join(self.words, "word", "left_semi")
+        return exploded.join(self.table, ["day", "word"])
 
-def _lookup(searches: DataFrame, ndays: int):
-    valid = valid_searches(searches)
-    bounds = window_bounds(valid, ndays)
-    lookup = term_day_words(valid, ndays)
-    # One row per search, report day and distinct term word: counted on the small side.
-    n_lookup = lookup.count()
-    return valid, bounds, bounded_broadcast(lookup, n_lookup), n_lookup
+
+def search_lookup(searches: DataFrame, ndays: int = REPORT_DAYS) -> SearchLookup:
+    """The (day, term word) lookup of the valid searches, size-checked for broadcast."""
+    return SearchLookup(searches, ndays)
 
 
 def _in_window(ts_col: str, bounds) -> F.Column:
@@ -77,13 +99,6 @@ def current_posts(posts: DataFrame) -> DataFrame:
 SELECTED_POST_COLUMNS = ["search_id", "post_id", "day", "favorites", "retweets", "text"]
 
 
-def search_lookup(searches: DataFrame, ndays: int = REPORT_DAYS):
-    """(window bounds, broadcast-or-shuffle lookup of (search_id, day, word, n_words))
-    for the valid searches; bounds are ``None`` when no search is valid."""
-    _, bounds, lookup, _ = _lookup(searches, ndays)
-    return bounds, lookup
-
-
 def post_candidates(posts: DataFrame, bounds, lang: str = "en") -> DataFrame:
     """Posts that pass the version-level filters: language, no retweet, no link, and a
     creation time inside the union of report windows (a literal range that reaches the
@@ -96,7 +111,7 @@ def post_candidates(posts: DataFrame, bounds, lang: str = "en") -> DataFrame:
     )
 
 
-def match_posts(candidates: DataFrame, lookup: DataFrame) -> DataFrame:
+def match_posts(candidates: DataFrame, lookup: SearchLookup) -> DataFrame:
     """(search, post version) pairs where the version's words hold every term word and
     its day is one of the search's report days.  Exact copies of a version collapse."""
     exploded = candidates.select(
@@ -105,7 +120,7 @@ def match_posts(candidates: DataFrame, lookup: DataFrame) -> DataFrame:
         F.explode(F.array_distinct(words("text"))).alias("word"),
     )
     return (
-        exploded.join(lookup, ["day", "word"])
+        lookup.join(exploded)
         .groupBy("search_id", "post_id", "ingested_at", "day", "favorites", "retweets", "text")
         .agg(F.count_distinct("word").alias("hits"), F.max("n_words").alias("n_words"))
         .filter(F.col("hits") == F.col("n_words"))
@@ -130,10 +145,10 @@ def select_posts(posts: DataFrame, searches: DataFrame, ndays: int = REPORT_DAYS
     archive is never shuffled: only matched rows and the (post_id, ingested_at) pairs of
     matched posts are.
     """
-    bounds, lookup = search_lookup(searches, ndays)
-    if bounds is None:
+    lookup = search_lookup(searches, ndays)
+    if lookup.bounds is None:
         return _no_posts(posts)
-    matched = match_posts(post_candidates(posts, bounds, lang), lookup)
+    matched = match_posts(post_candidates(posts, lookup.bounds, lang), lookup)
     # Versions are only needed for posts that matched: the narrow archive scan is
     # semi-joined with the matched ids first (broadcast by AQE when they are few, a
     # post_id shuffle that the grouping then reuses when they are many).
@@ -179,7 +194,7 @@ def article_candidates(articles: DataFrame, bounds, lang: str = "en") -> DataFra
     return articles.filter((F.col("lang") == F.lit(lang)) & _in_window("published_at", bounds))
 
 
-def match_articles(candidates: DataFrame, lookup: DataFrame) -> DataFrame:
+def match_articles(candidates: DataFrame, lookup: SearchLookup) -> DataFrame:
     """(search, article) pairs whose title and content together hold every term word on
     one of the search's report days.  Words never join across the two fields; exact
     repeats share an ``article_id`` and collapse."""
@@ -193,7 +208,7 @@ def match_articles(candidates: DataFrame, lookup: DataFrame) -> DataFrame:
         F.explode(text_words).alias("word"),
     )
     return (
-        exploded.join(lookup, ["day", "word"])
+        lookup.join(exploded)
         .groupBy("search_id", "article_id", "day", "provider_rank", "source", "title", "content")
         .agg(F.count_distinct("word").alias("hits"), F.max("n_words").alias("n_words"))
         .filter(F.col("hits") == F.col("n_words"))
@@ -205,18 +220,18 @@ def select_articles(articles: DataFrame, searches: DataFrame, ndays: int = REPOR
                     lang: str = "en") -> DataFrame:
     """English articles of every valid search whose title and content together hold every
     term word, stamped with the day's number of matches (``day_total``) before any cap."""
-    _, bounds, lookup, n_lookup = _lookup(searches, ndays)
-    if bounds is None:
+    lookup = search_lookup(searches, ndays)
+    if lookup.bounds is None:
         return _empty_like(
             articles.select(
                 F.lit(0).cast("bigint").alias("search_id"), "article_id",
                 F.to_date("published_at").alias("day"), F.lit(0).cast("bigint").alias("day_total"),
                 "provider_rank", F.col("source_name").alias("source"), "title", "content"),
             SELECTED_ARTICLE_COLUMNS)
-    matched = match_articles(article_candidates(articles, bounds, lang), lookup)
-    # At most one row per search and report day, a bound known from the lookup.
+    matched = match_articles(article_candidates(articles, lookup.bounds, lang), lookup)
+    # At most one row per search and report day: bounded by the lookup's row count.
     totals = matched.groupBy("search_id", "day").agg(F.count(F.lit(1)).alias("day_total"))
-    return matched.join(bounded_broadcast(totals, n_lookup), ["search_id", "day"]) \
+    return matched.join(bounded_broadcast(totals, lookup.n_rows), ["search_id", "day"]) \
         .select(*SELECTED_ARTICLE_COLUMNS)
 
 

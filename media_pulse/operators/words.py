@@ -20,8 +20,7 @@ from media_pulse.functions.stopwords import (
 from media_pulse.functions.text import post_words as post_word_array
 from media_pulse.functions.text import words
 from media_pulse.operators.searches import valid_searches
-from media_pulse.operators.selection import bounded_broadcast
-from media_pulse.session import ensure_group_limit
+from media_pulse.session import counted_broadcast, ensure_group_limit
 
 TOP_WORDS = 10
 
@@ -53,7 +52,7 @@ def explode_article_words(articles: DataFrame) -> DataFrame:
 def _with_term_words(rows: DataFrame, searches: DataFrame) -> DataFrame:
     valid = valid_searches(searches).select("search_id", "term_words")
     # One row per valid search: the bound is the searches table itself.
-    return rows.join(bounded_broadcast(valid, valid.count()), "search_id")
+    return rows.join(counted_broadcast(valid), "search_id")
 
 
 def drop_stopwords_by_term(word_rows: DataFrame, min_len: int,

@@ -19,12 +19,11 @@ from pyspark.sql import functions as F
 
 from media_pulse.functions.text import staged_term
 from media_pulse.operators import metrics, searches as searches_ops, sentiment, trends, words
-from media_pulse.operators.selection import bounded_broadcast
 from media_pulse.plans import collection, modeling, staging
 from media_pulse.sources import sinks
 from media_pulse.sources.staged import quarantine_staged_articles, quarantine_staged_posts
 from media_pulse.sources.tables import read_table
-from media_pulse.session import work_root, write_partitions
+from media_pulse.session import counted_broadcast, work_root, write_partitions
 
 
 def run_root(spark: SparkSession, root: str) -> str:
@@ -35,7 +34,7 @@ def run_root(spark: SparkSession, root: str) -> str:
 
 def _terms(spark: SparkSession, root: str) -> DataFrame:
     valid = searches_ops.valid_searches(read_table(spark, root, "searches"))
-    return bounded_broadcast(valid.select("search_id", "term"), valid.count())
+    return counted_broadcast(valid.select("search_id", "term"))
 
 
 def _write_quarantine(df: DataFrame, target: str) -> None:
@@ -44,9 +43,16 @@ def _write_quarantine(df: DataFrame, target: str) -> None:
 
 # --- collection -------------------------------------------------------------------------
 
+def _staged_search_ids(spark: SparkSession, root: str) -> DataFrame:
+    return searches_ops.valid_searches(read_table(spark, root, "searches")).select("search_id")
+
+
 def collect_search_posts(spark: SparkSession, root: str) -> DataFrame:
     """Select, cap and clean the archived posts of every valid search and stage them as
-    one tab-separated file per search (term with '%20' for spaces, unpadded dates)."""
+    one tab-separated file per search (term with '%20' for spaces, unpadded dates).
+
+    Returns the staged rows as read back from the files, typed."""
+    target = f"{run_root(spark, root)}/staged/posts"
     staged_rows = (
         collection.collected_posts(spark, root)
         .join(_terms(spark, root), "search_id")
@@ -54,15 +60,21 @@ def collect_search_posts(spark: SparkSession, root: str) -> DataFrame:
             "search_id", staged_term("term").alias("term"), "post_id", "favorites",
             "retweets", F.date_format("day", "yyyy-M-d").alias("day"), "text",
         )
-    ).checkpoint()
-    sinks.write_staged(staged_rows, f"{run_root(spark, root)}/staged/posts",
-                       sinks.STAGED_POST_FIELDS)
-    return staged_rows
+    )
+    sinks.write_staged(staged_rows, target, sinks.STAGED_POST_FIELDS)
+    back = sinks.read_staged(spark, target, sinks.STAGED_POST_FIELDS)
+    return back.join(_staged_search_ids(spark, root), "search_id", "left_semi").select(
+        "search_id", "term", F.col("post_id").cast("bigint").alias("post_id"),
+        F.col("favorites").cast("bigint").alias("favorites"),
+        F.col("retweets").cast("bigint").alias("retweets"), "day", "text")
 
 
 def collect_search_articles(spark: SparkSession, root: str) -> DataFrame:
     """Select, cap and clean the archived articles of every valid search and stage them
-    as one tab-separated file per search (day as yyyy-M-dd, the day's match total)."""
+    as one tab-separated file per search (day as yyyy-M-dd, the day's match total).
+
+    The staged layout has no article id, so the returned rows (the staged rows with
+    their ids) are checkpointed once and the files are written from them."""
     staged_rows = (
         collection.collected_articles(spark, root)
         .join(_terms(spark, root), "search_id")

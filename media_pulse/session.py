@@ -62,16 +62,23 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it.
+def fits_broadcast(bound_rows: int, max_rows: int | None = None) -> bool:
+    """Whether a side with at most ``bound_rows`` rows may be broadcast."""
+    return bound_rows <= (BROADCAST_MAX_ROWS if max_rows is None else max_rows)
 
-    The count runs on a small derived table (one row per search, day and term word), so
-    it is cheap; beyond ``max_rows`` the join falls back to a shuffle join, where AQE can
-    still split skewed partitions.
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+
+def bounded_broadcast(df: DataFrame, bound_rows: int, max_rows: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast when a row bound known before the join (a count of a
+    small derived table, never an estimate) is at most ``max_rows``
+    (:data:`BROADCAST_MAX_ROWS` by default); otherwise leave the join to a shuffle,
+    where AQE can still split skewed partitions."""
+    return F.broadcast(df) if fits_broadcast(bound_rows, max_rows) else df
+
+
+def counted_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """:func:`bounded_broadcast` after counting ``df`` (meant for small derived tables,
+    such as one row per saved search)."""
+    return bounded_broadcast(df, df.count(), max_rows)
 
 
 def ensure_group_limit(spark: SparkSession, k: int) -> None:

@@ -22,7 +22,8 @@ def track_article_volume(spark: SparkSession, root: str, state: str,
     Articles are keyed by ``article_id`` (repeats are exact copies), so the seen-articles
     table absorbs re-deliveries; only articles new to it are matched against the static
     search lookup and counted into the batch's delta."""
-    bounds, lookup = search_lookup(read_table(spark, root, "searches"))
+    lookup = search_lookup(read_table(spark, root, "searches"))
+    bounds = lookup.bounds
     seen = f"{state}/seen"
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -28,7 +28,7 @@ from media_pulse.operators.searches import valid_searches
 from media_pulse.operators.selection import match_posts, post_candidates, search_lookup
 from media_pulse.operators.words import drop_stopwords_by_term
 from media_pulse.sources.tables import SCHEMAS, read_table, stream_table
-from media_pulse.session import write_partitions
+from media_pulse.session import counted_broadcast, write_partitions
 from media_pulse.streaming import upsert
 
 DEFAULT_BUCKETS = 64
@@ -75,8 +75,10 @@ def track_post_metrics(spark: SparkSession, root: str, state: str,
     Searches are static: their lookup of (day, term word) is built once and joined to
     every micro-batch."""
     searches = read_table(spark, root, "searches")
-    bounds, lookup = search_lookup(searches)
-    terms = valid_searches(searches).select("search_id", "term_words").checkpoint()
+    lookup = search_lookup(searches)
+    bounds = lookup.bounds
+    terms = counted_broadcast(
+        valid_searches(searches).select("search_id", "term_words").checkpoint())
     current = f"{state}/current"
     sentiment_dir, words_dir = f"{state}/sentiment_deltas", f"{state}/word_deltas"
 
@@ -99,7 +101,7 @@ def track_post_metrics(spark: SparkSession, root: str, state: str,
             words = signed.select(
                 "search_id", "sign", F.explode(post_words("text")).alias("word"))
             kept = drop_stopwords_by_term(
-                words.join(F.broadcast(terms), "search_id"), MIN_POST_WORD, POST_STOPWORDS)
+                words.join(terms, "search_id"), MIN_POST_WORD, POST_STOPWORDS)
             counts = kept.groupBy("search_id", "word").agg(F.sum("sign").alias("d_n"))
             upsert.write_batch_output(counts, words_dir, batch_id)
         upsert.commit_merge(merged, current)

@@ -117,3 +117,30 @@ def test_word_counts_sum_to_kept_words(spark, medium):
     counted = collection.post_word_counts(spark, medium).agg(F.sum("n")).first()[0]
     assert kept == counted
     assert words.TOP_WORDS == 10
+
+
+def test_shuffle_join_path_gives_the_same_rows(spark, odd, monkeypatch):
+    import media_pulse.session as session
+
+    cols_p = ["search_id", "post_id", "day", "text"]
+    cols_a = ["search_id", "article_id", "day", "day_total"]
+    posts, searches = read_table(spark, odd, "posts"), read_table(spark, odd, "searches")
+    articles = read_table(spark, odd, "articles")
+    want_p = rows_of_spark(selection.select_posts(posts, searches), cols_p)
+    want_a = rows_of_spark(selection.select_articles(articles, searches), cols_a)
+    monkeypatch.setattr(session, "BROADCAST_MAX_ROWS", 0)
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    old = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        lookup = selection.search_lookup(searches)
+        assert lookup.words is not None
+        assert rows_of_spark(selection.select_posts(posts, searches), cols_p) == want_p
+        assert rows_of_spark(selection.select_articles(articles, searches), cols_a) == want_a
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
