@@ -3,7 +3,7 @@ landed as the ``staged_posts`` and ``staged_articles`` line tables)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from media_pulse.functions.stopwords import (
@@ -41,13 +41,10 @@ def quarantine_staged_articles(spark: SparkSession, root: str) -> DataFrame:
 def first_line_per_post(parsed: DataFrame) -> DataFrame:
     """One line per (search_id, post_id): the one with the smallest line number.
 
-    ``min`` over a struct led by ``line_no`` picks that line; the partial aggregate
-    collapses repeats on the map side, so a much-repeated line never piles up in one
-    task."""
-    fields = [c for c in parsed.columns if c not in ("search_id", "post_id", "line_no")]
-    first = parsed.groupBy("search_id", "post_id").agg(
-        F.min(F.struct("line_no", *fields)).alias("_first"))
-    return first.select("search_id", "post_id", "_first.*")
+    ``row_number() = 1`` becomes a map-side ``WindowGroupLimit``, so a much-repeated line
+    never piles up in one task, and only the columns used later are carried."""
+    w = Window.partitionBy("search_id", "post_id").orderBy("line_no")
+    return parsed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def distinct_article_lines(parsed: DataFrame) -> DataFrame:
