@@ -15,6 +15,21 @@ from media_pulse.functions.text import term_words
 REPORT_DAYS = 7
 
 
+def searches_from_terms(spark, terms: list[str], run_date) -> DataFrame:
+    """A searches table for a batch of typed terms and one run date.
+
+    Each search id is ``pmod(xxhash64(term, run_date), 2^31)``, so rerunning the same
+    batch gives the same ids; two different terms that collide on an id are both marked
+    invalid by :func:`register_searches` rather than silently merged."""
+    rows = spark.createDataFrame([(t,) for t in terms], "term string")
+    return rows.select(
+        F.pmod(F.xxhash64("term", F.lit(run_date)), F.lit(1 << 31)).cast("bigint")
+        .alias("search_id"),
+        "term",
+        F.lit(run_date).cast("date").alias("run_date"),
+    )
+
+
 def register_searches(searches: DataFrame) -> DataFrame:
     """Derive each term's words and mark which searches a job may serve.
 

@@ -10,6 +10,7 @@ from media_pulse.operators import sentiment
 from media_pulse.plans import jobs, modeling
 from media_pulse.streaming import articles as article_streams
 from media_pulse.streaming import posts as post_streams
+from media_pulse.streaming import staged as staged_streams
 
 
 def _state(spark: SparkSession, root: str, name: str) -> str:
@@ -52,4 +53,4 @@ def stream_article_volume_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_staged_post_files(spark: SparkSession, root: str) -> DataFrame:
     """Staged post lines validated and cast once each as their files land."""
-    return article_streams.ingest_staged_posts(spark, root, _state(spark, root, "staged_posts"))
+    return staged_streams.ingest_staged_posts(spark, root, _state(spark, root, "staged_posts"))

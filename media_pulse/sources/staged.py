@@ -119,3 +119,61 @@ def parse_sentiment_corpus(corpus: DataFrame) -> DataFrame:
     """Labelled rows for training: label 0 or 4 and a text; other rows are set aside."""
     return corpus.filter(F.col("label").isin(0, 4) & F.col("text").isNotNull()).select(
         "label", "id", "text")
+
+
+# --- reading the files themselves -------------------------------------------------------
+
+_TSV_OPTIONS = {
+    "sep": "\t", "quote": '"', "escape": '"', "header": False,
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    # An unquoted empty field is null; a quoted one ("") is the empty string.
+    "nullValue": "\u0000", "emptyValue": "", "mode": "PERMISSIVE",
+}
+
+POST_FILE_FIELDS = ["term", "post_id", "favorites", "retweets", "day", "text"]
+ARTICLE_FILE_FIELDS = ["term", "title", "day", "total_results", "source", "content"]
+
+
+def _read_tsv(spark, path: str, fields: list[str], has_term: bool):
+    names = fields if has_term else fields[1:]
+    schema = ", ".join(f"{f} string" for f in names)
+    reader = spark.read.schema(schema)
+    for key, value in _TSV_OPTIONS.items():
+        reader = reader.option(key, value)
+    df = reader.csv(path)
+    if not has_term:
+        df = df.withColumn("term", F.lit(None).cast("string"))
+    search_id = F.regexp_extract(F.input_file_name(), r"search_id=([0-9]+)", 1)
+    return df.select(
+        F.when(search_id != "", search_id.cast("bigint")).alias("search_id"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        *fields,
+    )
+
+
+def read_post_files(spark, path: str, has_term: bool = True) -> DataFrame:
+    """Staged post files (tab-separated, quoted fields with doubled inner quotes) as
+    line rows: the six text fields, the search id from a ``search_id=<id>`` folder and
+    no line number.  ``has_term=False`` reads the five-field layout without the term.
+    Validate and cast with :func:`parse_staged_posts`."""
+    return _read_tsv(spark, path, POST_FILE_FIELDS, has_term)
+
+
+def read_article_files(spark, path: str, has_term: bool = True) -> DataFrame:
+    """Staged article files as line rows; see :func:`read_post_files`."""
+    return _read_tsv(spark, path, ARTICLE_FILE_FIELDS, has_term)
+
+
+CORPUS_FIELDS = ["label", "id", "posted", "query", "user_name", "text"]
+
+
+def read_corpus_file(spark, path: str) -> DataFrame:
+    """The labelled corpus as a quoted comma-separated file without header (label, id,
+    posted, query, user name, text); malformed numbers become null and are then set
+    aside by :func:`parse_sentiment_corpus`."""
+    schema = "label string, id string, posted string, query string, user_name string, text string"
+    df = (spark.read.schema(schema).option("quote", '"').option("escape", '"')
+          .option("header", False).option("mode", "PERMISSIVE").csv(path))
+    return df.select(
+        F.col("label").try_cast("int").alias("label"), F.col("id").try_cast("bigint").alias("id"),
+        "posted", "query", "user_name", "text")

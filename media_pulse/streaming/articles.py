@@ -1,4 +1,4 @@
-"""Streaming jobs over the article archive and the staged collector files."""
+"""Streaming count of matching articles per search and day."""
 
 from __future__ import annotations
 
@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from media_pulse.operators.selection import article_candidates, match_articles, search_lookup
-from media_pulse.sources import staged
 from media_pulse.sources.tables import read_table, stream_table
-from media_pulse.session import write_partitions
 from media_pulse.streaming import upsert
 from media_pulse.streaming.posts import DEFAULT_BUCKETS, _run
 
@@ -45,34 +43,3 @@ def volume_totals(spark: SparkSession, state: str) -> DataFrame:
     deltas = upsert.read_table_or_empty(spark, f"{state}/volume_deltas", VOLUME_DELTA)
     return (deltas.groupBy("search_id", "day").agg(F.sum("d_articles").alias("n_articles"))
             .filter(F.col("n_articles") > 0))
-
-
-def ingest_staged_posts(spark: SparkSession, root: str, state: str,
-                        max_files_per_trigger: int = 1) -> DataFrame:
-    """Validate and cast staged post files as they land.
-
-    Valid lines go to ``state/parsed`` and invalid ones, with their reason, to
-    ``state/quarantine``; both are partitioned by search and written with dynamic
-    partition overwrite, so a file that lands again replaces its own lines instead of
-    adding a second copy."""
-    parsed_dir, quarantine_dir = f"{state}/parsed", f"{state}/quarantine"
-
-    def write(df: DataFrame, target: str) -> None:
-        write_partitions(df, target, "search_id")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = batch.withColumn("reason", staged.post_line_reason(batch)).checkpoint()
-        write(staged.cast_post_lines(checked), parsed_dir)
-        write(checked.filter(F.col("reason").isNotNull())
-              .select("search_id", "line_no", "reason", F.col("post_id").alias("raw_post_id")),
-              quarantine_dir)
-
-    _run(stream_table(spark, root, "staged_posts", max_files_per_trigger), handle,
-         f"{state}/checkpoint")
-    if not upsert.table_exists(spark, parsed_dir):
-        return spark.createDataFrame([], ", ".join(
-            f"{c} {t}" for c, t in (("search_id", "bigint"), ("line_no", "bigint"),
-                                    ("term", "string"), ("post_id", "bigint"),
-                                    ("favorites", "bigint"), ("retweets", "bigint"),
-                                    ("day", "date"), ("text", "string"))))
-    return spark.read.parquet(parsed_dir).select(*staged.STAGED_POST_COLUMNS)

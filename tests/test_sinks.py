@@ -91,3 +91,46 @@ def test_relational_sink_appends(spark):
     back = spark.read.jdbc(url, "twitterFrequentWords", properties=props)
     assert sorted((r["searchId"], r["word"]) for r in back.collect()) == [
         (7, "camera"), (7, "phone")]
+
+
+def test_staged_files_read_back_into_the_line_checks(spark, tmp_path):
+    from media_pulse.sources import staged
+
+    # Invented lines: a quoted text, a bad count and a five-field copy.
+    rows = [(5, "Acme", "10", "2", "1", "2024-1-2", 'he said "go"'),
+            (5, "Acme", "11", "1.2K", "0", "2024-1-2", "short")]
+    target = str(tmp_path / "staged")
+    sinks.write_staged(spark.createDataFrame(rows, STAGED_SCHEMA), target,
+                       sinks.STAGED_POST_FIELDS)
+    lines = staged.read_post_files(spark, target)
+    parsed = staged.parse_staged_posts(lines).collect()
+    assert [(r["search_id"], r["post_id"], r["text"]) for r in parsed] == [(5, 10, 'he said "go"')]
+    reasons = [r["reason"] for r in staged.quarantine_staged_posts(lines).collect()]
+    assert reasons == ["bad_favorites"]
+
+
+def test_corpus_file_reader(spark, tmp_path):
+    from media_pulse.sources import staged
+
+    path = tmp_path / "corpus.csv"
+    # Invented corpus lines in the quoted comma layout.
+    path.write_text('"4","1","Mon May 25 2026","NO_QUERY","@a","great, really ""great"""\n'
+                    '"x","2","Mon May 25 2026","NO_QUERY","@b","bad label"\n'
+                    '"0","3","Mon May 25 2026","NO_QUERY","@c","awful"\n')
+    parsed = staged.parse_sentiment_corpus(staged.read_corpus_file(spark, str(path))).collect()
+    assert [(r["label"], r["id"], r["text"]) for r in parsed] == [
+        (4, 1, 'great, really "great"'), (0, 3, "awful")]
+
+
+def test_searches_from_terms_are_repeatable(spark):
+    import datetime as dt
+
+    from media_pulse.operators.searches import register_searches, searches_from_terms
+
+    day = dt.date(2024, 1, 31)
+    first = searches_from_terms(spark, ["Acme", "Blue Sky", "!!!"], day)
+    again = searches_from_terms(spark, ["Acme", "Blue Sky", "!!!"], day)
+    assert sorted(first.collect()) == sorted(again.collect())
+    valid = {r["term"]: r["valid"] for r in register_searches(first).collect()}
+    assert valid == {"Acme": True, "Blue Sky": True, "!!!": False}
+    assert all(0 <= r["search_id"] < 2 ** 31 for r in first.collect())
