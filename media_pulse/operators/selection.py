@@ -29,6 +29,7 @@ from media_pulse.operators.searches import (
 )
 from media_pulse.session import (
     bounded_broadcast,
+    checkpointed,
     counted_broadcast,
     ensure_group_limit,
     fits_broadcast,
@@ -148,7 +149,10 @@ def select_posts(posts: DataFrame, searches: DataFrame, ndays: int = REPORT_DAYS
     lookup = search_lookup(searches, ndays)
     if lookup.bounds is None:
         return _no_posts(posts)
-    matched = match_posts(post_candidates(posts, lookup.bounds, lang), lookup)
+    # The matched versions are read twice below; they are checkpointed once to the
+    # shared folder (a small fraction of the archive), which also makes them a restart
+    # point if executors are lost.
+    matched = checkpointed(match_posts(post_candidates(posts, lookup.bounds, lang), lookup))
     # Versions are only needed for posts that matched: the narrow archive scan is
     # semi-joined with the matched ids first (broadcast by AQE when they are few, a
     # post_id shuffle that the grouping then reuses when they are many).

@@ -23,7 +23,7 @@ from media_pulse.plans import collection, modeling, staging
 from media_pulse.sources import sinks
 from media_pulse.sources.staged import quarantine_staged_articles, quarantine_staged_posts
 from media_pulse.sources.tables import read_table
-from media_pulse.session import counted_broadcast, work_root, write_partitions
+from media_pulse.session import checkpointed, counted_broadcast, work_root, write_partitions
 
 
 def run_root(spark: SparkSession, root: str) -> str:
@@ -75,7 +75,7 @@ def collect_search_articles(spark: SparkSession, root: str) -> DataFrame:
 
     The staged layout has no article id, so the returned rows (the staged rows with
     their ids) are checkpointed once and the files are written from them."""
-    staged_rows = (
+    staged_rows = checkpointed(
         collection.collected_articles(spark, root)
         .join(_terms(spark, root), "search_id")
         .select(
@@ -83,7 +83,7 @@ def collect_search_articles(spark: SparkSession, root: str) -> DataFrame:
             F.date_format("day", "yyyy-M-dd").alias("day"), "total_results", "source",
             "content",
         )
-    ).checkpoint()
+    )
     sinks.write_staged(staged_rows, f"{run_root(spark, root)}/staged/articles",
                        sinks.STAGED_ARTICLE_FIELDS)
     return staged_rows
@@ -99,7 +99,7 @@ def post_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
     _write_quarantine(quarantine_staged_posts(lines), f"{out}/quarantine/posts")
     posts = staging.first_line_per_post(staging.parse_staged_posts(spark, root))
     model = modeling.load_model(spark, root)
-    scored = sentiment.score(model, posts).checkpoint()
+    scored = checkpointed(sentiment.score(model, posts))
     report = metrics.post_daily_report(scored, share="count")
     top = words.top_words(words.word_counts(staging.staged_post_word_rows(scored)))
     sinks.append_report(report, f"{out}/reports", "twitterDaily")
@@ -117,7 +117,7 @@ def news_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
     parsed = staging.parse_staged_articles(spark, root)
     articles = staging.distinct_article_lines(parsed)
     model = modeling.load_model(spark, root)
-    scored = sentiment.score(model, articles, text_col="content").checkpoint()
+    scored = checkpointed(sentiment.score(model, articles, text_col="content"))
     reports = f"{out}/reports"
     per_source = metrics.source_sentiment(scored)
     sinks.append_report(metrics.news_sentiment_daily(scored), reports, "newsDaily")
@@ -156,7 +156,7 @@ def _append_new(spark: SparkSession, df: DataFrame, reports: str, table: str) ->
         sinks.append_report(df, reports, table)
         return
     # Materialised first: the write must not read the table it writes into.
-    fresh = df.join(stored, "search_id", "left_anti").checkpoint()
+    fresh = checkpointed(df.join(stored, "search_id", "left_anti"))
     sinks.append_report(fresh, reports, table)
 
 

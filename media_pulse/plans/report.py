@@ -19,6 +19,7 @@ from media_pulse.operators import metrics, selection, sentiment, trends, words
 from media_pulse.operators import searches as searches_ops
 from media_pulse.plans import jobs, modeling
 from media_pulse.sources import sinks
+from media_pulse.session import checkpointed
 from media_pulse.sources.tables import read_table
 
 COMPLETED = "_completed"
@@ -36,7 +37,7 @@ def scored_archive_articles(spark: SparkSession, root: str, searches: DataFrame)
 
 def post_tables(spark: SparkSession, root: str, searches: DataFrame) -> dict[str, DataFrame]:
     """twitterDaily (days with both classes) and twitterFrequentWords."""
-    scored = scored_archive_posts(spark, root, searches).checkpoint()
+    scored = checkpointed(scored_archive_posts(spark, root, searches))
     kept = words.filter_post_words(words.explode_post_words(scored), searches)
     return {
         "twitterDaily": metrics.post_daily_report(scored, share="count"),
@@ -46,7 +47,7 @@ def post_tables(spark: SparkSession, root: str, searches: DataFrame) -> dict[str
 
 def news_tables(spark: SparkSession, root: str, searches: DataFrame) -> dict[str, DataFrame]:
     """newsDaily, the two outlet lists, the two word lists and newsResultsPerDay."""
-    scored = scored_archive_articles(spark, root, searches).checkpoint()
+    scored = checkpointed(scored_archive_articles(spark, root, searches))
     return news_tables_from(scored, searches)
 
 
@@ -147,7 +148,7 @@ def resume_search_report(spark: SparkSession, root: str) -> DataFrame:
     searches = read_table(spark, root, "searches")
     done = _completed_ids(spark, reports)
     pending = searches if done is None else searches.join(done, "search_id", "left_anti")
-    pending = pending.checkpoint()
+    pending = checkpointed(pending)
     write_report(build_report(spark, root, pending), reports)
     finished = searches_ops.valid_searches(pending).select("search_id")
     finished.write.mode("append").parquet(f"{reports}/{COMPLETED}")
@@ -169,7 +170,7 @@ def archive_news_report(spark: SparkSession, root: str) -> DataFrame:
     the number of articles per day."""
     reports = f"{jobs.run_root(spark, root)}/reports"
     searches = read_table(spark, root, "searches")
-    scored = scored_archive_articles(spark, root, searches).checkpoint()
+    scored = checkpointed(scored_archive_articles(spark, root, searches))
     _write_all(news_tables_from(scored, searches), reports)
     return metrics.news_sentiment_daily(scored)
 

@@ -57,6 +57,13 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised to the shared checkpoint folder (lineage cut, survives the loss
+    of executors); the folder is set from ``spark.checkpoint.dir`` first if needed."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the work root for one run of one job."""
     return f"{work_root(spark)}/{purpose}/{uuid.uuid4().hex}"

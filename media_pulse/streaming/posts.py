@@ -28,7 +28,7 @@ from media_pulse.operators.searches import valid_searches
 from media_pulse.operators.selection import match_posts, post_candidates, search_lookup
 from media_pulse.operators.words import drop_stopwords_by_term
 from media_pulse.sources.tables import SCHEMAS, read_table, stream_table
-from media_pulse.session import counted_broadcast, write_partitions
+from media_pulse.session import checkpointed, counted_broadcast, write_partitions
 from media_pulse.streaming import upsert
 
 DEFAULT_BUCKETS = 64
@@ -78,7 +78,7 @@ def track_post_metrics(spark: SparkSession, root: str, state: str,
     lookup = search_lookup(searches)
     bounds = lookup.bounds
     terms = counted_broadcast(
-        valid_searches(searches).select("search_id", "term_words").checkpoint())
+        checkpointed(valid_searches(searches).select("search_id", "term_words")))
     current = f"{state}/current"
     sentiment_dir, words_dir = f"{state}/sentiment_deltas", f"{state}/word_deltas"
 
@@ -88,8 +88,8 @@ def track_post_metrics(spark: SparkSession, root: str, state: str,
         if bounds is not None:
             old = match_posts(post_candidates(replaced.drop(upsert.BUCKET), bounds), lookup)
             new = match_posts(post_candidates(inserted.drop(upsert.BUCKET), bounds), lookup)
-            signed = (old.withColumn("sign", F.lit(-1))
-                      .unionByName(new.withColumn("sign", F.lit(1)))).checkpoint()
+            signed = checkpointed(old.withColumn("sign", F.lit(-1))
+                                  .unionByName(new.withColumn("sign", F.lit(1))))
             if predict is not None:
                 scored = predict(signed)
                 daily = scored.groupBy("search_id", "day").agg(

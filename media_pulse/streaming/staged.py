@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from media_pulse.session import write_partitions
+from media_pulse.session import checkpointed, write_partitions
 from media_pulse.sources import staged
 from media_pulse.sources.tables import stream_table
 from media_pulse.streaming import upsert
@@ -26,7 +26,7 @@ def ingest_staged_posts(spark: SparkSession, root: str, state: str,
         write_partitions(df, target, "search_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = batch.withColumn("reason", staged.post_line_reason(batch)).checkpoint()
+        checked = checkpointed(batch.withColumn("reason", staged.post_line_reason(batch)))
         write(staged.cast_post_lines(checked), parsed_dir)
         write(checked.filter(F.col("reason").isNotNull())
               .select("search_id", "line_no", "reason", F.col("post_id").alias("raw_post_id")),

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from media_pulse.session import path_exists, table_written, write_partitions
+from media_pulse.session import checkpointed, path_exists, table_written, write_partitions
 
 BUCKET = "_bucket"
 
@@ -45,28 +45,21 @@ def plan_merge(batch: DataFrame, target: str, key: str, order_col: str,
     spark = batch.sparkSession
     incoming = latest_per_key(batch, key, order_col).withColumn(BUCKET, bucket_of(key, buckets))
     if not table_exists(spark, target):
-        inserted = incoming.checkpoint()
+        inserted = checkpointed(incoming)
         return inserted.limit(0), inserted, inserted
     touched = incoming.select(BUCKET).distinct()
     stored = spark.read.parquet(target).join(F.broadcast(touched), BUCKET, "left_semi")
     newer = incoming.select(key, F.col(order_col).alias("_new"))
     # A stored row is replaced when the batch holds a newer version of its key.
-    replaced = (
-        stored.join(newer, key).filter(F.col("_new") > F.col(order_col)).drop("_new")
-        .checkpoint()
-    )
+    replaced = checkpointed(
+        stored.join(newer, key).filter(F.col("_new") > F.col(order_col)).drop("_new"))
     older = stored.select(key, F.col(order_col).alias("_old"))
-    inserted = (
+    inserted = checkpointed(
         incoming.join(older, key, "left")
         .filter(F.col("_old").isNull() | (F.col(order_col) > F.col("_old")))
-        .drop("_old")
-        .checkpoint()
-    )
-    merged = (
-        stored.join(inserted.select(key), key, "left_anti")
-        .unionByName(inserted)
-        .checkpoint()
-    )
+        .drop("_old"))
+    merged = checkpointed(
+        stored.join(inserted.select(key), key, "left_anti").unionByName(inserted))
     return replaced, inserted, merged
 
 
@@ -86,7 +79,7 @@ def merge_distinct(batch: DataFrame, target: str, key: str, unique_cols: list[st
         touched = incoming.select(BUCKET).distinct()
         stored = spark.read.parquet(target).join(F.broadcast(touched), BUCKET, "left_semi")
         incoming = stored.unionByName(incoming).dropDuplicates(unique_cols)
-    merged = incoming.checkpoint()
+    merged = checkpointed(incoming)
     _write_buckets(merged, target)
     return merged
 
