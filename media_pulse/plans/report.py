@@ -183,3 +183,23 @@ def append_report_tables(spark: SparkSession, root: str) -> DataFrame:
     sinks.append_report(valid.select("search_id", "term", "run_date"), reports, "searches")
     return spark.read.parquet(f"{reports}/searches").select(
         *sinks.EXPORT_COLUMNS["searches"].values())
+
+
+def scored_daily_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Post sentiment, news sentiment, news volume and search interest side by side for
+    every report day of every valid search, with both sentiments from the saved
+    classifier; a source without data that day stays null."""
+    from media_pulse.operators import overview
+    from media_pulse.plans import collection
+
+    searches = read_table(spark, root, "searches")
+    modeling.load_model(spark, root)
+    posts = scored_archive_posts(spark, root, searches)
+    articles = checkpointed(scored_archive_articles(spark, root, searches))
+    return overview.daily_overview(
+        collection.report_days(spark, root),
+        metrics.post_sentiment_daily(posts),
+        metrics.article_sentiment_daily(articles),
+        metrics.daily_volume(articles, "day_total"),
+        trends.interest_over_time(read_table(spark, root, "interest_points"), searches),
+    )
