@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from media_pulse.functions.text import flatten_line_breaks, words
@@ -27,11 +27,11 @@ from media_pulse.operators.searches import (
     valid_searches,
     window_bounds,
 )
+from media_pulse.operators.ranking import top_n_per_group
 from media_pulse.session import (
     bounded_broadcast,
     checkpointed,
     counted_broadcast,
-    ensure_group_limit,
     fits_broadcast,
 )
 
@@ -163,17 +163,11 @@ def select_posts(posts: DataFrame, searches: DataFrame, ndays: int = REPORT_DAYS
 
 
 def cap_posts_per_day(selected: DataFrame, per_day: int = POSTS_PER_DAY) -> DataFrame:
-    """Keep the ``per_day`` newest post ids of every search and day.
-
-    ``row_number() <= per_day`` becomes a ``WindowGroupLimit`` that trims each group on
-    the map side, so a hot day never reaches one task whole."""
-    ensure_group_limit(selected.sparkSession, per_day)
-    w = Window.partitionBy("search_id", "day").orderBy(F.col("post_id").desc())
-    return (
-        selected.withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") <= per_day)
-        .drop("_rn")
-    )
+    """Keep the ``per_day`` newest post ids of every search and day (post ids are unique
+    within a search, so the order is total).  A two-level cut keeps a hot day spread
+    over many tasks; see :func:`media_pulse.operators.ranking.top_n_per_group`."""
+    return top_n_per_group(selected, ["search_id", "day"], [F.col("post_id").desc()],
+                           per_day, "post_id")
 
 
 def clean_post_text(posts: DataFrame) -> DataFrame:
@@ -242,13 +236,9 @@ def select_articles(articles: DataFrame, searches: DataFrame, ndays: int = REPOR
 def cap_articles_per_day(selected: DataFrame, per_day: int = ARTICLES_PER_DAY) -> DataFrame:
     """Keep the first ``per_day`` articles of every search and day in provider order
     (ties by smaller ``article_id``); ``day_total`` keeps the uncapped count."""
-    ensure_group_limit(selected.sparkSession, per_day)
-    w = Window.partitionBy("search_id", "day").orderBy("provider_rank", "article_id")
-    return (
-        selected.withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") <= per_day)
-        .drop("_rn")
-    )
+    return top_n_per_group(selected, ["search_id", "day"],
+                           [F.col("provider_rank"), F.col("article_id")], per_day,
+                           "article_id")
 
 
 def clean_articles(articles: DataFrame) -> DataFrame:
