@@ -56,3 +56,12 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, fn, sql):
     root = request.getfixturevalue(which)
     assert_same(fn(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_small_daily_caps_match_reference_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    posts = collection.capped_posts(spark, root, per_day=5)
+    assert_same(posts, root, R.CAPPED_POSTS_SQL.replace("rn <= 2000", "rn <= 5"))
+    articles = collection.capped_articles(spark, root, per_day=5)
+    assert_same(articles, root, R.CAPPED_ARTICLES_SQL.replace("rn <= 1000", "rn <= 5"))
