@@ -9,7 +9,6 @@ scoring step trains the model first only when none has been saved yet.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +21,22 @@ from media_pulse.sources.staged import parse_sentiment_corpus
 from media_pulse.sources.tables import read_table, table_path
 
 
-def corpus_key(root: str) -> str:
-    return hashlib.sha1(os.path.abspath(table_path(root, "sentiment_corpus")).encode()).hexdigest()[:16]
+def corpus_key(spark: SparkSession, root: str) -> str:
+    """Names the model after its corpus: path, modification time and length, so a corpus
+    rewritten in place gets a new model instead of the stale one."""
+    path = table_path(root, "sentiment_corpus")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(hpath)
+    length = fs.getContentSummary(hpath).getLength()
+    stamp = f"{fs.makeQualified(hpath).toString()}|{status.getModificationTime()}|{length}"
+    return hashlib.sha1(stamp.encode()).hexdigest()[:16]
 
 
 def model_path(spark: SparkSession, root: str) -> str:
     """Where the training job saves, and the scoring jobs load, the classifier."""
-    return f"{work_root(spark)}/models/sentiment-{corpus_key(root)}"
+    return f"{work_root(spark)}/models/sentiment-{corpus_key(spark, root)}"
 
 
 def _model_exists(spark: SparkSession, path: str) -> bool:
