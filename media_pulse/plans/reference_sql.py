@@ -336,3 +336,26 @@ SELECT * FROM post_word_counts"""
 
 STREAM_ARTICLE_VOLUME_SQL = f"""WITH {COLLECTED_ARTICLES_CTE}
 SELECT search_id, day, count(*) AS n_articles FROM selected_articles GROUP BY search_id, day"""
+
+
+def _staged_article_words_sql(field: str) -> str:
+    return f"""WITH {CHECKED_ARTICLE_LINES_CTE},
+distinct_lines AS (
+  SELECT DISTINCT search_id, term, title, day, total_results, source, content
+  FROM parsed_articles
+),
+line_words AS (
+  SELECT search_id, {_words('term')} AS term_words, unnest({_words(field)}) AS word
+  FROM distinct_lines
+),
+counts AS (
+  SELECT search_id, word, count(*) AS n FROM line_words
+  WHERE length(word) >= 3 AND word NOT IN ({ARTICLE_STOP_SQL})
+    AND NOT list_contains(term_words, word)
+  GROUP BY search_id, word
+)
+{_top_words('counts')}"""
+
+
+TOP_STAGED_TITLE_WORDS_SQL = _staged_article_words_sql("title")
+TOP_STAGED_CONTENT_WORDS_SQL = _staged_article_words_sql("content")

@@ -37,6 +37,9 @@ CASES = [
      R.QUARANTINE_STAGED_ARTICLES_SQL),
     ("staged_article_volume", staging.staged_article_volume, R.STAGED_ARTICLE_VOLUME_SQL),
     ("top_staged_post_words", staging.top_staged_post_words, R.TOP_STAGED_POST_WORDS_SQL),
+    ("top_staged_title_words", staging.top_staged_title_words, R.TOP_STAGED_TITLE_WORDS_SQL),
+    ("top_staged_content_words", staging.top_staged_content_words,
+     R.TOP_STAGED_CONTENT_WORDS_SQL),
     ("parsed_corpus", modeling.parsed_corpus, R.PARSE_SENTIMENT_CORPUS_SQL),
     ("cleaned_corpus", modeling.cleaned_corpus, R.CLEAN_TRAINING_TEXT_SQL),
     ("related_queries", jobs.related_queries, R.TOP_RELATED_QUERIES_SQL),
