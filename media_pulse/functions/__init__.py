@@ -1 +1 @@
-"""functions."""
+"""Column expressions and constant word lists shared by the operators."""

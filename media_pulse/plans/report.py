@@ -203,3 +203,13 @@ def scored_daily_overview(spark: SparkSession, root: str) -> DataFrame:
         metrics.daily_volume(articles, "day_total"),
         trends.interest_over_time(read_table(spark, root, "interest_points"), searches),
     )
+
+
+def report_for_terms(spark: SparkSession, root: str, terms: list[str], run_date) -> DataFrame:
+    """Register a batch of typed terms for one run date (ids derived from term and date)
+    and produce all eleven report tables for them in one run; returns the stored rows
+    per report table and search."""
+    searches = checkpointed(searches_ops.searches_from_terms(spark, terms, run_date))
+    reports = f"{jobs.run_root(spark, root)}/reports"
+    write_report(build_report(spark, root, searches), reports)
+    return report_summary(spark, reports)

@@ -128,3 +128,21 @@ def test_article_volume_counts_each_article_once(spark, tmp_path):
     got = {(r["day"], r["n_articles"])
            for r in streams.stream_article_volume_daily(spark, root).collect()}
     assert got == {(dt.date(2024, 1, 1), 1), (dt.date(2024, 1, 2), 2)}
+
+
+def test_a_later_file_updates_earlier_results(spark, landed):
+    state = f"{landed}/_words_state"
+    post_streams.track_post_metrics(spark, landed, state)
+    late = T0 + dt.timedelta(days=12)
+    # A fourth file lands later: post 4 gets a new text, post 6 is new.
+    _land(spark, landed, "posts",
+          [[_post(4, "acme cancels everything", 8, late, day=2),
+            _post(6, "acme phones again", 2, late, day=2)]], SCHEMAS["posts"])
+    post_streams.track_post_metrics(spark, landed, state)
+    posts = read_table(spark, landed, "posts")
+    searches = read_table(spark, landed, "searches")
+    selected = selection.select_posts(posts, searches)
+    expected = words.word_counts(words.filter_post_words(words.explode_post_words(selected),
+                                                         searches))
+    assert rows_of_spark(post_streams.word_totals(spark, state), ["search_id", "word", "n"]) == \
+        rows_of_spark(expected, ["search_id", "word", "n"])
