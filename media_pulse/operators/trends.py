@@ -13,7 +13,8 @@ TOP_RELATED = 10
 
 def top_related_queries(related: DataFrame, k: int = TOP_RELATED) -> DataFrame:
     """The first ``k`` related queries of every search in provider order (not re-sorted
-    by weight), with the weight truncated toward zero to an integer.
+    by weight), with the weight truncated toward zero to an integer (null when it does
+    not fit one).
 
     Repeated rows share (search_id, provider_rank) and tie under ``dense_rank``; the
     de-duplication after the cut reuses the window's partitioning."""
@@ -23,7 +24,7 @@ def top_related_queries(related: DataFrame, k: int = TOP_RELATED) -> DataFrame:
         related.withColumn("rank", F.dense_rank().over(w).cast("int"))
         .filter(F.col("rank") <= k)
         .dropDuplicates(["search_id", "provider_rank"])
-        .select("search_id", "rank", "query", F.col("weight").cast("int").alias("weight"))
+        .select("search_id", "rank", "query", F.col("weight").try_cast("int").alias("weight"))
     )
 
 
@@ -37,5 +38,5 @@ def interest_over_time(points: DataFrame, searches: DataFrame,
         points.dropDuplicates(["search_id", "ts"])
         .join(runs, "search_id")
         .filter(day.between(F.date_sub("run_date", ndays), F.col("run_date")))
-        .select("search_id", day.alias("day"), F.col("weight").cast("int").alias("weight"))
+        .select("search_id", day.alias("day"), F.col("weight").try_cast("int").alias("weight"))
     )
