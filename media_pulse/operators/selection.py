@@ -71,12 +71,16 @@ def search_lookup(searches: DataFrame, ndays: int = REPORT_DAYS) -> SearchLookup
     return SearchLookup(searches, ndays)
 
 
+def _midnight(day: _dt.date) -> F.Column:
+    # From an ISO date string: the literal never passes through a time zone.
+    return F.lit(day.isoformat()).cast("date").cast("timestamp_ntz")
+
+
 def _in_window(ts_col: str, bounds) -> F.Column:
+    """``ts_col`` falls on a day in ``bounds`` (inclusive); a literal range that the
+    Parquet reader can use to skip row groups."""
     lo, hi = bounds
-    hi_excl = hi + _dt.timedelta(days=1)
-    return (F.col(ts_col) >= F.lit(_dt.datetime.combine(lo, _dt.time())).cast("timestamp_ntz")) & (
-        F.col(ts_col) < F.lit(_dt.datetime.combine(hi_excl, _dt.time())).cast("timestamp_ntz")
-    )
+    return (F.col(ts_col) >= _midnight(lo)) & (F.col(ts_col) < _midnight(hi + _dt.timedelta(days=1)))
 
 
 def _empty_like(df: DataFrame, columns: list[str]) -> DataFrame:
