@@ -48,7 +48,8 @@ def ingest_posts(spark: SparkSession, root: str, state: str,
     current = f"{state}/current"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _, _, merged = upsert.plan_merge(batch, current, "post_id", "ingested_at", buckets)
+        _, _, merged = upsert.plan_merge(batch, current, "post_id", "ingested_at", buckets,
+                                         with_changes=False)
         upsert.commit_merge(merged, current)
 
     _run(stream_table(spark, root, "posts", max_files_per_trigger), handle, f"{state}/checkpoint")

@@ -34,33 +34,38 @@ def latest_per_key(rows: DataFrame, key: str, order_col: str) -> DataFrame:
     return rows.join(latest, [key, order_col], "left_semi").dropDuplicates([key, order_col])
 
 
-def plan_merge(batch: DataFrame, target: str, key: str, order_col: str,
-               buckets: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+def plan_merge(batch: DataFrame, target: str, key: str, order_col: str, buckets: int,
+               with_changes: bool = True) -> tuple[DataFrame | None, DataFrame | None, DataFrame]:
     """Plan the upsert of ``batch`` into the table at ``target`` without writing it.
 
     Returns ``(replaced, inserted, merged)``: the stored rows the batch supersedes, the
     batch rows that become current, and the new content of the touched buckets.  All
     three are checkpointed, so they stay valid after the table is rewritten; callers
-    write their own outputs first and then :func:`commit_merge`."""
+    write their own outputs first and then :func:`commit_merge`.  Without
+    ``with_changes`` only ``merged`` is materialised (the other two are ``None``)."""
     spark = batch.sparkSession
     incoming = latest_per_key(batch, key, order_col).withColumn(BUCKET, bucket_of(key, buckets))
     if not table_exists(spark, target):
         inserted = checkpointed(incoming)
-        return inserted.limit(0), inserted, inserted
+        return (inserted.limit(0) if with_changes else None,
+                inserted if with_changes else None, inserted)
     touched = incoming.select(BUCKET).distinct()
     stored = spark.read.parquet(target).join(F.broadcast(touched), BUCKET, "left_semi")
-    newer = incoming.select(key, F.col(order_col).alias("_new"))
-    # A stored row is replaced when the batch holds a newer version of its key.
-    replaced = checkpointed(
-        stored.join(newer, key).filter(F.col("_new") > F.col(order_col)).drop("_new"))
     older = stored.select(key, F.col(order_col).alias("_old"))
-    inserted = checkpointed(
+    # A batch row becomes current when its key is new or its version is newer.
+    inserted = (
         incoming.join(older, key, "left")
         .filter(F.col("_old").isNull() | (F.col(order_col) > F.col("_old")))
         .drop("_old"))
+    replaced = None
+    if with_changes:
+        newer = incoming.select(key, F.col(order_col).alias("_new"))
+        replaced = checkpointed(
+            stored.join(newer, key).filter(F.col("_new") > F.col(order_col)).drop("_new"))
+        inserted = checkpointed(inserted)
     merged = checkpointed(
         stored.join(inserted.select(key), key, "left_anti").unionByName(inserted))
-    return replaced, inserted, merged
+    return replaced, (inserted if with_changes else None), merged
 
 
 def commit_merge(merged: DataFrame, target: str) -> None:
