@@ -12,7 +12,6 @@ never forces a rerun of the whole selection.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +22,18 @@ from media_pulse.plans import collection, modeling, staging
 from media_pulse.sources import sinks
 from media_pulse.sources.staged import quarantine_staged_articles, quarantine_staged_posts
 from media_pulse.sources.tables import read_table
-from media_pulse.session import checkpointed, counted_broadcast, work_root, write_partitions
+from media_pulse.session import (
+    checkpointed,
+    counted_broadcast,
+    qualified_path,
+    work_root,
+    write_partitions,
+)
 
 
 def run_root(spark: SparkSession, root: str) -> str:
     """Output folder of the jobs run over the tables under ``root``."""
-    key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:16]
+    key = hashlib.sha1(qualified_path(spark, root.rstrip("/")).encode()).hexdigest()[:16]
     return f"{work_root(spark)}/runs/{key}"
 
 

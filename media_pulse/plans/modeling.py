@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from media_pulse.operators import sentiment
 from media_pulse.plans import collection
-from media_pulse.session import new_work_dir, work_root
+from media_pulse.session import new_work_dir, qualified_path, work_root
 from media_pulse.sources.staged import parse_sentiment_corpus
 from media_pulse.sources.tables import read_table, table_path
 
@@ -25,12 +25,11 @@ def corpus_key(spark: SparkSession, root: str) -> str:
     """Names the model after its corpus: path, modification time and length, so a corpus
     rewritten in place gets a new model instead of the stale one."""
     path = table_path(root, "sentiment_corpus")
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     status = fs.getFileStatus(hpath)
     length = fs.getContentSummary(hpath).getLength()
-    stamp = f"{fs.makeQualified(hpath).toString()}|{status.getModificationTime()}|{length}"
+    stamp = f"{qualified_path(spark, path)}|{status.getModificationTime()}|{length}"
     return hashlib.sha1(stamp.encode()).hexdigest()[:16]
 
 

@@ -107,6 +107,12 @@ def _fs_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` as a fully qualified URI of its file system (scheme and authority)."""
+    p, fs = _fs_path(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _fs_path(spark, path)
     return fs.exists(p)
