@@ -114,7 +114,7 @@ def report_summary(spark: SparkSession, reports: str) -> DataFrame:
         if sinks.report_exists(spark, reports, name):
             parts.append(
                 spark.read.parquet(f"{reports}/{name}")
-                .groupBy(F.col("searchId").alias("search_id")).count()
+                .groupBy(F.col("searchId").cast("bigint").alias("search_id")).count()
                 .select(F.lit(name).alias("report"), "search_id",
                         F.col("count").alias("n_rows")))
     if not parts:
@@ -181,8 +181,8 @@ def append_report_tables(spark: SparkSession, root: str) -> DataFrame:
     reports = f"{jobs.run_root(spark, root)}/reports"
     valid = searches_ops.valid_searches(read_table(spark, root, "searches"))
     sinks.append_report(valid.select("search_id", "term", "run_date"), reports, "searches")
-    return spark.read.parquet(f"{reports}/searches").select(
-        *sinks.EXPORT_COLUMNS["searches"].values())
+    stored = spark.read.parquet(f"{reports}/searches")
+    return stored.select(F.col("searchId").cast("bigint").alias("searchId"), "word", "date")
 
 
 def scored_daily_overview(spark: SparkSession, root: str) -> DataFrame:

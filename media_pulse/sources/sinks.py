@@ -59,10 +59,18 @@ def append_report(df: DataFrame, target: str, table: str, jdbc_url: str | None =
 
 
 def read_report(spark: SparkSession, target: str, table: str) -> DataFrame:
-    """Read one exported report table back with our column names."""
+    """Read one exported report table back with our column names: search id first (as
+    bigint; partition discovery would make it int and put it last), then the day when
+    the table has one, then the rest in export order."""
     mapping = EXPORT_COLUMNS[table]
     df = spark.read.parquet(f"{target.rstrip('/')}/{table}")
-    return df.select(*[F.col(theirs).alias(ours) for ours, theirs in mapping.items()])
+    ours = [o for o in mapping if o not in ("search_id", "day")]
+    first = ["day"] if "day" in mapping else []
+    renamed = {o: F.col(t) for o, t in mapping.items()}
+    return df.select(
+        renamed["search_id"].cast("bigint").alias("search_id"),
+        *[renamed[o].alias(o) for o in first + ours],
+    )
 
 
 def report_exists(spark: SparkSession, target: str, table: str) -> bool:

@@ -40,4 +40,6 @@ def ingest_staged_posts(spark: SparkSession, root: str, state: str,
                                     ("term", "string"), ("post_id", "bigint"),
                                     ("favorites", "bigint"), ("retweets", "bigint"),
                                     ("day", "date"), ("text", "string"))))
-    return spark.read.parquet(parsed_dir).select(*staged.STAGED_POST_COLUMNS)
+    parsed = spark.read.parquet(parsed_dir)
+    return parsed.select(F.col("search_id").cast("bigint").alias("search_id"),
+                         *staged.STAGED_POST_COLUMNS[1:])
