@@ -42,6 +42,7 @@ def cleaned_posts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def collected_posts(spark: SparkSession, root: str) -> DataFrame:
+    """The posts each search's report is built from: selected, capped and cleaned."""
     return cleaned_posts(spark, root)
 
 

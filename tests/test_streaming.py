@@ -146,3 +146,19 @@ def test_a_later_file_updates_earlier_results(spark, landed):
                                                          searches))
     assert rows_of_spark(post_streams.word_totals(spark, state), ["search_id", "word", "n"]) == \
         rows_of_spark(expected, ["search_id", "word", "n"])
+
+
+def test_model_scored_stream_equals_batch_scoring(spark, small):
+    from media_pulse.operators import sentiment
+    from media_pulse.plans import modeling
+
+    got = {(r["search_id"], r["day"]): (r["n_posts"], round(r["pos_pct"], 9))
+           for r in streams.stream_post_sentiment(spark, small).collect()}
+    selected = selection.select_posts(read_table(spark, small, "posts"),
+                                      read_table(spark, small, "searches"))
+    scored = sentiment.score(modeling.load_model(spark, small), selected).collect()
+    want = {}
+    for r in scored:
+        n, p = want.get((r["search_id"], r["day"]), (0, 0))
+        want[(r["search_id"], r["day"])] = (n + 1, p + (r["prediction"] == 4.0))
+    assert got == {k: (n, round(100.0 * p / n, 9)) for k, (n, p) in want.items()}
