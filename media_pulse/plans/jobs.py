@@ -105,10 +105,11 @@ def post_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
     posts = staging.first_line_per_post(staging.parse_staged_posts(spark, root))
     model = modeling.load_model(spark, root)
     scored = checkpointed(sentiment.score(model, posts))
-    report = metrics.post_daily_report(scored, share="count")
-    top = words.top_words(words.word_counts(staging.staged_post_word_rows(scored)))
-    sinks.append_report(report, f"{out}/reports", "twitterDaily")
-    sinks.append_report(top, f"{out}/reports", "twitterFrequentWords")
+    sinks.append_reports({
+        "twitterDaily": metrics.post_daily_report(scored, share="count"),
+        "twitterFrequentWords": words.top_words(
+            words.word_counts(staging.staged_post_word_rows(scored))),
+    }, f"{out}/reports")
     return sinks.read_report(spark, f"{out}/reports", "twitterDaily")
 
 
@@ -125,13 +126,16 @@ def news_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
     scored = checkpointed(sentiment.score(model, articles, text_col="content"))
     reports = f"{out}/reports"
     per_source = metrics.source_sentiment(scored)
-    sinks.append_report(metrics.news_sentiment_daily(scored), reports, "newsDaily")
-    sinks.append_report(metrics.top_positive_sources(per_source), reports, "newsPosSources")
-    sinks.append_report(metrics.top_negative_sources(per_source), reports, "newsNegSources")
+    tables = {
+        "newsDaily": metrics.news_sentiment_daily(scored),
+        "newsPosSources": metrics.top_positive_sources(per_source),
+        "newsNegSources": metrics.top_negative_sources(per_source),
+        "newsResultsPerDay": metrics.daily_volume(parsed),
+    }
     for field, table in (("title", "wordsTitles"), ("content", "wordsContents")):
         counts = words.word_counts(staging.staged_article_word_rows(articles, field))
-        sinks.append_report(words.top_words(counts), reports, table)
-    sinks.append_report(metrics.daily_volume(parsed), reports, "newsResultsPerDay")
+        tables[table] = words.top_words(counts)
+    sinks.append_reports(tables, reports)
     return sinks.read_report(spark, reports, "newsDaily")
 
 

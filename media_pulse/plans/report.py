@@ -97,14 +97,7 @@ def build_report(spark: SparkSession, root: str, searches: DataFrame) -> dict[st
 def write_report(tables: dict[str, DataFrame], reports: str, parallel: int = 4) -> None:
     """Write every report table; the writes are independent Spark jobs, submitted from a
     few threads so that small tables do not leave the cluster idle."""
-    _write_all({name: tables[name] for name in sinks.REPORT_TABLES}, reports, parallel)
-
-
-def _write_all(tables: dict[str, DataFrame], reports: str, parallel: int = 4) -> None:
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        for f in [pool.submit(sinks.append_report, df, reports, name)
-                  for name, df in tables.items()]:
-            f.result()
+    sinks.append_reports({name: tables[name] for name in sinks.REPORT_TABLES}, reports, parallel)
 
 
 def report_summary(spark: SparkSession, reports: str) -> DataFrame:
@@ -160,7 +153,7 @@ def archive_post_report(spark: SparkSession, root: str) -> DataFrame:
     top post words; returns the stored daily rows."""
     reports = f"{jobs.run_root(spark, root)}/reports"
     searches = read_table(spark, root, "searches")
-    _write_all(post_tables(spark, root, searches), reports)
+    sinks.append_reports(post_tables(spark, root, searches), reports)
     return sinks.read_report(spark, reports, "twitterDaily")
 
 
@@ -171,7 +164,7 @@ def archive_news_report(spark: SparkSession, root: str) -> DataFrame:
     reports = f"{jobs.run_root(spark, root)}/reports"
     searches = read_table(spark, root, "searches")
     scored = checkpointed(scored_archive_articles(spark, root, searches))
-    _write_all(news_tables_from(scored, searches), reports)
+    sinks.append_reports(news_tables_from(scored, searches), reports)
     return metrics.news_sentiment_daily(scored)
 
 

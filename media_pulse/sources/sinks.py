@@ -8,6 +8,8 @@ it covers and leaves every other search alone; a relational sink (JDBC) appends.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +60,15 @@ def append_report(df: DataFrame, target: str, table: str, jdbc_url: str | None =
     write_partitions(out, f"{target.rstrip('/')}/{table}", "searchId")
 
 
+def append_reports(tables: dict[str, DataFrame], target: str, parallel: int = 4) -> None:
+    """Append several report tables.  The writes are independent Spark jobs; they are
+    submitted from a few threads so that small tables do not leave the cluster idle."""
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for done in [pool.submit(append_report, df, target, name)
+                     for name, df in tables.items()]:
+            done.result()
+
+
 def read_report(spark: SparkSession, target: str, table: str) -> DataFrame:
     """Read one exported report table back with our column names: search id first (as
     bigint; partition discovery would make it int and put it last), then the day when
