@@ -86,16 +86,3 @@ def term_day_words(valid: DataFrame, ndays: int = REPORT_DAYS) -> DataFrame:
     return with_days.select(
         "search_id", "day", "n_words", F.explode("words").alias("word")
     )
-
-
-def window_bounds(valid: DataFrame, ndays: int = REPORT_DAYS,
-                  last_offset: int = 1) -> tuple | None:
-    """Earliest and latest report day over all valid searches, or ``None`` when there is
-    no valid search.  Used as a literal range filter that reaches the Parquet scan."""
-    row = valid.agg(
-        F.date_sub(F.min("run_date"), ndays).alias("lo"),
-        F.date_sub(F.max("run_date"), last_offset).alias("hi"),
-    ).first()
-    if row is None or row["lo"] is None:
-        return None
-    return row["lo"], row["hi"]

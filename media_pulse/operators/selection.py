@@ -21,12 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from media_pulse.functions.text import flatten_line_breaks, words
-from media_pulse.operators.searches import (
-    REPORT_DAYS,
-    term_day_words,
-    valid_searches,
-    window_bounds,
-)
+from media_pulse.operators.searches import REPORT_DAYS, term_day_words, valid_searches
 from media_pulse.operators.ranking import top_n_per_group
 from media_pulse.session import (
     bounded_broadcast,
@@ -50,10 +45,12 @@ class SearchLookup:
     words that belong to some term are shuffled into the join."""
 
     def __init__(self, searches: DataFrame, ndays: int = REPORT_DAYS):
-        valid = valid_searches(searches)
-        self.bounds = window_bounds(valid, ndays)
-        table = term_day_words(valid, ndays)
-        self.n_rows = table.count()
+        table = term_day_words(valid_searches(searches), ndays)
+        # Row count and report-day range in one pass over the small lookup.
+        stats = table.agg(F.count(F.lit(1)).alias("n"), F.min("day").alias("lo"),
+                          F.max("day").alias("hi")).first()
+        self.n_rows = stats["n"]
+        self.bounds = (stats["lo"], stats["hi"]) if self.n_rows else None
         self.table = bounded_broadcast(table, self.n_rows)
         self.words = None
         if not fits_broadcast(self.n_rows):
