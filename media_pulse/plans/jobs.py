@@ -155,7 +155,7 @@ def interest(spark: SparkSession, root: str) -> DataFrame:
 def _stored_ids(spark: SparkSession, reports: str, table: str) -> DataFrame | None:
     if not sinks.report_exists(spark, reports, table):
         return None
-    return spark.read.parquet(f"{reports}/{table}").select(
+    return spark.read.schema(sinks.export_schema(table)).parquet(f"{reports}/{table}").select(
         F.col("searchId").alias("search_id")).distinct()
 
 

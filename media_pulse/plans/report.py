@@ -106,8 +106,8 @@ def report_summary(spark: SparkSession, reports: str) -> DataFrame:
     for name in sinks.REPORT_TABLES:
         if sinks.report_exists(spark, reports, name):
             parts.append(
-                spark.read.parquet(f"{reports}/{name}")
-                .groupBy(F.col("searchId").cast("bigint").alias("search_id")).count()
+                spark.read.schema(sinks.export_schema(name)).parquet(f"{reports}/{name}")
+                .groupBy(F.col("searchId").alias("search_id")).count()
                 .select(F.lit(name).alias("report"), "search_id",
                         F.col("count").alias("n_rows")))
     if not parts:
@@ -128,7 +128,7 @@ def search_report_job(spark: SparkSession, root: str) -> DataFrame:
 def _completed_ids(spark: SparkSession, reports: str) -> DataFrame | None:
     if not sinks.report_exists(spark, reports, COMPLETED):
         return None
-    return spark.read.parquet(f"{reports}/{COMPLETED}").select("search_id")
+    return spark.read.schema("search_id bigint").parquet(f"{reports}/{COMPLETED}")
 
 
 def resume_search_report(spark: SparkSession, root: str) -> DataFrame:
@@ -174,8 +174,7 @@ def append_report_tables(spark: SparkSession, root: str) -> DataFrame:
     reports = f"{jobs.run_root(spark, root)}/reports"
     valid = searches_ops.valid_searches(read_table(spark, root, "searches"))
     sinks.append_report(valid.select("search_id", "term", "run_date"), reports, "searches")
-    stored = spark.read.parquet(f"{reports}/searches")
-    return stored.select(F.col("searchId").cast("bigint").alias("searchId"), "word", "date")
+    return spark.read.schema(sinks.export_schema("searches")).parquet(f"{reports}/searches")
 
 
 def scored_daily_overview(spark: SparkSession, root: str) -> DataFrame:

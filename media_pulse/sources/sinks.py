@@ -38,13 +38,37 @@ EXPORT_COLUMNS: dict[str, dict[str, str]] = {
     "trendsInterest": {"search_id": "searchId", "day": "date", "weight": "weight"},
 }
 
+# Types of the exported columns, by the dashboard's column name.
+EXPORT_TYPES: dict[str, str] = {
+    "searchId": "bigint", "word": "string", "date": "date", "rtPos": "double",
+    "rtNeg": "double", "favPos": "double", "favNeg": "double",
+    "tweetsPosPercentage": "double", "tweetsNegPercentage": "double", "weight": "double",
+    "newsPosPercentage": "double", "newsNegPercentage": "double", "sources": "string",
+    "results": "bigint", "query": "string",
+}
+# Trend weights are whole numbers.
+EXPORT_TYPE_OVERRIDES: dict[tuple[str, str], str] = {
+    ("trendsRelatedQueries", "weight"): "int",
+    ("trendsInterest", "weight"): "int",
+}
+
 REPORT_TABLES = tuple(EXPORT_COLUMNS)
 
 
+def export_type(table: str, column: str) -> str:
+    return EXPORT_TYPE_OVERRIDES.get((table, column), EXPORT_TYPES[column])
+
+
+def export_schema(table: str) -> str:
+    """DDL schema of one exported table."""
+    return ", ".join(f"{c} {export_type(table, c)}" for c in EXPORT_COLUMNS[table].values())
+
+
 def export_frame(df: DataFrame, table: str) -> DataFrame:
     """Rename and order ``df``'s columns as the dashboard expects for ``table``."""
     mapping = EXPORT_COLUMNS[table]
-    return df.select(*[F.col(ours).alias(theirs) for ours, theirs in mapping.items()])
+    return df.select(*[F.col(ours).cast(export_type(table, theirs)).alias(theirs)
+                       for ours, theirs in mapping.items()])
 
 
 def append_report(df: DataFrame, target: str, table: str, jdbc_url: str | None = None,
@@ -74,7 +98,7 @@ def read_report(spark: SparkSession, target: str, table: str) -> DataFrame:
     bigint; partition discovery would make it int and put it last), then the day when
     the table has one, then the rest in export order."""
     mapping = EXPORT_COLUMNS[table]
-    df = spark.read.parquet(f"{target.rstrip('/')}/{table}")
+    df = spark.read.schema(export_schema(table)).parquet(f"{target.rstrip('/')}/{table}")
     ours = [o for o in mapping if o not in ("search_id", "day")]
     first = ["day"] if "day" in mapping else []
     renamed = {o: F.col(t) for o, t in mapping.items()}

@@ -60,7 +60,7 @@ def read_current(spark: SparkSession, current: str) -> DataFrame:
     cols = [f.name for f in SCHEMAS["posts"].fields]
     if not upsert.table_exists(spark, current):
         return spark.createDataFrame([], SCHEMAS["posts"])
-    return spark.read.parquet(current).select(*cols)
+    return spark.read.schema(SCHEMAS["posts"]).parquet(current).select(*cols)
 
 
 SENTIMENT_DELTA = "search_id bigint, day date, d_posts bigint, d_pos bigint, batch int"
@@ -128,6 +128,9 @@ def word_totals(spark: SparkSession, state: str) -> DataFrame:
 
 
 ENGAGEMENT_HISTORY_COLUMNS = ["post_id", "ingested_at", "created_at", "favorites", "retweets"]
+ENGAGEMENT_SCHEMA = ("post_id bigint, created_at timestamp_ntz, favorites bigint, retweets bigint, "
+                     "first_ingested_at timestamp_ntz, last_ingested_at timestamp_ntz, "
+                     "n_versions bigint")
 
 
 def upsert_post_engagement(spark: SparkSession, root: str, state: str,
@@ -155,6 +158,6 @@ def upsert_post_engagement(spark: SparkSession, root: str, state: str,
         write_partitions(engagement.repartition(upsert.BUCKET), table, upsert.BUCKET)
 
     _run(stream_table(spark, root, "posts", max_files_per_trigger), handle, f"{state}/checkpoint")
-    return spark.read.parquet(table).select(
+    return spark.read.schema(ENGAGEMENT_SCHEMA).parquet(table).select(
         "post_id", "created_at", "favorites", "retweets", "first_ingested_at",
         "last_ingested_at", F.col("n_versions").cast("bigint"))

@@ -12,6 +12,10 @@ from media_pulse.streaming import upsert
 from media_pulse.streaming.posts import _run
 
 
+PARSED_SCHEMA = ("search_id bigint, line_no bigint, term string, post_id bigint, "
+                 "favorites bigint, retweets bigint, day date, text string")
+
+
 def ingest_staged_posts(spark: SparkSession, root: str, state: str,
                         max_files_per_trigger: int = 1) -> DataFrame:
     """Validate and cast staged post files as they land.
@@ -35,11 +39,5 @@ def ingest_staged_posts(spark: SparkSession, root: str, state: str,
     _run(stream_table(spark, root, "staged_posts", max_files_per_trigger), handle,
          f"{state}/checkpoint")
     if not upsert.table_exists(spark, parsed_dir):
-        return spark.createDataFrame([], ", ".join(
-            f"{c} {t}" for c, t in (("search_id", "bigint"), ("line_no", "bigint"),
-                                    ("term", "string"), ("post_id", "bigint"),
-                                    ("favorites", "bigint"), ("retweets", "bigint"),
-                                    ("day", "date"), ("text", "string"))))
-    parsed = spark.read.parquet(parsed_dir)
-    return parsed.select(F.col("search_id").cast("bigint").alias("search_id"),
-                         *staged.STAGED_POST_COLUMNS[1:])
+        return spark.createDataFrame([], PARSED_SCHEMA)
+    return spark.read.schema(PARSED_SCHEMA).parquet(parsed_dir).select(*staged.STAGED_POST_COLUMNS)

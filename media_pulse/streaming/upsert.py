@@ -50,7 +50,8 @@ def plan_merge(batch: DataFrame, target: str, key: str, order_col: str, buckets:
         return (inserted.limit(0) if with_changes else None,
                 inserted if with_changes else None, inserted)
     touched = incoming.select(BUCKET).distinct()
-    stored = spark.read.parquet(target).join(F.broadcast(touched), BUCKET, "left_semi")
+    stored = (spark.read.schema(incoming.schema).parquet(target)
+              .join(F.broadcast(touched), BUCKET, "left_semi"))
     older = stored.select(key, F.col(order_col).alias("_old"))
     # A batch row becomes current when its key is new or its version is newer.
     inserted = (
@@ -82,7 +83,8 @@ def merge_distinct(batch: DataFrame, target: str, key: str, unique_cols: list[st
     incoming = batch.dropDuplicates(unique_cols).withColumn(BUCKET, bucket_of(key, buckets))
     if table_exists(spark, target):
         touched = incoming.select(BUCKET).distinct()
-        stored = spark.read.parquet(target).join(F.broadcast(touched), BUCKET, "left_semi")
+        stored = (spark.read.schema(incoming.schema).parquet(target)
+                  .join(F.broadcast(touched), BUCKET, "left_semi"))
         incoming = stored.unionByName(incoming).dropDuplicates(unique_cols)
     merged = checkpointed(incoming)
     _write_buckets(merged, target)

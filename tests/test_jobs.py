@@ -77,3 +77,18 @@ def test_resumed_report_ends_with_one_full_set(spark, small, tmp_path):
     assert got == want
     again = sorted(tuple(r) for r in report.resume_search_report(spark, stopped).collect())
     assert again == want
+
+
+def test_report_for_a_batch_of_terms(spark, small, tmp_path):
+    import datetime as dt
+
+    root = _copy_tables(small, tmp_path / "terms")
+    summary = report.report_for_terms(spark, root, ["Velquor", "  velquor ", "!!!"],
+                                      dt.date(2026, 4, 23))
+    by_table = {}
+    for r in summary.collect():
+        by_table.setdefault(r["report"], set()).add(r["search_id"])
+    assert len(by_table["searches"]) == 2
+    assert by_table["twitterDaily"] <= by_table["searches"]
+    stored = sinks.read_report(spark, f"{jobs.run_root(spark, root)}/reports", "searches")
+    assert sorted(r["term"] for r in stored.collect()) == ["  velquor ", "Velquor"]
