@@ -174,7 +174,8 @@ def append_report_tables(spark: SparkSession, root: str) -> DataFrame:
     reports = f"{jobs.run_root(spark, root)}/reports"
     valid = searches_ops.valid_searches(read_table(spark, root, "searches"))
     sinks.append_report(valid.select("search_id", "term", "run_date"), reports, "searches")
-    return spark.read.schema(sinks.export_schema("searches")).parquet(f"{reports}/searches")
+    stored = spark.read.schema(sinks.export_schema("searches")).parquet(f"{reports}/searches")
+    return stored.select(*sinks.EXPORT_COLUMNS["searches"].values())
 
 
 def scored_daily_overview(spark: SparkSession, root: str) -> DataFrame:
