@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from media_pulse.operators import searches as searches_ops
-from media_pulse.operators import selection, words
+from media_pulse.operators import metrics, selection, sketches, words
 from media_pulse.sources.tables import read_table
 
 
@@ -123,20 +123,14 @@ def top_content_words(spark: SparkSession, root: str) -> DataFrame:
 def article_volume_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per search and day, the provider's match total of the collected articles (the
     count before caps and cleaning), not the number of rows kept."""
-    from media_pulse.operators.metrics import daily_volume
-
-    return daily_volume(collected_articles(spark, root))
+    return metrics.daily_volume(collected_articles(spark, root))
 
 
 def approx_daily_post_volume(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct matching posts per search and day (before the daily cap)."""
-    from media_pulse.operators.sketches import approx_daily_volume
-
-    return approx_daily_volume(selected_posts(spark, root))
+    return sketches.approx_daily_volume(selected_posts(spark, root))
 
 
 def approx_top_post_words(spark: SparkSession, root: str) -> DataFrame:
     """Approximate top ten post words per search with bounded counting error."""
-    from media_pulse.operators.sketches import approx_top_words
-
-    return approx_top_words(filtered_post_words(spark, root))
+    return sketches.approx_top_words(filtered_post_words(spark, root))

@@ -15,9 +15,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from media_pulse.operators import metrics, selection, sentiment, trends, words
+from media_pulse.operators import metrics, overview, selection, sentiment, trends, words
 from media_pulse.operators import searches as searches_ops
-from media_pulse.plans import jobs, modeling
+from media_pulse.plans import collection, jobs, modeling
 from media_pulse.sources import sinks
 from media_pulse.session import checkpointed
 from media_pulse.sources.tables import read_table
@@ -182,9 +182,6 @@ def scored_daily_overview(spark: SparkSession, root: str) -> DataFrame:
     """Post sentiment, news sentiment, news volume and search interest side by side for
     every report day of every valid search, with both sentiments from the saved
     classifier; a source without data that day stays null."""
-    from media_pulse.operators import overview
-    from media_pulse.plans import collection
-
     searches = read_table(spark, root, "searches")
     modeling.load_model(spark, root)
     posts = scored_archive_posts(spark, root, searches)
