@@ -71,17 +71,44 @@ def export_frame(df: DataFrame, table: str) -> DataFrame:
                        for ours, theirs in mapping.items()])
 
 
+JDBC_CONF = "spark.media_pulse.reports.jdbc."
+
+
+def jdbc_settings(spark: SparkSession) -> tuple[str, dict] | None:
+    """The relational mirror named in the session (``spark.media_pulse.reports.jdbc.url``
+    plus optional ``.user``, ``.password`` and ``.driver``), or ``None``."""
+    url = spark.conf.get(JDBC_CONF + "url", None)
+    if not url:
+        return None
+    props = {}
+    for key in ("user", "password", "driver"):
+        value = spark.conf.get(JDBC_CONF + key, None)
+        if value:
+            props[key] = value
+    return url, props
+
+
 def append_report(df: DataFrame, target: str, table: str, jdbc_url: str | None = None,
                   jdbc_properties: dict | None = None) -> None:
     """Append one report table, tagged with its search id, to the sink.
 
-    ``target`` is a folder for the columnar sink (one sub-folder per table); with
-    ``jdbc_url`` the rows are appended to the relational table of that name instead."""
+    ``target`` is a folder for the columnar sink (one sub-folder per table, partitioned
+    by ``searchId``, a rerun replacing the searches it covers).  With ``jdbc_url`` the
+    rows are appended to the relational table of that name instead.  Without it, when the
+    session names a relational mirror (:func:`jdbc_settings`), the rows written to the
+    folder are also appended there, as the dashboard database expects."""
     out = export_frame(df, table)
     if jdbc_url:
         out.write.jdbc(jdbc_url, table, mode="append", properties=jdbc_properties or {})
         return
-    write_partitions(out, f"{target.rstrip('/')}/{table}", "searchId")
+    path = f"{target.rstrip('/')}/{table}"
+    write_partitions(out, path, "searchId")
+    mirror = jdbc_settings(df.sparkSession)
+    if mirror is not None:
+        written = df.sparkSession.read.schema(export_schema(table)).parquet(path)
+        rows = written.join(out.select("searchId").distinct(), "searchId", "left_semi")
+        rows.select(*EXPORT_COLUMNS[table].values()).write.jdbc(
+            mirror[0], table, mode="append", properties=mirror[1])
 
 
 def append_reports(tables: dict[str, DataFrame], target: str, parallel: int = 4) -> None:

@@ -134,3 +134,24 @@ def test_searches_from_terms_are_repeatable(spark):
     valid = {r["term"]: r["valid"] for r in register_searches(first).collect()}
     assert valid == {"Acme": True, "Blue Sky": True, "!!!": False}
     assert all(0 <= r["search_id"] < 2 ** 31 for r in first.collect())
+
+
+def test_reports_are_mirrored_to_a_configured_database(spark, tmp_path):
+    # Embedded in-memory Derby named through the session settings.
+    url = "jdbc:derby:memory:media_pulse_mirror;create=true"
+    keys = {"spark.media_pulse.reports.jdbc.url": url,
+            "spark.media_pulse.reports.jdbc.driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
+    try:
+        daily = spark.createDataFrame(
+            [(3, dt.date(2024, 1, 1), 50.0, 50.0)],
+            "search_id bigint, day date, pos_pct double, neg_pct double")
+        sinks.append_report(daily, str(tmp_path / "reports"), "newsDaily")
+    finally:
+        for k in keys:
+            spark.conf.unset(k)
+    back = spark.read.jdbc(url, "newsDaily",
+                           properties={"driver": keys["spark.media_pulse.reports.jdbc.driver"]})
+    assert [(r["searchId"], r["newsPosPercentage"]) for r in back.collect()] == [(3, 50.0)]
+    assert sinks.read_report(spark, str(tmp_path / "reports"), "newsDaily").count() == 1
