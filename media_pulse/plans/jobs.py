@@ -31,10 +31,15 @@ from media_pulse.session import (
 )
 
 
+# Version of the layout of run folders (report tables, staged files, stream state); a
+# change of layout starts from fresh folders instead of reading state it cannot use.
+RUN_LAYOUT = "v1"
+
+
 def run_root(spark: SparkSession, root: str) -> str:
     """Output folder of the jobs run over the tables under ``root``."""
     key = hashlib.sha1(qualified_path(spark, root.rstrip("/")).encode()).hexdigest()[:16]
-    return f"{work_root(spark)}/runs/{key}"
+    return f"{work_root(spark)}/runs/{RUN_LAYOUT}/{key}"
 
 
 def _terms(spark: SparkSession, root: str) -> DataFrame:
