@@ -144,3 +144,17 @@ def test_shuffle_join_path_gives_the_same_rows(spark, odd, monkeypatch):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_top_n_per_group_with_a_hot_group(spark):
+    from media_pulse.operators.ranking import top_n_per_group
+
+    # Invented rows: group 1 holds almost everything, group 2 a handful.
+    rows = [(1, i, (i * 7919) % 1000) for i in range(20000)] + [(2, i, i) for i in range(5)]
+    df = spark.createDataFrame(rows, "g bigint, id bigint, score bigint").repartition(7)
+    got = top_n_per_group(df, ["g"], [F.col("score").desc(), F.col("id")], 50, "id", salts=8)
+    want = []
+    for g in (1, 2):
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))
+        want += members[:50]
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want)
