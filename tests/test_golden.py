@@ -164,3 +164,22 @@ def test_daily_caps(spark):
               "text string")
     capped = selection.cap_posts_per_day(df, per_day=5)
     assert _rows(capped, "post_id") == [(4,), (5,), (6,), (7,), (8,), (100,)]
+
+
+def test_no_valid_search_gives_empty_tables(spark):
+    t = dt.datetime(2024, 1, 1, 12)
+    searches = spark.createDataFrame(
+        [(1, "!!!", dt.date(2024, 1, 3)), (2, "   ", dt.date(2024, 1, 3))],
+        "search_id bigint, term string, run_date date")
+    posts = _raw_posts(spark, [(1, t, "@a", "en", "anything at all", 0, 0, False, False, t)])
+    selected = selection.select_posts(posts, searches)
+    assert selected.count() == 0
+    kept = words.filter_post_words(words.explode_post_words(selected), searches)
+    assert words.top_words(words.word_counts(kept)).count() == 0
+    assert metrics.post_daily_report(selected.withColumn("prediction", selected.post_id * 0.0)
+                                     ).count() == 0
+    articles = spark.createDataFrame(
+        [(1, t, "en", "Wire", None, "anything", "body", "u", 1)],
+        "article_id bigint, published_at timestamp_ntz, lang string, source_name string, "
+        "author string, title string, content string, url string, provider_rank bigint")
+    assert selection.select_articles(articles, searches).count() == 0
