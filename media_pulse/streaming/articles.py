@@ -14,7 +14,8 @@ VOLUME_DELTA = "search_id bigint, day date, d_articles bigint, batch int"
 
 
 def track_article_volume(spark: SparkSession, root: str, state: str,
-                         buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int = 1) -> None:
+                         buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int = 1,
+                         rollup_every: int = 100) -> None:
     """Count matching articles per search and day as the archive streams in.
 
     Articles are keyed by ``article_id`` (repeats are exact copies), so the seen-articles
@@ -37,9 +38,12 @@ def track_article_volume(spark: SparkSession, root: str, state: str,
 
     _run(stream_table(spark, root, "articles", max_files_per_trigger), handle,
          f"{state}/checkpoint")
+    upsert.roll_up(spark, f"{state}/volume_deltas", VOLUME_DELTA, ["search_id", "day"],
+                   ["d_articles"], every=rollup_every)
 
 
 def volume_totals(spark: SparkSession, state: str) -> DataFrame:
-    deltas = upsert.read_table_or_empty(spark, f"{state}/volume_deltas", VOLUME_DELTA)
-    return (deltas.groupBy("search_id", "day").agg(F.sum("d_articles").alias("n_articles"))
+    summed = upsert.delta_totals(spark, f"{state}/volume_deltas", VOLUME_DELTA,
+                                 ["search_id", "day"], ["d_articles"])
+    return (summed.select("search_id", "day", F.col("d_articles").alias("n_articles"))
             .filter(F.col("n_articles") > 0))

@@ -69,7 +69,7 @@ WORD_DELTA = "search_id bigint, word string, d_n bigint, batch int"
 
 def track_post_metrics(spark: SparkSession, root: str, state: str,
                        predict: Predictor | None = None, buckets: int = DEFAULT_BUCKETS,
-                       max_files_per_trigger: int = 1) -> None:
+                       max_files_per_trigger: int = 1, rollup_every: int = 100) -> None:
     """Run the post stream, keeping per-search daily sentiment (when ``predict`` is
     given) and per-search word counts up to date as deltas under ``state``.
 
@@ -108,13 +108,18 @@ def track_post_metrics(spark: SparkSession, root: str, state: str,
         upsert.commit_merge(merged, current)
 
     _run(stream_table(spark, root, "posts", max_files_per_trigger), handle, f"{state}/checkpoint")
+    upsert.roll_up(spark, sentiment_dir, SENTIMENT_DELTA, ["search_id", "day"],
+                   ["d_posts", "d_pos"], every=rollup_every)
+    upsert.roll_up(spark, words_dir, WORD_DELTA, ["search_id", "word"], ["d_n"],
+                   every=rollup_every)
 
 
 def sentiment_totals(spark: SparkSession, state: str) -> DataFrame:
     """Current per-search daily sentiment from the summed deltas."""
-    deltas = upsert.read_table_or_empty(spark, f"{state}/sentiment_deltas", SENTIMENT_DELTA)
-    totals = deltas.groupBy("search_id", "day").agg(
-        F.sum("d_posts").alias("n_posts"), F.sum("d_pos").alias("_n_pos"))
+    summed = upsert.delta_totals(spark, f"{state}/sentiment_deltas", SENTIMENT_DELTA,
+                                 ["search_id", "day"], ["d_posts", "d_pos"])
+    totals = summed.select("search_id", "day", F.col("d_posts").alias("n_posts"),
+                           F.col("d_pos").alias("_n_pos"))
     pos = F.col("_n_pos") * 100.0 / F.col("n_posts")
     return totals.filter(F.col("n_posts") > 0).select(
         "search_id", "day", "n_posts", pos.alias("pos_pct"), (F.lit(100.0) - pos).alias("neg_pct"))
@@ -122,9 +127,9 @@ def sentiment_totals(spark: SparkSession, state: str) -> DataFrame:
 
 def word_totals(spark: SparkSession, state: str) -> DataFrame:
     """Current per-search word counts from the summed deltas."""
-    deltas = upsert.read_table_or_empty(spark, f"{state}/word_deltas", WORD_DELTA)
-    return (deltas.groupBy("search_id", "word").agg(F.sum("d_n").alias("n"))
-            .filter(F.col("n") > 0))
+    summed = upsert.delta_totals(spark, f"{state}/word_deltas", WORD_DELTA,
+                                 ["search_id", "word"], ["d_n"])
+    return summed.select("search_id", "word", F.col("d_n").alias("n")).filter(F.col("n") > 0)
 
 
 ENGAGEMENT_HISTORY_COLUMNS = ["post_id", "ingested_at", "created_at", "favorites", "retweets"]

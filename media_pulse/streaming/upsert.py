@@ -12,6 +12,8 @@ folder is already complete, so a batch replayed after a failure never counts twi
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,3 +109,59 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFram
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+# --- per-batch deltas and their roll-ups ------------------------------------------------
+
+def _batch_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Ids of the complete ``<prefix><id>`` sub-folders of ``folder``."""
+    if not path_exists(spark, folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            if table_written(spark, f"{folder}/{name}"):
+                ids.append(int(name[len(prefix):]))
+    return sorted(ids)
+
+
+def delta_totals(spark: SparkSession, folder: str, schema: str, keys: list[str],
+                 values: list[str]) -> DataFrame:
+    """Sum of every delta written under ``folder``: the latest complete roll-up plus
+    the batches after it (older batch folders are pruned by the ``batch`` filter)."""
+    rolled = _batch_ids(spark, f"{folder}_rollups", "upto=")
+    deltas = read_table_or_empty(spark, folder, schema)
+    parts = deltas.select(*keys, *values)
+    if rolled:
+        last = rolled[-1]
+        snapshot = spark.read.schema(", ".join(
+            f for f in schema.split(", ") if not f.startswith("batch "))).parquet(
+            f"{folder}_rollups/upto={last}")
+        parts = snapshot.select(*keys, *values).unionByName(
+            deltas.filter(F.col("batch") > last).select(*keys, *values))
+    return parts.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+
+
+def roll_up(spark: SparkSession, folder: str, schema: str, keys: list[str],
+            values: list[str], every: int = 100) -> None:
+    """Write a roll-up of the deltas once ``every`` batches have arrived since the last
+    one, so reads never sum more than ``every`` delta folders.  Nothing is deleted; a
+    roll-up that already exists is left as it is."""
+    batches = _batch_ids(spark, folder, "batch=")
+    if not batches:
+        return
+    rolled = _batch_ids(spark, f"{folder}_rollups", "upto=")
+    since = [b for b in batches if not rolled or b > rolled[-1]]
+    if len(since) < every:
+        return
+    target = f"{folder}_rollups/upto={batches[-1]}"
+    if table_written(spark, target):
+        return
+    totals = delta_totals(spark, folder, schema, keys, values)
+    # Keys whose contributions have all been retracted need no row.
+    nonzero = reduce(lambda a, b: a | b, [F.col(v) != 0 for v in values])
+    totals.filter(nonzero).write.mode("overwrite").parquet(target)

@@ -4,6 +4,7 @@ without repeating rows, and ignore re-delivered files.  All rows are invented.""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import shutil
 
 import pytest
@@ -162,3 +163,21 @@ def test_model_scored_stream_equals_batch_scoring(spark, small):
         n, p = want.get((r["search_id"], r["day"]), (0, 0))
         want[(r["search_id"], r["day"])] = (n + 1, p + (r["prediction"] == 4.0))
     assert got == {k: (n, round(100.0 * p / n, 9)) for k, (n, p) in want.items()}
+
+
+def test_rolled_up_deltas_give_the_same_totals(spark, landed):
+    state = f"{landed}/_rollup_state"
+    post_streams.track_post_metrics(spark, landed, state, rollup_every=1)
+    assert any(p.startswith("upto=") for p in os.listdir(f"{state}/word_deltas_rollups"))
+    late = T0 + dt.timedelta(days=12)
+    # Invented later file after the roll-up: post 2 changes text, post 7 is new.
+    _land(spark, landed, "posts",
+          [[_post(2, "blue sky gadgets daily", 1, late),
+            _post(7, "acme gadgets arrive", 2, late, day=1)]], SCHEMAS["posts"])
+    post_streams.track_post_metrics(spark, landed, state, rollup_every=1)
+    searches = read_table(spark, landed, "searches")
+    selected = selection.select_posts(read_table(spark, landed, "posts"), searches)
+    expected = words.word_counts(words.filter_post_words(words.explode_post_words(selected),
+                                                         searches))
+    assert rows_of_spark(post_streams.word_totals(spark, state), ["search_id", "word", "n"]) == \
+        rows_of_spark(expected, ["search_id", "word", "n"])
