@@ -96,14 +96,22 @@ def _components(source: DataFrame, sizes: DataFrame, words: int, similarity: int
     sets = source.join(holders, "key", "left_semi").mapInArrow(_sets(words), "id long, n long, elements array<long>")
     sets = sets.join(counted_broadcast(near.select(F.col("digest").alias("id"))), "id", "left_semi")
     sets = checkpointed(sets.dropDuplicates(["id"]))
-    groups = linked_groups(_index(sets, similarity), lambda pairs: similar_pairs(pairs, sets, similarity),
-                           _room(similarity))
+    groups = similar_groups(sets, similarity)
     named = classes.join(groups.withColumnRenamed("id", "digest"), "digest", "left").select(
         "digest", F.struct("key", "digest").alias("own"), F.coalesce("component", "digest").alias("component"))
     first = named.groupBy("component").agg(F.min("own").alias("first"))
     return named.join(first, "component").select("digest", "first")
 
 
+def similar_groups(sets: DataFrame, similarity: int) -> DataFrame:
+    """Components (``id``, ``component``) of sets under exact Jaccard similarity.
+
+    ``sets``: unique ``id``, size ``n`` and distinct ``elements``.  Sets without a link may be missing.
+    """
+    return linked_groups(_index(sets, similarity), lambda pairs: similar_pairs(pairs, sets, similarity),
+                         _room(similarity))
+
+
 def _shingle_sets(column: pa.Array, words: int):
     for part in ta.text_slices(column):
         grams = ta.grams_of(ta.words_of(part, ta.WHITE_SPACE, lower=True), words, whole_if_shorter=True)
@@ -181,8 +189,8 @@ def _index(sets: DataFrame, similarity: int) -> DataFrame:
     step = math.log(100 / similarity) if similarity < 100 else 0.01
     block = F.floor(F.log("n") / F.lit(step)).cast("long")
     return checkpointed(kept.select(
-        "id", "n", "position", F.explode(F.array(block, block + 1)).alias("block"), "element").select(
-        F.xxhash64("element", "block").alias("bucket"), "id", "n", "position", F.col("position").alias("rank")))
+        "id", "n", "alone", "position", F.explode(F.array(block, block + 1)).alias("block"), "element").select(
+        F.xxhash64("element", "block").alias("bucket"), "id", "n", "position", F.col("alone").alias("rank")))
 
 
 def _room(similarity: int):

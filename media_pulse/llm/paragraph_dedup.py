@@ -1,8 +1,8 @@
 """Near-duplicate paragraphs across a corpus, by MinHash banding.
 
 Each paragraph's word shingles are reduced to a few minima of random hashes.  Bands of them are
-joined; colliding paragraphs are verified on their exact shingle sets, and the clusters of linked
-paragraphs tell which copies can go.
+joined to find the paragraphs that collide with another one.  Those are verified on their exact
+shingle sets, and the clusters of linked paragraphs tell which copies can go.
 """
 
 from __future__ import annotations
@@ -11,11 +11,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from media_pulse.llm import textarrays as ta
-from media_pulse.llm.graphs import linked_groups, similar_pairs
+from media_pulse.llm.jaccard_join import similar_groups
 from media_pulse.session import checkpointed, counted_broadcast
 
 SHINGLE_WORDS = 5
@@ -55,11 +55,9 @@ def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text"
     members = sketches.select(F.col("digest").alias("id"), F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     shared = checkpointed(shared.where("low < high").select("bucket"))
-    members = checkpointed(members.join(counted_broadcast(shared), "bucket").distinct())
-    sets = _sets_of(source, sketches, members, min_words, words)
-    members = members.join(_unshared(sets), "id").withColumn("rank", F.col("alone"))
-    groups = linked_groups(members, lambda pairs: similar_pairs(pairs, sets, similarity), lambda x, y: F.expr(
-        f"{100 + similarity} * least({x}.n - {x}.alone, {y}.n - {y}.alone) >= {similarity} * ({x}.n + {y}.n)"))
+    colliding = checkpointed(members.join(counted_broadcast(shared), "bucket").select("id").distinct())
+    sets = _sets_of(source, sketches, colliding, min_words, words)
+    groups = similar_groups(sets, similarity)
     place = F.struct("key", "paragraph")
     classes = sketches.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
     named = classes.join(groups.withColumnRenamed("id", "digest"), "digest", "left").withColumn(
@@ -126,17 +124,9 @@ def _shingles(min_words: int, words: int):
     return run
 
 
-def _sets_of(source: DataFrame, sketches: DataFrame, members: DataFrame, min_words: int, words: int) -> DataFrame:
-    """The shingle sets of all members, each read from the first text that holds it."""
-    wanted = checkpointed(members.select("id").distinct())
+def _sets_of(source: DataFrame, sketches: DataFrame, wanted: DataFrame, min_words: int, words: int) -> DataFrame:
+    """The shingle sets of the ``wanted`` digests, each read from the first text that holds it."""
     holders = sketches.groupBy(F.col("digest").alias("id")).agg(F.min("key").alias("key")).join(wanted, "id")
     texts = source.join(counted_broadcast(checkpointed(holders.select("key").distinct())), "key", "left_semi")
     sets = texts.mapInArrow(_shingles(min_words, words), "id long, n long, elements array<long>")
     return checkpointed(sets.join(counted_broadcast(wanted), "id", "left_semi").dropDuplicates(["id"]))
-
-
-def _unshared(sets: DataFrame) -> DataFrame:
-    """``n`` and ``alone``, the number of shingles that no other member has."""
-    shingles = sets.select("id", "n", F.explode("elements").alias("element"))
-    counted = shingles.withColumn("sets", F.count("*").over(Window.partitionBy("element")))
-    return checkpointed(counted.groupBy("id", "n").agg(F.count_if(F.col("sets") == 1).alias("alone")))
