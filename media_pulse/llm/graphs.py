@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from media_pulse.session import checkpointed
+from media_pulse.session import checkpointed, counted_broadcast
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
     A bucket is not expanded into all of its pairs.  Its first member is compared with the
     rest, and whoever is linked with it needs no comparison with one another, since they are
     in one component already.  Only members that are still apart are compared further, with
-    twice as many hubs each time, until no two of them are left untested.  So no link that
+    eight times as many hubs each time, until no two of them are left untested.  So no link that
     changes a component is lost.  Returns ``id`` and ``component`` as
     :func:`connected_components`.
     """
@@ -70,7 +70,7 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
 
     place = F.row_number().over(Window.partitionBy("bucket").orderBy("rank", "id"))
     rest = checkpointed(apart(members.join(first.select("bucket"), "bucket", "left_semi")).withColumn("place", place))
-    low, high = 2, 4
+    low, high = 1, 8
     while not rest.where(F.col("place") > low).isEmpty():
         hubs = rest.where(F.col("place").between(low, high - 1))
         found = checkpointed(verify(_pairs(hubs, rest, may_link, F.expr(
@@ -79,7 +79,7 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
             links = links.unionAll(found)
             groups = checkpointed(connected_components(links))
             rest = checkpointed(apart(rest))
-        low, high = high, 2 * high
+        low, high = high, 8 * high
     return groups
 
 
@@ -87,13 +87,15 @@ def _pairs(hubs: DataFrame, members: DataFrame, may_link, differ: Column) -> Dat
     on = (F.col("x.bucket") == F.col("y.bucket")) & differ
     if may_link is not None:
         on &= may_link("x", "y")
-    return hubs.alias("x").join(members.alias("y"), on).select(
-        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    return checkpointed(hubs.alias("x").join(members.alias("y"), on).select(
+        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose ``sets`` (``id``, ``n``, distinct ``elements``) have a Jaccard
     similarity of at least ``similarity`` percent."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = sets.join(counted_broadcast(ends), "id", "left_semi")
     left = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("elements").alias("of_a"))
     right = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("elements").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
