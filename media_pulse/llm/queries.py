@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from media_pulse.llm import (decontamination, jaccard_join, kernel_quality, line_runs, packing,
-                             paragraph_dedup, token_counts)
+                             paragraph_dedup, rule_lists, site_tree, token_counts)
+from media_pulse.session import checkpointed
 
 
 def tokenizer_file() -> str:
@@ -73,3 +74,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = kernel_quality.score_quality(docs, quality_model(docs, _table(spark, folder, "labels")), columns=["doc_id"])
     return scored.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), F.col("quality_score").alias("score"),
                          (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_by_learned_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's statistics, and whether the base rules and the learned ones keep it."""
+    found = checkpointed(rule_lists.document_statistics(_table(spark, folder, "documents")))
+    labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    rules = rule_lists.learn_rules(found.where(~rule_lists.fails_base()).join(labels, "doc_id"))
+    failed = rule_lists.fails_base()
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        failed.alias("base_failed"), (~failed & rule_lists.verdict(rules)).alias("kept"))
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text."""
+    return site_tree.main_text(_table(spark, folder, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
