@@ -22,6 +22,7 @@ MAX_EXAMPLES = 200_000
 FEATURES = 300
 KERNEL_WIDTH = 2.5
 RIDGE = 1e-3
+# Partitions of the examples, and so the partial sums that reach the driver.
 PARTS = 16
 
 # Byte classes whose shares are statistics: other, upper case, digits, symbols, sentence marks,
@@ -32,7 +33,7 @@ _CLASS[list(b".,;:!?'\"()-")], _CLASS[list(b" \t")], _CLASS[list(b"\n\r")], _CLA
 
 
 class QualityModel(NamedTuple):
-    """``low``/``high`` of the statistics' scale, the random features, and the calibration curve."""
+    """The statistics' scale, the random features and their weights, and the calibration curve."""
 
     mean: np.ndarray
     deviation: np.ndarray
@@ -88,7 +89,7 @@ def train_quality(examples: DataFrame, text: str = "text", label: str = "label",
 
     measured = chosen.withColumn("order", F.xxhash64("text")).mapInArrow(
         measure, "stats array<double>, label double, order long").orderBy("order").limit(max_examples)
-    measured = checkpointed(measured.repartition(PARTS, "order"))
+    measured = checkpointed(measured.repartition(PARTS))
     scale = _gather(measured, lambda x, y: [len(x), x.sum(0), (x ** 2).sum(0)])
     width = 13
     n = scale[0] if scale else 0
@@ -127,12 +128,13 @@ def _gather(measured: DataFrame, sums) -> list | None:
             shapes = [list(np.shape(x)) for x in total]
             yield pa.RecordBatch.from_arrays([pa.array([flat.tobytes()]), pa.array([shapes])], ["sums", "shapes"])
 
-    parts = measured.mapInArrow(run, "sums binary, shapes array<array<long>>").collect()
-    if not parts:
+    flat, shapes = 0.0, None
+    for part in measured.mapInArrow(run, "sums binary, shapes array<array<long>>").toLocalIterator():
+        flat, shapes = flat + np.frombuffer(part.sums), part.shapes
+    if shapes is None:
         return None
-    flat = np.sum([np.frombuffer(p.sums) for p in parts], axis=0)
-    cuts = np.cumsum([int(np.prod(s)) for s in parts[0].shapes])[:-1]
-    return [x.reshape(s) if s else float(x[0]) for x, s in zip(np.split(flat, cuts), parts[0].shapes)]
+    cuts = np.cumsum([int(np.prod(s)) for s in shapes])[:-1]
+    return [x.reshape(s) if s else float(x[0]) for x, s in zip(np.split(flat, cuts), shapes)]
 
 
 def isotonic(raw: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
