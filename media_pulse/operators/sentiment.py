@@ -53,38 +53,14 @@ def clean_training_text(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _split_bucket(seed: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col("id"), F.lit(seed)), F.lit(SPLIT_BUCKETS))
-
-
-def test_buckets(cleaned: DataFrame, test_share: float = TEST_SHARE,
-                 seed: int = SPLIT_SEED) -> list[int]:
-    """Hash buckets of ids that form the test part.
-
-    Ids are hashed into 1,000 buckets; buckets are taken in order while they fit in the
-    test share, so the share is met closely even on a small corpus, and a bucket too
-    large to fit (a hot id) is skipped rather than split.  Only the per-bucket counts
-    (at most 1,000 rows) reach the driver."""
-    counts = (
-        cleaned.groupBy(_split_bucket(seed).alias("bucket")).count()
-        .orderBy("bucket").collect()
-    )
-    total = sum(r["count"] for r in counts)
-    target = test_share * total
-    chosen, taken = [], 0
-    for r in counts:
-        if taken + r["count"] <= target + 0.5:
-            chosen.append(int(r["bucket"]))
-            taken += r["count"]
-    return chosen
-
-
 def split_corpus(cleaned: DataFrame, test_share: float = TEST_SHARE,
                  seed: int = SPLIT_SEED) -> DataFrame:
-    """Add ``part`` ('train' or 'test'), a function of the id: rows sharing an id share a
-    part, and the result does not depend on partitioning, row order or time."""
-    buckets = test_buckets(cleaned, test_share, seed)
-    is_test = _split_bucket(seed).isin(buckets) if buckets else F.lit(False)
+    """Add ``part`` ('train' or 'test'), a function of the id alone.
+
+    An id is in the test part when its hash bucket is below ``test_share`` of all buckets,
+    so it keeps its part whatever other rows the corpus holds."""
+    bucket = F.pmod(F.xxhash64(F.col("id"), F.lit(seed)), F.lit(SPLIT_BUCKETS))
+    is_test = bucket < round(test_share * SPLIT_BUCKETS)
     return cleaned.withColumn("part", F.when(is_test, "test").otherwise("train"))
 
 

@@ -163,6 +163,9 @@ def test_split_is_by_id_and_near_ten_percent(spark, medium):
     assert 0.09 <= share <= 0.11
     again = {r["id"]: r["part"] for r in modeling.split_corpus(spark, medium).collect()}
     assert again == {r["id"]: r["part"] for r in rows}
+    # An id keeps its part when other rows leave the corpus.
+    fewer = sentiment.split_corpus(modeling.cleaned_corpus(spark, medium).where("id % 10 <> 0"))
+    assert all(again[r["id"]] == r["part"] for r in fewer.select("id", "part").collect())
 
 
 def test_training_job_reports_consistent_quality(spark, small):
