@@ -2,27 +2,19 @@
 
 * Distinct posts per search and day use Spark's HyperLogLog++ (``approx_count_distinct``),
   whose per-group state is a few kilobytes however many posts a day holds.
-* Top words use Misra-Gries summaries.  Each task reduces its word rows to at most
-  ``capacity`` counters per search (``capacity = ceil(1 / eps)``), which bounds both the
-  task's output and the shuffle.  Summaries are merged by summing counters per (search,
-  word), a grouped aggregate.  Every estimate undercounts by at most ``eps * N`` (N the
-  search's word occurrences), and a word missing from every summary occurs at most
-  ``eps * N`` times, so ranking by estimate returns the true top words up to ``2 eps N``.
+* Top words use Spark's frequent-items sketch (``approx_top_k``).  It tracks a fixed number of
+  words per search and merges across tasks, so neither a task nor the shuffle grows with the
+  window; a count is off by at most a share of the search's words that falls with that number.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from media_pulse.session import ensure_group_limit
-
 RELATIVE_SD = 0.01
-TOP_EPS = 0.001
+# Words tracked per search; keeps the error of a count below 0.1% of the search's words.
+TRACKED_WORDS = 10_000
 
 
 def approx_daily_volume(rows: DataFrame, id_col: str = "post_id",
@@ -32,41 +24,14 @@ def approx_daily_volume(rows: DataFrame, id_col: str = "post_id",
         F.approx_count_distinct(id_col, rsd).cast("bigint").alias("n_est"))
 
 
-def _misra_gries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        for batch in batches:
-            if batch.empty:
-                continue
-            part = batch.groupby(["search_id", "word"], sort=False).size()
-            counts = part if counts is None else counts.add(part, fill_value=0)
-        if counts is None:
-            return
-        frame = counts.rename("n").reset_index()
-        frame["n"] = frame["n"].astype("int64")
-        out = []
-        for _, group in frame.groupby("search_id", sort=False):
-            if len(group) > capacity:
-                cut = group["n"].nlargest(capacity + 1).iloc[-1]
-                group = group.assign(n=group["n"] - cut)
-                group = group[group["n"] > 0]
-            out.append(group)
-        yield pd.concat(out, ignore_index=True)
-
-    return summarize
-
-
-def approx_top_words(word_rows: DataFrame, k: int = 10, eps: float = TOP_EPS) -> DataFrame:
-    """Approximate top ``k`` words per search with counts ``n_est`` (never above the true
-    count, at most ``eps * N`` below it), ranked by estimate then word."""
-    capacity = math.ceil(1.0 / eps)
-    summaries = word_rows.select("search_id", "word").mapInPandas(
-        _misra_gries(capacity), "search_id bigint, word string, n bigint")
-    merged = summaries.groupBy("search_id", "word").agg(F.sum("n").alias("n_est"))
-    ensure_group_limit(word_rows.sparkSession, k)
-    w = Window.partitionBy("search_id").orderBy(F.col("n_est").desc(), F.col("word"))
+def approx_top_words(word_rows: DataFrame, k: int = 10, tracked: int = TRACKED_WORDS) -> DataFrame:
+    """Approximate top ``k`` words per search with counts ``n_est``, ranked by count, then word."""
+    top = word_rows.groupBy("search_id").agg(
+        F.call_function("approx_top_k", F.col("word"), F.lit(k), F.lit(tracked)).alias("top"))
+    rank = F.row_number().over(
+        Window.partitionBy("search_id").orderBy(F.col("n_est").desc(), F.col("word")))
     return (
-        merged.withColumn("rank", F.row_number().over(w).cast("int"))
-        .filter(F.col("rank") <= k)
-        .select("search_id", "rank", "word", F.col("n_est").cast("bigint").alias("n_est"))
+        top.select("search_id", F.inline("top").alias("word", "n_est"))
+        .select("search_id", rank.cast("int").alias("rank"), "word",
+                F.col("n_est").cast("bigint").alias("n_est"))
     )
