@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from media_pulse.functions.text import unquote_field, unstaged_term
 
 MAX_LONG = "9223372036854775807"
-DAY_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DAY_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def _digits(c: Column, max_len: int) -> Column:
-    return F.coalesce(c.rlike(f"^[0-9]{{1,{max_len}}}$"), F.lit(False))
+    return F.coalesce(c.rlike(f"^[0-9]{{1,{max_len}}}\\z"), F.lit(False))
 
 
 def valid_post_id(c: Column) -> Column:
