@@ -2,9 +2,9 @@
 
 Each job reads the landed tables under ``root``, writes its outputs under a run folder
 inside the work root (``spark.checkpoint.dir``), and returns its main table.  Outputs are
-keyed by search: staged files and report tables are partitioned by search id and written
-with dynamic partition overwrite, so rerunning a job replaces the rows of the searches it
-covers and nothing else.  Intermediate results reused by several outputs are
+keyed by search: staged files are partitioned by search id and written with dynamic partition
+overwrite, and report tables are stored run by run with a log of the current run of each
+search, so rerunning a job replaces the rows of the searches it covers and nothing else.  Intermediate results reused by several outputs are
 checkpointed to the shared folder, which also cuts their lineage, so a lost executor
 never forces a rerun of the whole selection.
 """
@@ -33,7 +33,7 @@ from media_pulse.session import (
 
 # Version of the layout of run folders (report tables, staged files, stream state); a
 # change of layout starts from fresh folders instead of reading state it cannot use.
-RUN_LAYOUT = "v1"
+RUN_LAYOUT = "v2"
 
 
 def run_root(spark: SparkSession, root: str) -> str:
@@ -110,12 +110,12 @@ def post_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
     posts = staging.first_line_per_post(staging.parse_staged_posts(spark, root))
     model = modeling.load_model(spark, root)
     scored = checkpointed(sentiment.score(model, posts))
-    sinks.append_reports({
+    run = sinks.append_reports({
         "twitterDaily": metrics.post_daily_report(scored, share="count"),
         "twitterFrequentWords": words.top_words(
             words.word_counts(staging.staged_post_word_rows(scored))),
-    }, f"{out}/reports")
-    return sinks.read_report(spark, f"{out}/reports", "twitterDaily")
+    }, f"{out}/reports", searches=lines)
+    return sinks.read_report(spark, f"{out}/reports", "twitterDaily", run)
 
 
 def news_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
@@ -140,8 +140,8 @@ def news_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
     for field, table in (("title", "wordsTitles"), ("content", "wordsContents")):
         counts = words.word_counts(staging.staged_article_word_rows(articles, field))
         tables[table] = words.top_words(counts)
-    sinks.append_reports(tables, reports)
-    return sinks.read_report(spark, reports, "newsDaily")
+    run = sinks.append_reports(tables, reports, searches=lines)
+    return sinks.read_report(spark, reports, "newsDaily", run)
 
 
 # --- trends -----------------------------------------------------------------------------
@@ -157,21 +157,11 @@ def interest(spark: SparkSession, root: str) -> DataFrame:
                                      read_table(spark, root, "searches"))
 
 
-def _stored_ids(spark: SparkSession, reports: str, table: str) -> DataFrame | None:
-    if not sinks.report_exists(spark, reports, table):
-        return None
-    return spark.read.schema(sinks.export_schema(table)).parquet(f"{reports}/{table}").select(
-        F.col("searchId").alias("search_id")).distinct()
-
-
 def _append_new(spark: SparkSession, df: DataFrame, reports: str, table: str) -> None:
-    stored = _stored_ids(spark, reports, table)
-    if stored is None:
-        sinks.append_report(df, reports, table)
-        return
-    # Materialised first: the write must not read the table it writes into.
-    fresh = checkpointed(df.join(stored, "search_id", "left_anti"))
-    sinks.append_report(fresh, reports, table)
+    if sinks.report_exists(spark, reports, table):
+        stored = sinks.read_report(spark, reports, table).select("search_id").distinct()
+        df = df.join(stored, "search_id", "left_anti")
+    sinks.append_report(df, reports, table)
 
 
 def trends_job(spark: SparkSession, root: str) -> DataFrame:

@@ -3,14 +3,14 @@
 The report is built straight from the archive tables: select, cap and clean the posts
 and articles of every search, score them with the saved classifier, aggregate, and take
 the trend tables.  Scored posts and articles feed several tables each, so they are
-checkpointed once.  Writing is per search (dynamic partition overwrite on ``searchId``),
-and a completion table records the searches whose eleven tables are all written; a
-resumed run builds only the searches missing from it.
+checkpointed once.  A completion table records the searches whose eleven tables are all
+written, and in which run; a resumed run builds only the searches missing from it.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from media_pulse.operators import metrics, overview, selection, sentiment, trend
 from media_pulse.operators import searches as searches_ops
 from media_pulse.plans import collection, jobs, modeling
 from media_pulse.sources import sinks
-from media_pulse.session import checkpointed
+from media_pulse.session import checkpointed, path_exists
 from media_pulse.sources.tables import read_table
 
 COMPLETED = "_completed"
@@ -94,67 +94,70 @@ def build_report(spark: SparkSession, root: str, searches: DataFrame) -> dict[st
     return tables
 
 
-def write_report(tables: dict[str, DataFrame], reports: str, parallel: int = 4) -> None:
-    """Write every report table; the writes are independent Spark jobs, submitted from a
-    few threads so that small tables do not leave the cluster idle."""
-    sinks.append_reports({name: tables[name] for name in sinks.REPORT_TABLES}, reports, parallel)
+def write_report(tables: dict[str, DataFrame], reports: str, parallel: int = 4) -> str:
+    """Store all report tables as one run for the searches in ``tables["searches"]``, record
+    those as complete and return the run's id."""
+    covered = checkpointed(tables["searches"].select("search_id"))
+    run = sinks.append_reports({name: tables[name] for name in sinks.REPORT_TABLES}, reports,
+                               parallel, covered)
+    covered.withColumn("run", F.lit(run)).coalesce(1).write.mode("append").parquet(f"{reports}/{COMPLETED}")
+    return run
 
 
-def report_summary(spark: SparkSession, reports: str) -> DataFrame:
-    """Rows stored per report table and search: (report, search_id, n_rows)."""
+def report_summary(spark: SparkSession, reports: str, runs: DataFrame) -> DataFrame:
+    """Rows stored per report table and search: (report, search_id, n_rows), for the
+    ``search_id`` and ``run`` pairs in ``runs``."""
     parts = []
     for name in sinks.REPORT_TABLES:
-        if sinks.report_exists(spark, reports, name):
-            parts.append(
-                spark.read.schema(sinks.export_schema(name)).parquet(f"{reports}/{name}")
-                .groupBy(F.col("searchId").alias("search_id")).count()
-                .select(F.lit(name).alias("report"), "search_id",
-                        F.col("count").alias("n_rows")))
-    if not parts:
-        return spark.createDataFrame([], "report string, search_id bigint, n_rows bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        stored = spark.read.schema("searchId bigint, run string").parquet(f"{reports}/{name}")
+        parts.append(stored.select(F.lit(name).alias("report"), F.col("searchId").alias("search_id"), "run"))
+    return (reduce(DataFrame.unionAll, parts).join(runs, ["search_id", "run"], "left_semi")
+            .groupBy("report", "search_id").agg(F.count("*").alias("n_rows")))
+
+
+def _completed(spark: SparkSession, reports: str) -> DataFrame:
+    """The latest full run of every search that has one: (search_id, run)."""
+    schema = "search_id bigint, run string"
+    if not path_exists(spark, f"{reports}/{COMPLETED}"):
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).parquet(f"{reports}/{COMPLETED}")
+            .groupBy("search_id").agg(F.max("run").alias("run")))
 
 
 def search_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Register every saved search and produce all eleven report tables in one run."""
     reports = f"{jobs.run_root(spark, root)}/reports"
-    write_report(build_report(spark, root, read_table(spark, root, "searches")), reports)
-    return report_summary(spark, reports)
-
-
-def _completed_ids(spark: SparkSession, reports: str) -> DataFrame | None:
-    if not sinks.report_exists(spark, reports, COMPLETED):
-        return None
-    return spark.read.schema("search_id bigint").parquet(f"{reports}/{COMPLETED}")
+    run = write_report(build_report(spark, root, read_table(spark, root, "searches")), reports)
+    return report_summary(spark, reports, _completed(spark, reports).where(F.col("run") == run))
 
 
 def resume_search_report(spark: SparkSession, root: str) -> DataFrame:
     """Finish a stopped multi-search report run.
 
-    Searches recorded as complete are skipped; every other valid search gets all eleven
-    tables rebuilt, and its partitions replace whatever a stopped run left behind.  Only
-    then is it recorded as complete, so every search ends with exactly one full set."""
+    Searches with a complete run are skipped; all eleven tables of every other valid search
+    are built.  What a stopped run has left is not part of any complete run, so every search
+    ends with exactly one full set."""
     reports = f"{jobs.run_root(spark, root)}/reports"
-    searches = read_table(spark, root, "searches")
-    done = _completed_ids(spark, reports)
-    pending = searches if done is None else searches.join(done, "search_id", "left_anti")
-    pending = checkpointed(pending)
-    write_report(build_report(spark, root, pending), reports)
-    finished = searches_ops.valid_searches(pending).select("search_id")
-    finished.write.mode("append").parquet(f"{reports}/{COMPLETED}")
-    return report_summary(spark, reports)
+    searches = searches_ops.valid_searches(read_table(spark, root, "searches")).select("search_id").distinct()
+    pending = searches.join(_completed(spark, reports), "search_id", "left_anti")
+    if not pending.isEmpty():
+        rows = checkpointed(read_table(spark, root, "searches").join(pending, "search_id", "left_semi"))
+        write_report(build_report(spark, root, rows), reports)
+    done = _completed(spark, reports).join(searches, "search_id", "left_semi")
+    return report_summary(spark, reports, done)
+
+
+def _valid_ids(searches: DataFrame) -> DataFrame:
+    return searches_ops.valid_searches(searches).select("search_id")
 
 
 def archive_post_report(spark: SparkSession, root: str) -> DataFrame:
     """Daily post report for every search straight from the archive, stored with the
-    top post words; returns the stored daily rows."""
+    top post words; returns this run's daily rows."""
     reports = f"{jobs.run_root(spark, root)}/reports"
     searches = read_table(spark, root, "searches")
-    sinks.append_reports(post_tables(spark, root, searches), reports)
-    return sinks.read_report(spark, reports, "twitterDaily")
+    run = sinks.append_reports(post_tables(spark, root, searches), reports, searches=_valid_ids(searches))
+    return sinks.read_report(spark, reports, "twitterDaily", run)
 
 
 def archive_news_report(spark: SparkSession, root: str) -> DataFrame:
@@ -164,7 +167,7 @@ def archive_news_report(spark: SparkSession, root: str) -> DataFrame:
     reports = f"{jobs.run_root(spark, root)}/reports"
     searches = read_table(spark, root, "searches")
     scored = checkpointed(scored_archive_articles(spark, root, searches))
-    sinks.append_reports(news_tables_from(scored, searches), reports)
+    sinks.append_reports(news_tables_from(scored, searches), reports, searches=_valid_ids(searches))
     return metrics.news_sentiment_daily(scored)
 
 
@@ -173,9 +176,8 @@ def append_report_tables(spark: SparkSession, root: str) -> DataFrame:
     with ``searchId``) and return the exported rows."""
     reports = f"{jobs.run_root(spark, root)}/reports"
     valid = searches_ops.valid_searches(read_table(spark, root, "searches"))
-    sinks.append_report(valid.select("search_id", "term", "run_date"), reports, "searches")
-    stored = spark.read.schema(sinks.export_schema("searches")).parquet(f"{reports}/searches")
-    return stored.select(*sinks.EXPORT_COLUMNS["searches"].values())
+    run = sinks.append_report(valid.select("search_id", "term", "run_date"), reports, "searches")
+    return sinks.exported_rows(spark, reports, "searches", run)
 
 
 def scored_daily_overview(spark: SparkSession, root: str) -> DataFrame:
@@ -201,5 +203,5 @@ def report_for_terms(spark: SparkSession, root: str, terms: list[str], run_date)
     per report table and search."""
     searches = checkpointed(searches_ops.searches_from_terms(spark, terms, run_date))
     reports = f"{jobs.run_root(spark, root)}/reports"
-    write_report(build_report(spark, root, searches), reports)
-    return report_summary(spark, reports)
+    run = write_report(build_report(spark, root, searches), reports)
+    return report_summary(spark, reports, _completed(spark, reports).where(F.col("run") == run))

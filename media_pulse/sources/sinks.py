@@ -1,19 +1,21 @@
 """Sinks: staged collector files and the report tables a dashboard reads.
 
 Report tables are exported with the dashboard's camel-case column names and tagged
-with ``searchId``.  On a columnar sink every table is partitioned by ``searchId`` and
-written with dynamic partition overwrite, so a rerun replaces the rows of the searches
-it covers and leaves every other search alone; a relational sink (JDBC) appends.
+with ``searchId``.  On a columnar sink every run has folders of its own, and a log tells
+which run is current for a search, so jobs never return or replace each other's rows; a
+relational sink (JDBC) appends.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from media_pulse.session import table_written, write_partitions
+from media_pulse.session import path_exists, write_partitions
 
 # Export layout of each report table: our column name -> the dashboard's column name,
 # in the dashboard's column order.
@@ -88,55 +90,82 @@ def jdbc_settings(spark: SparkSession) -> tuple[str, dict] | None:
     return url, props
 
 
+# Log of finished runs: which run holds the rows of a search, for each report table.
+RUNS = "_runs"
+_RUNS_SCHEMA = "report string, searchId bigint, run string"
+
+
 def append_report(df: DataFrame, target: str, table: str, jdbc_url: str | None = None,
-                  jdbc_properties: dict | None = None) -> None:
-    """Append one report table, tagged with its search id, to the sink.
-
-    ``target`` is a folder for the columnar sink (one sub-folder per table, partitioned
-    by ``searchId``, a rerun replacing the searches it covers).  With ``jdbc_url`` the
-    rows are appended to the relational table of that name instead.  Without it, when the
-    session names a relational mirror (:func:`jdbc_settings`), the rows written to the
-    folder are also appended there, as the dashboard database expects."""
-    out = export_frame(df, table)
+                  jdbc_properties: dict | None = None) -> str | None:
+    """Store one report table as a run of its own (see :func:`append_reports`), or with
+    ``jdbc_url`` append its rows to the relational table of that name."""
     if jdbc_url:
-        out.write.jdbc(jdbc_url, table, mode="append", properties=jdbc_properties or {})
-        return
-    path = f"{target.rstrip('/')}/{table}"
-    write_partitions(out, path, "searchId")
-    mirror = jdbc_settings(df.sparkSession)
-    if mirror is not None:
-        written = df.sparkSession.read.schema(export_schema(table)).parquet(path)
-        rows = written.join(out.select("searchId").distinct(), "searchId", "left_semi")
-        rows.select(*EXPORT_COLUMNS[table].values()).write.jdbc(
-            mirror[0], table, mode="append", properties=mirror[1])
-
-
-def append_reports(tables: dict[str, DataFrame], target: str, parallel: int = 4) -> None:
-    """Append several report tables.  The writes are independent Spark jobs; they are
-    submitted from a few threads so that small tables do not leave the cluster idle."""
+        export_frame(df, table).write.jdbc(jdbc_url, table, mode="append",
+                                           properties=jdbc_properties or {})
+        return None
+    return append_reports({table: df}, target)
+
+
+def append_reports(tables: dict[str, DataFrame], target: str, parallel: int = 4,
+                   searches: DataFrame | None = None) -> str:
+    """Store report tables as one run and return the run's id.
+
+    Every run writes new folders (``<table>/run=<id>``), so it never touches the rows of
+    another job.  As its last step the run is recorded for the searches it covers: the ids
+    in ``searches``, also those without rows, or else the ids that occur in each table.  A run
+    that stops earlier stays invisible.  The writes are independent Spark jobs; they are
+    submitted from a few threads so that small tables do not leave the cluster idle.
+
+    When the session names a relational mirror (:func:`jdbc_settings`), the stored rows are
+    also appended there."""
+    target = target.rstrip("/")
+    run = f"r{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        for done in [pool.submit(append_report, df, target, name)
+        for done in [pool.submit(export_frame(df, name).write.parquet, f"{target}/{name}/run={run}")
                      for name, df in tables.items()]:
             done.result()
-
-
-def read_report(spark: SparkSession, target: str, table: str) -> DataFrame:
-    """Read one exported report table back with our column names: search id first (as
-    bigint; partition discovery would make it int and put it last), then the day when
+    spark = next(iter(tables.values())).sparkSession
+    mirror = jdbc_settings(spark)
+    covered = None
+    for name in tables:
+        rows = exported_rows(spark, target, name, run)
+        if mirror is not None:
+            rows.write.jdbc(mirror[0], name, mode="append", properties=mirror[1])
+        ids = rows.select("searchId") if searches is None else searches.select("search_id")
+        part = ids.distinct().select(F.lit(name), F.col(ids.columns[0]).cast("bigint"), F.lit(run))
+        covered = part if covered is None else covered.unionAll(part)
+    covered.toDF("report", "searchId", "run").coalesce(1).write.mode("append").parquet(f"{target}/{RUNS}")
+    return run
+
+
+def exported_rows(spark: SparkSession, target: str, table: str, run: str | None = None) -> DataFrame:
+    """Stored rows with the dashboard's column names: those of one run, or for every
+    search those of the latest run that covered it."""
+    target = target.rstrip("/")
+    stored = spark.read.schema(f"{export_schema(table)}, run string").parquet(f"{target}/{table}")
+    if run is not None:
+        rows = stored.where(F.col("run") == run)
+    else:
+        latest = (spark.read.schema(_RUNS_SCHEMA).parquet(f"{target}/{RUNS}")
+                  .where(F.col("report") == table).groupBy("searchId").agg(F.max("run").alias("run")))
+        rows = stored.join(latest, ["searchId", "run"], "left_semi")
+    return rows.select(*EXPORT_COLUMNS[table].values())
+
+
+def read_report(spark: SparkSession, target: str, table: str, run: str | None = None) -> DataFrame:
+    """:func:`exported_rows` with our column names: search id first, then the day when
     the table has one, then the rest in export order."""
     mapping = EXPORT_COLUMNS[table]
-    df = spark.read.schema(export_schema(table)).parquet(f"{target.rstrip('/')}/{table}")
     ours = [o for o in mapping if o not in ("search_id", "day")]
-    first = ["day"] if "day" in mapping else []
-    renamed = {o: F.col(t) for o, t in mapping.items()}
-    return df.select(
-        renamed["search_id"].cast("bigint").alias("search_id"),
-        *[renamed[o].alias(o) for o in first + ours],
-    )
+    first = ["search_id", "day"] if "day" in mapping else ["search_id"]
+    return exported_rows(spark, target, table, run).select(
+        *[F.col(mapping[o]).alias(o) for o in first + ours])
 
 
 def report_exists(spark: SparkSession, target: str, table: str) -> bool:
-    return table_written(spark, f"{target.rstrip('/')}/{table}")
+    """Whether a run has stored this table."""
+    target = target.rstrip("/")
+    return path_exists(spark, f"{target}/{RUNS}") and path_exists(spark, f"{target}/{table}")
 
 
 STAGED_POST_FIELDS = ["term", "post_id", "favorites", "retweets", "day", "text"]

@@ -79,6 +79,21 @@ def test_resumed_report_ends_with_one_full_set(spark, small, tmp_path):
     assert again == want
 
 
+def test_jobs_return_only_their_own_rows(spark, small, tmp_path):
+    fresh = _copy_tables(small, tmp_path / "fresh")
+    shared = _copy_tables(small, tmp_path / "shared")
+    for name in ("staged_posts", "staged_articles"):
+        shutil.copy(os.path.join(small, f"{name}.parquet"), shared)
+    want = sorted(map(str, report.archive_post_report(spark, fresh).collect()))
+    complete = sorted(map(str, report.search_report_job(spark, fresh).collect()))
+    jobs.post_sentiment_job(spark, shared)
+    jobs.news_sentiment_job(spark, shared)
+    assert sorted(map(str, report.archive_post_report(spark, shared).collect())) == want
+    assert sorted(map(str, report.search_report_job(spark, shared).collect())) == complete
+    jobs.post_sentiment_job(spark, shared)
+    assert sorted(map(str, report.resume_search_report(spark, shared).collect())) == complete
+
+
 def test_report_for_a_batch_of_terms(spark, small, tmp_path):
     import datetime as dt
 

@@ -71,7 +71,7 @@ def test_report_export_names_and_idempotent_reruns(spark, tmp_path):
         "fav_neg double, pos_pct double, neg_pct double")
     sinks.append_report(daily, reports, "twitterDaily")
     sinks.append_report(daily, reports, "twitterDaily")
-    stored = spark.read.parquet(f"{reports}/twitterDaily")
+    stored = sinks.exported_rows(spark, reports, "twitterDaily")
     assert set(stored.columns) == set(sinks.EXPORT_COLUMNS["twitterDaily"].values())
     assert stored.count() == 2
     sinks.append_report(daily.filter("search_id = 1").withColumn("pos_pct", daily.pos_pct * 0),
