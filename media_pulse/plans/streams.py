@@ -1,4 +1,4 @@
-"""Runnable streaming steps.  Each keeps its state (stream checkpoint, tables, deltas)
+"""Runnable streaming steps.  Each keeps its state (stream checkpoint and log)
 in its own folder under the run folder of the input, runs the stream until every file
 that has landed is processed, and returns the resulting table."""
 
@@ -13,44 +13,43 @@ from media_pulse.streaming import posts as post_streams
 from media_pulse.streaming import staged as staged_streams
 
 
-def _state(spark: SparkSession, root: str, name: str) -> str:
+def state_folder(spark: SparkSession, root: str, name: str) -> str:
     return f"{jobs.run_root(spark, root)}/streams/{name}"
 
 
 def stream_post_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The current version of every post, landed from the post stream."""
-    return post_streams.ingest_posts(spark, root, _state(spark, root, "post_ingest"))
+    return post_streams.ingest_posts(spark, root, state_folder(spark, root, "post_ingest"))
 
 
 def upsert_post_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Engagement per post: newest counts, first and last fetch, number of fetches."""
     return post_streams.upsert_post_engagement(spark, root,
-                                               _state(spark, root, "post_engagement"))
+                                               state_folder(spark, root, "post_engagement"))
 
 
 def stream_post_word_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running word counts per search over the post stream."""
-    state = _state(spark, root, "post_words")
-    post_streams.track_post_metrics(spark, root, state)
-    return post_streams.word_totals(spark, state)
+    state = state_folder(spark, root, "post_words")
+    post_streams.track_post_matches(spark, root, state)
+    return post_streams.word_totals(spark, root, state)
 
 
 def stream_post_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    """Running daily post sentiment per search, scored with the saved classifier."""
+    """Running daily post sentiment per search.  Each post is scored on arrival, with the
+    classifier saved at that time."""
     model = modeling.load_model(spark, root)
-    state = _state(spark, root, "post_sentiment")
-    post_streams.track_post_metrics(spark, root, state,
+    state = state_folder(spark, root, "post_sentiment")
+    post_streams.track_post_matches(spark, root, state,
                                     predict=lambda df: sentiment.score(model, df))
     return post_streams.sentiment_totals(spark, state)
 
 
 def stream_article_volume_daily(spark: SparkSession, root: str) -> DataFrame:
     """Matching articles per search and day, counted as the archive streams in."""
-    state = _state(spark, root, "article_volume")
-    article_streams.track_article_volume(spark, root, state)
-    return article_streams.volume_totals(spark, state)
+    return article_streams.article_volume(spark, root, state_folder(spark, root, "article_volume"))
 
 
 def stream_staged_post_files(spark: SparkSession, root: str) -> DataFrame:
     """Staged post lines validated and cast once each as their files land."""
-    return staged_streams.ingest_staged_posts(spark, root, _state(spark, root, "staged_posts"))
+    return staged_streams.ingest_staged_posts(spark, root, state_folder(spark, root, "staged_posts"))

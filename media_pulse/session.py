@@ -118,6 +118,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
+    p, fs = _fs_path(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()] if fs.exists(p) else []
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     p, fs = _fs_path(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()

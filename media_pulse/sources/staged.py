@@ -71,6 +71,12 @@ def cast_post_lines(checked: DataFrame) -> DataFrame:
     )
 
 
+def rejected_post_lines(checked: DataFrame) -> DataFrame:
+    """Checked post lines that fail, each with its reason."""
+    return checked.filter(F.col("reason").isNotNull()).select(
+        "search_id", "line_no", "reason", F.col("post_id").alias("raw_post_id"))
+
+
 def parse_staged_posts(lines: DataFrame) -> DataFrame:
     """Valid staged post lines, cast; repeated lines are kept."""
     return cast_post_lines(_checked_posts(lines))
@@ -78,8 +84,7 @@ def parse_staged_posts(lines: DataFrame) -> DataFrame:
 
 def quarantine_staged_posts(lines: DataFrame) -> DataFrame:
     """Every invalid staged post line with the first reason it fails."""
-    return _checked_posts(lines).filter(F.col("reason").isNotNull()).select(
-        "search_id", "line_no", "reason", F.col("post_id").alias("raw_post_id"))
+    return rejected_post_lines(_checked_posts(lines))
 
 
 def article_line_reason(lines: DataFrame) -> Column:

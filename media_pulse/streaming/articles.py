@@ -7,43 +7,24 @@ from pyspark.sql import functions as F
 
 from media_pulse.operators.selection import article_candidates, match_articles, search_lookup
 from media_pulse.sources.tables import read_table, stream_table
-from media_pulse.streaming import upsert
-from media_pulse.streaming.posts import DEFAULT_BUCKETS, _run
+from media_pulse.streaming.batchlog import FAN_IN, BatchLog
+from media_pulse.streaming.posts import run_stream
 
-VOLUME_DELTA = "search_id bigint, day date, d_articles bigint, batch int"
+MATCH_SCHEMA = "search_id bigint, article_id bigint, day date"
 
 
-def track_article_volume(spark: SparkSession, root: str, state: str,
-                         buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int = 1,
-                         rollup_every: int = 100) -> None:
-    """Count matching articles per search and day as the archive streams in.
+def article_volume(spark: SparkSession, root: str, state: str, max_files_per_trigger: int = 1,
+                   fan_in: int = FAN_IN) -> DataFrame:
+    """Log matching articles as the archive streams in; returns their number per search and day.
 
-    Articles are keyed by ``article_id`` (repeats are exact copies), so the seen-articles
-    table absorbs re-deliveries; only articles new to it are matched against the static
-    search lookup and counted into the batch's delta."""
+    Repeats of an article are exact copies, so it counts once however often it is delivered."""
     lookup = search_lookup(read_table(spark, root, "searches"))
-    bounds = lookup.bounds
-    seen = f"{state}/seen"
+    log = BatchLog(spark, f"{state}/matches", MATCH_SCHEMA, DataFrame.distinct, fan_in)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _, inserted, merged = upsert.plan_merge(
-            batch, seen, "article_id", "published_at", buckets)
-        if bounds is not None:
-            matched = match_articles(article_candidates(inserted.drop(upsert.BUCKET), bounds),
-                                     lookup)
-            counts = matched.groupBy("search_id", "day").agg(
-                F.count(F.lit(1)).alias("d_articles"))
-            upsert.write_batch_output(counts, f"{state}/volume_deltas", batch_id)
-        upsert.commit_merge(merged, seen)
-
-    _run(stream_table(spark, root, "articles", max_files_per_trigger), handle,
-         f"{state}/checkpoint")
-    upsert.roll_up(spark, f"{state}/volume_deltas", VOLUME_DELTA, ["search_id", "day"],
-                   ["d_articles"], every=rollup_every)
-
-
-def volume_totals(spark: SparkSession, state: str) -> DataFrame:
-    summed = upsert.delta_totals(spark, f"{state}/volume_deltas", VOLUME_DELTA,
-                                 ["search_id", "day"], ["d_articles"])
-    return (summed.select("search_id", "day", F.col("d_articles").alias("n_articles"))
-            .filter(F.col("n_articles") > 0))
+        if lookup.bounds is not None:
+            matched = match_articles(article_candidates(batch, lookup.bounds), lookup)
+            log.append(matched.select("search_id", "article_id", "day"), batch_id)
+
+    run_stream(stream_table(spark, root, "articles", max_files_per_trigger), handle, state)
+    return log.read().distinct().groupBy("search_id", "day").agg(F.count(F.lit(1)).alias("n_articles"))

@@ -1,18 +1,12 @@
 """Streaming jobs over the post archive.
 
-Posts are read as a file stream with the declared schema and processed in micro-batches
-with ``foreachBatch``:
-
-* the *current* table keeps the newest version of every post (greatest ``ingested_at``),
-  upserted bucket by bucket; late rows replace older versions, nothing is dropped for
-  lateness;
-* a new version of a post retracts what its previous version contributed and adds its
-  own contribution, so daily sentiment and word counts are kept as per-batch deltas
-  (one folder per batch id) whose sums are the current totals;
-* the engagement table merges the fetch history of every post.
-
-The stream's checkpoint records which files were processed; together with idempotent
-merges and skip-if-written deltas, a restart neither loses nor repeats rows.
+Posts are read as a file stream with the declared schema.  Every micro-batch is appended once to
+a log (:mod:`media_pulse.streaming.batchlog`), and results are computed from the newest version of
+each post on read.  Late rows replace older versions, re-deliveries count once, and nothing is
+dropped for lateness.
+
+The stream's checkpoint records which files were processed; together with a log that ignores
+replayed batches, a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -22,147 +16,120 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from media_pulse.functions.stopwords import MIN_POST_WORD, POST_STOPWORDS
-from media_pulse.functions.text import post_words
-from media_pulse.operators.searches import valid_searches
-from media_pulse.operators.selection import match_posts, post_candidates, search_lookup
-from media_pulse.operators.words import drop_stopwords_by_term
+from media_pulse.operators.selection import (
+    current_posts,
+    latest_versions,
+    match_posts,
+    post_candidates,
+    search_lookup,
+)
+from media_pulse.operators.words import explode_post_words, filter_post_words, word_counts
 from media_pulse.sources.tables import SCHEMAS, read_table, stream_table
-from media_pulse.session import checkpointed, counted_broadcast, write_partitions
-from media_pulse.streaming import upsert
+from media_pulse.streaming.batchlog import FAN_IN, BatchLog
 
-DEFAULT_BUCKETS = 64
 Predictor = Callable[[DataFrame], DataFrame]
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], state: str) -> None:
+    """Hand every file that has landed to ``handler``, batch by batch, and stop."""
     query = (stream.writeStream.foreachBatch(handler)
-             .option("checkpointLocation", checkpoint)
+             .option("checkpointLocation", f"{state}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def ingest_posts(spark: SparkSession, root: str, state: str,
-                 buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int = 1) -> DataFrame:
-    """Land the post stream into ``state/current``: the current version of every post."""
-    current = f"{state}/current"
+def ingest_posts(spark: SparkSession, root: str, state: str, max_files_per_trigger: int = 1,
+                 fan_in: int = FAN_IN) -> DataFrame:
+    """Land the post stream in a log; returns the current version of every post."""
+    log = BatchLog(spark, f"{state}/posts", SCHEMAS["posts"], current_posts, fan_in)
+    run_stream(stream_table(spark, root, "posts", max_files_per_trigger), log.append, state)
+    return current_posts(log.read())
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _, _, merged = upsert.plan_merge(batch, current, "post_id", "ingested_at", buckets,
-                                         with_changes=False)
-        upsert.commit_merge(merged, current)
 
-    _run(stream_table(spark, root, "posts", max_files_per_trigger), handle, f"{state}/checkpoint")
-    return read_current(spark, current)
+# One row per post version and search it matches, or one without a search: a version that matches
+# nothing still replaces older ones.
+MATCH_SCHEMA = ("post_id bigint, ingested_at timestamp_ntz, search_id bigint, day date, text string, "
+                "prediction double, batch bigint")
 
 
-def read_current(spark: SparkSession, current: str) -> DataFrame:
-    cols = [f.name for f in SCHEMAS["posts"].fields]
-    if not upsert.table_exists(spark, current):
-        return spark.createDataFrame([], SCHEMAS["posts"])
-    return spark.read.schema(SCHEMAS["posts"]).parquet(current).select(*cols)
+def _current_matches(versions: DataFrame) -> DataFrame:
+    """The newest version's rows of every post.  A version that arrived in several batches keeps
+    the rows, and with them the prediction, of the first."""
+    newest = versions.join(latest_versions(versions), ["post_id", "ingested_at"], "left_semi")
+    return (newest.groupBy("post_id", "ingested_at", "search_id")
+            .agg(F.min_by(F.struct("day", "text", "prediction", "batch"), "batch").alias("_first"))
+            .select("post_id", "ingested_at", "search_id", "_first.*"))
 
 
-SENTIMENT_DELTA = "search_id bigint, day date, d_posts bigint, d_pos bigint, batch int"
-WORD_DELTA = "search_id bigint, word string, d_n bigint, batch int"
+def _match_log(spark: SparkSession, state: str, fan_in: int = FAN_IN) -> BatchLog:
+    return BatchLog(spark, f"{state}/matches", MATCH_SCHEMA, _current_matches, fan_in)
 
 
-def track_post_metrics(spark: SparkSession, root: str, state: str,
-                       predict: Predictor | None = None, buckets: int = DEFAULT_BUCKETS,
-                       max_files_per_trigger: int = 1, rollup_every: int = 100) -> None:
-    """Run the post stream, keeping per-search daily sentiment (when ``predict`` is
-    given) and per-search word counts up to date as deltas under ``state``.
+def track_post_matches(spark: SparkSession, root: str, state: str, predict: Predictor | None = None,
+                       max_files_per_trigger: int = 1, fan_in: int = FAN_IN) -> None:
+    """Match the post stream with the saved searches and log the matches under ``state``.
 
-    Searches are static: their lookup of (day, term word) is built once and joined to
-    every micro-batch."""
-    searches = read_table(spark, root, "searches")
-    lookup = search_lookup(searches)
-    bounds = lookup.bounds
-    terms = counted_broadcast(
-        checkpointed(valid_searches(searches).select("search_id", "term_words")))
-    current = f"{state}/current"
-    sentiment_dir, words_dir = f"{state}/sentiment_deltas", f"{state}/word_deltas"
+    With ``predict`` every match is scored as it arrives and its prediction stored with it, so a
+    late post is scored by the model in use when it arrives, and earlier posts keep the prediction
+    of theirs.  Searches are static: their lookup is built once and joined to every micro-batch."""
+    lookup = search_lookup(read_table(spark, root, "searches"))
+    log = _match_log(spark, state, fan_in)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        replaced, inserted, merged = upsert.plan_merge(
-            batch, current, "post_id", "ingested_at", buckets)
-        if bounds is not None:
-            old = match_posts(post_candidates(replaced.drop(upsert.BUCKET), bounds), lookup)
-            new = match_posts(post_candidates(inserted.drop(upsert.BUCKET), bounds), lookup)
-            signed = checkpointed(old.withColumn("sign", F.lit(-1))
-                                  .unionByName(new.withColumn("sign", F.lit(1))))
-            if predict is not None:
-                scored = predict(signed)
-                daily = scored.groupBy("search_id", "day").agg(
-                    F.sum("sign").alias("d_posts"),
-                    F.sum(F.when(F.col("prediction") == 4.0, F.col("sign")).otherwise(0))
-                    .alias("d_pos"),
-                )
-                upsert.write_batch_output(daily, sentiment_dir, batch_id)
-            words = signed.select(
-                "search_id", "sign", F.explode(post_words("text")).alias("word"))
-            kept = drop_stopwords_by_term(
-                words.join(terms, "search_id"), MIN_POST_WORD, POST_STOPWORDS)
-            counts = kept.groupBy("search_id", "word").agg(F.sum("sign").alias("d_n"))
-            upsert.write_batch_output(counts, words_dir, batch_id)
-        upsert.commit_merge(merged, current)
-
-    _run(stream_table(spark, root, "posts", max_files_per_trigger), handle, f"{state}/checkpoint")
-    upsert.roll_up(spark, sentiment_dir, SENTIMENT_DELTA, ["search_id", "day"],
-                   ["d_posts", "d_pos"], every=rollup_every)
-    upsert.roll_up(spark, words_dir, WORD_DELTA, ["search_id", "word"], ["d_n"],
-                   every=rollup_every)
+        versions = batch.select("post_id", "ingested_at").distinct()
+        if lookup.bounds is None:
+            matched = versions.limit(0).selectExpr("*", "0L search_id", "date(null) day", "'' text")
+        else:
+            matched = match_posts(post_candidates(batch, lookup.bounds), lookup)
+        scored = predict(matched) if predict else matched.withColumn("prediction", F.lit(None).cast("double"))
+        scored = scored.select("post_id", "ingested_at", "search_id", "day", "text", "prediction")
+        log.append(versions.join(scored, ["post_id", "ingested_at"], "left")
+                   .withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
+
+    run_stream(stream_table(spark, root, "posts", max_files_per_trigger), handle, state)
+
+
+def matched_posts(spark: SparkSession, state: str) -> DataFrame:
+    """Current posts of every search, with their stored predictions."""
+    return _current_matches(_match_log(spark, state).read()).where("search_id is not null")
 
 
 def sentiment_totals(spark: SparkSession, state: str) -> DataFrame:
-    """Current per-search daily sentiment from the summed deltas."""
-    summed = upsert.delta_totals(spark, f"{state}/sentiment_deltas", SENTIMENT_DELTA,
-                                 ["search_id", "day"], ["d_posts", "d_pos"])
-    totals = summed.select("search_id", "day", F.col("d_posts").alias("n_posts"),
-                           F.col("d_pos").alias("_n_pos"))
-    pos = F.col("_n_pos") * 100.0 / F.col("n_posts")
-    return totals.filter(F.col("n_posts") > 0).select(
-        "search_id", "day", "n_posts", pos.alias("pos_pct"), (F.lit(100.0) - pos).alias("neg_pct"))
+    """Current daily sentiment per search, from the stored predictions."""
+    positive = F.count_if(F.col("prediction") == 4.0)
+    daily = matched_posts(spark, state).groupBy("search_id", "day").agg(
+        F.count(F.lit(1)).alias("n_posts"), (positive * 100.0 / F.count(F.lit(1))).alias("pos_pct"))
+    return daily.withColumn("neg_pct", F.lit(100.0) - F.col("pos_pct"))
+
 
+def word_totals(spark: SparkSession, root: str, state: str) -> DataFrame:
+    """Current word counts per search."""
+    words = explode_post_words(matched_posts(spark, state))
+    return word_counts(filter_post_words(words, read_table(spark, root, "searches")))
 
-def word_totals(spark: SparkSession, state: str) -> DataFrame:
-    """Current per-search word counts from the summed deltas."""
-    summed = upsert.delta_totals(spark, f"{state}/word_deltas", WORD_DELTA,
-                                 ["search_id", "word"], ["d_n"])
-    return summed.select("search_id", "word", F.col("d_n").alias("n")).filter(F.col("n") > 0)
 
+FETCH_SCHEMA = ("post_id bigint, ingested_at timestamp_ntz, created_at timestamp_ntz, "
+                "favorites bigint, retweets bigint")
 
-ENGAGEMENT_HISTORY_COLUMNS = ["post_id", "ingested_at", "created_at", "favorites", "retweets"]
-ENGAGEMENT_SCHEMA = ("post_id bigint, created_at timestamp_ntz, favorites bigint, retweets bigint, "
-                     "first_ingested_at timestamp_ntz, last_ingested_at timestamp_ntz, "
-                     "n_versions bigint")
 
+def _distinct_fetches(fetches: DataFrame) -> DataFrame:
+    return fetches.dropDuplicates(["post_id", "ingested_at"])
 
-def upsert_post_engagement(spark: SparkSession, root: str, state: str,
-                           buckets: int = DEFAULT_BUCKETS,
-                           max_files_per_trigger: int = 1) -> DataFrame:
-    """Merge arriving posts into an engagement table keyed by post id.
 
-    The fetch history (one row per post and ``ingested_at``) is merged first; the
-    engagement rows of the touched buckets are then recomputed from it: newest counts,
-    first and last fetch and the number of distinct fetches.  Replaying a batch adds
-    nothing."""
-    history, table = f"{state}/history", f"{state}/engagement"
+def upsert_post_engagement(spark: SparkSession, root: str, state: str, max_files_per_trigger: int = 1,
+                           fan_in: int = FAN_IN) -> DataFrame:
+    """Log the fetches of every post as they arrive; returns one row per post with its newest
+    counts, first and last fetch and number of distinct fetches."""
+    log = BatchLog(spark, f"{state}/fetches", FETCH_SCHEMA, _distinct_fetches, fan_in)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*ENGAGEMENT_HISTORY_COLUMNS)
-        merged = upsert.merge_distinct(rows, history, "post_id", ["post_id", "ingested_at"],
-                                       buckets)
-        engagement = merged.groupBy("post_id", upsert.BUCKET).agg(
-            F.max_by(F.struct("created_at", "favorites", "retweets"), "ingested_at").alias("_last"),
-            F.min("ingested_at").alias("first_ingested_at"),
-            F.max("ingested_at").alias("last_ingested_at"),
-            F.count(F.lit(1)).alias("n_versions"),
-        ).select("post_id", upsert.BUCKET, "_last.*", "first_ingested_at", "last_ingested_at",
-                 "n_versions")
-        write_partitions(engagement.repartition(upsert.BUCKET), table, upsert.BUCKET)
-
-    _run(stream_table(spark, root, "posts", max_files_per_trigger), handle, f"{state}/checkpoint")
-    return spark.read.schema(ENGAGEMENT_SCHEMA).parquet(table).select(
-        "post_id", "created_at", "favorites", "retweets", "first_ingested_at",
-        "last_ingested_at", F.col("n_versions").cast("bigint"))
+        log.append(_distinct_fetches(
+            batch.select("post_id", "ingested_at", "created_at", "favorites", "retweets")), batch_id)
+
+    run_stream(stream_table(spark, root, "posts", max_files_per_trigger), handle, state)
+    return _distinct_fetches(log.read()).groupBy("post_id").agg(
+        F.max_by(F.struct("created_at", "favorites", "retweets"), "ingested_at").alias("_last"),
+        F.min("ingested_at").alias("first_ingested_at"),
+        F.max("ingested_at").alias("last_ingested_at"),
+        F.count(F.lit(1)).alias("n_versions"),
+    ).select("post_id", "_last.*", "first_ingested_at", "last_ingested_at", "n_versions")

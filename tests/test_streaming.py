@@ -16,6 +16,8 @@ from media_pulse.plans import staging, streams
 from media_pulse.sources import staged
 from media_pulse.sources.tables import SCHEMAS, read_table
 from media_pulse.streaming import posts as post_streams
+from media_pulse.streaming import staged as staged_streams
+from media_pulse.streaming.batchlog import BatchLog
 
 T0 = dt.datetime(2024, 1, 1, 9)
 
@@ -82,7 +84,7 @@ def test_word_counts_and_sentiment_follow_current_versions(spark, landed):
 
     state = f"{landed}/_sentiment_state"
     # Made-up stand-in predictor: even post ids are positive.
-    post_streams.track_post_metrics(
+    post_streams.track_post_matches(
         spark, landed, state,
         predict=lambda df: df.withColumn(
             "prediction", F.when(F.col("post_id") % 2 == 0, 4.0).otherwise(0.0)))
@@ -133,19 +135,19 @@ def test_article_volume_counts_each_article_once(spark, tmp_path):
 
 def test_a_later_file_updates_earlier_results(spark, landed):
     state = f"{landed}/_words_state"
-    post_streams.track_post_metrics(spark, landed, state)
+    post_streams.track_post_matches(spark, landed, state)
     late = T0 + dt.timedelta(days=12)
     # A fourth file lands later: post 4 gets a new text, post 6 is new.
     _land(spark, landed, "posts",
           [[_post(4, "acme cancels everything", 8, late, day=2),
             _post(6, "acme phones again", 2, late, day=2)]], SCHEMAS["posts"])
-    post_streams.track_post_metrics(spark, landed, state)
+    post_streams.track_post_matches(spark, landed, state)
     posts = read_table(spark, landed, "posts")
     searches = read_table(spark, landed, "searches")
     selected = selection.select_posts(posts, searches)
     expected = words.word_counts(words.filter_post_words(words.explode_post_words(selected),
                                                          searches))
-    assert rows_of_spark(post_streams.word_totals(spark, state), ["search_id", "word", "n"]) == \
+    assert rows_of_spark(post_streams.word_totals(spark, landed, state), ["search_id", "word", "n"]) == \
         rows_of_spark(expected, ["search_id", "word", "n"])
 
 
@@ -165,19 +167,62 @@ def test_model_scored_stream_equals_batch_scoring(spark, small):
     assert got == {k: (n, round(100.0 * p / n, 9)) for k, (n, p) in want.items()}
 
 
-def test_rolled_up_deltas_give_the_same_totals(spark, landed):
-    state = f"{landed}/_rollup_state"
-    post_streams.track_post_metrics(spark, landed, state, rollup_every=1)
-    assert any(p.startswith("upto=") for p in os.listdir(f"{state}/word_deltas_rollups"))
+def test_merged_batches_give_the_same_totals(spark, landed):
+    state = f"{landed}/_merged_state"
+    post_streams.track_post_matches(spark, landed, state, fan_in=2)
     late = T0 + dt.timedelta(days=12)
-    # Invented later file after the roll-up: post 2 changes text, post 7 is new.
+    # Invented later file after a merge: post 2 changes text, post 7 is new.
     _land(spark, landed, "posts",
           [[_post(2, "blue sky gadgets daily", 1, late),
             _post(7, "acme gadgets arrive", 2, late, day=1)]], SCHEMAS["posts"])
-    post_streams.track_post_metrics(spark, landed, state, rollup_every=1)
+    post_streams.track_post_matches(spark, landed, state, fan_in=2)
+    assert {"0-1", "2-3", "0-3"} <= set(os.listdir(f"{state}/matches"))
     searches = read_table(spark, landed, "searches")
     selected = selection.select_posts(read_table(spark, landed, "posts"), searches)
     expected = words.word_counts(words.filter_post_words(words.explode_post_words(selected),
                                                          searches))
-    assert rows_of_spark(post_streams.word_totals(spark, state), ["search_id", "word", "n"]) == \
+    assert rows_of_spark(post_streams.word_totals(spark, landed, state), ["search_id", "word", "n"]) == \
         rows_of_spark(expected, ["search_id", "word", "n"])
+
+
+def test_a_stop_while_writing_loses_and_repeats_nothing(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path / "log"), "id bigint", lambda rows: rows, fan_in=2)
+    log.append(spark.range(3), 0)
+    log.append(spark.range(3, 5), 1)
+    # What a stop before the end of a write leaves behind: files without the completion mark.
+    os.remove(tmp_path / "log" / "0-1" / "_SUCCESS")
+    spark.range(5, 9).write.parquet(str(tmp_path / "log" / "2-2"))
+    os.remove(tmp_path / "log" / "2-2" / "_SUCCESS")
+    assert sorted(r.id for r in log.read().collect()) == [0, 1, 2, 3, 4]
+    log.append(spark.range(3, 5), 1)
+    log.append(spark.range(5, 7), 2)
+    log.append(spark.range(5, 7), 2)
+    assert sorted(r.id for r in log.read().collect()) == list(range(7))
+
+
+def test_a_new_model_scores_only_new_versions(spark, landed):
+    state = f"{landed}/_retrained_state"
+
+    def constant(value):  # a made-up model
+        return lambda df: df.withColumn("prediction", F.lit(value))
+
+    post_streams.track_post_matches(spark, landed, state, predict=constant(4.0))
+    late = T0 + dt.timedelta(days=12)
+    _land(spark, landed, "posts", [[_post(4, "acme launches phones", 9, late, day=2),
+                                    _post(8, "acme phones", 2, late)]], SCHEMAS["posts"])
+    post_streams.track_post_matches(spark, landed, state, predict=constant(0.0))
+    got = {(r["search_id"], r["day"].day): (r["n_posts"], r["pos_pct"], r["neg_pct"])
+           for r in post_streams.sentiment_totals(spark, state).collect()}
+    assert got == {(1, 1): (2, 50.0, 50.0), (1, 3): (1, 0.0, 100.0), (2, 1): (1, 100.0, 0.0)}
+
+
+def test_lines_of_a_search_may_come_in_several_files(spark, tmp_path):
+    root, state = str(tmp_path / "tables"), str(tmp_path / "state")
+    # Invented lines; number 2 lands again, corrected.
+    first = [(1, 1, "Acme", "11", "0", "1", "2024-1-2", "one"), (1, 2, "Acme", "12", "x", "1", "2024-1-2", "two")]
+    second = [(1, 2, "Acme", "12", "5", "1", "2024-1-2", "two"), (1, 3, "Acme", "z", "0", "1", "2024-1-2", "three")]
+    _land(spark, root, "staged_posts", [first, second], SCHEMAS["staged_posts"])
+    got = staged_streams.ingest_staged_posts(spark, root, state)
+    assert sorted((r["line_no"], r["favorites"]) for r in got.collect()) == [(1, 0), (2, 5)]
+    bad = staged_streams.quarantined_posts(spark, state).collect()
+    assert [(r["line_no"], r["reason"]) for r in bad] == [(3, "bad_post_id")]
