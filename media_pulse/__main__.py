@@ -39,6 +39,8 @@ STEPS = {
     "score_posts_batch_idf": modeling.score_posts_batch_idf,
     "post_sentiment_job": jobs.post_sentiment_job,
     "news_sentiment_job": jobs.news_sentiment_job,
+    "collect_and_score_posts": jobs.collect_and_score_posts,
+    "collect_and_score_articles": jobs.collect_and_score_articles,
     "trends_job": jobs.trends_job,
     "archive_post_report": report.archive_post_report,
     "archive_news_report": report.archive_news_report,

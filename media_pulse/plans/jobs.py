@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from media_pulse.functions.text import staged_term
 from media_pulse.operators import metrics, searches as searches_ops, sentiment, trends, words
 from media_pulse.plans import collection, modeling, staging
-from media_pulse.sources import sinks
-from media_pulse.sources.staged import quarantine_staged_articles, quarantine_staged_posts
+from media_pulse.sources import sinks, staged
 from media_pulse.sources.tables import read_table
 from media_pulse.session import (
     checkpointed,
@@ -33,7 +32,7 @@ from media_pulse.session import (
 
 # Version of the layout of run folders (report tables, staged files, stream state); a
 # change of layout starts from fresh folders instead of reading state it cannot use.
-RUN_LAYOUT = "v2"
+RUN_LAYOUT = "v3"
 
 
 def run_root(spark: SparkSession, root: str) -> str:
@@ -102,12 +101,26 @@ def collect_search_articles(spark: SparkSession, root: str) -> DataFrame:
 # --- scoring jobs over staged files ----------------------------------------------------
 
 def post_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
-    """Score staged posts with the saved model; store the daily post report (days with
-    both classes) and the top post words; quarantine invalid lines."""
+    """Score the landed lines of staged post files (see :func:`score_post_lines`)."""
+    return score_post_lines(spark, root, read_table(spark, root, "staged_posts"))
+
+
+def collect_and_score_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Collect the posts of every valid search, then score the files that this stages."""
+    collect_search_posts(spark, root)
+    lines = staged.read_post_files(spark, f"{run_root(spark, root)}/staged/posts")
+    current = lines.join(_staged_search_ids(spark, root), "search_id", "left_semi")
+    return score_post_lines(spark, root, current, quoted=False)
+
+
+def score_post_lines(spark: SparkSession, root: str, lines: DataFrame,
+                     quoted: bool = True) -> DataFrame:
+    """Score staged post lines with the saved model; store the daily post report (days with
+    both classes) and the top post words; quarantine invalid lines, among them posts
+    without counts.  ``quoted``: see :func:`media_pulse.sources.staged.cast_post_lines`."""
     out = run_root(spark, root)
-    lines = read_table(spark, root, "staged_posts")
-    _write_quarantine(quarantine_staged_posts(lines), f"{out}/quarantine/posts")
-    posts = staging.first_line_per_post(staging.parse_staged_posts(spark, root))
+    _write_quarantine(staged.quarantine_staged_posts(lines), f"{out}/quarantine/posts")
+    posts = staging.first_line_per_post(staged.parse_staged_posts(lines, quoted))
     model = modeling.load_model(spark, root)
     scored = checkpointed(sentiment.score(model, posts))
     run = sinks.append_reports({
@@ -119,13 +132,26 @@ def post_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def news_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
+    """Score the landed lines of staged article files (see :func:`score_article_lines`)."""
+    return score_article_lines(spark, root, read_table(spark, root, "staged_articles"))
+
+
+def collect_and_score_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Collect the articles of every valid search, then score the files that this stages."""
+    collect_search_articles(spark, root)
+    lines = staged.read_article_files(spark, f"{run_root(spark, root)}/staged/articles")
+    current = lines.join(_staged_search_ids(spark, root), "search_id", "left_semi")
+    return score_article_lines(spark, root, current, quoted=False)
+
+
+def score_article_lines(spark: SparkSession, root: str, lines: DataFrame,
+                        quoted: bool = True) -> DataFrame:
     """Score staged article contents with the saved model; store daily news sentiment,
     top outlets, top title and content words and the daily match totals; quarantine
     invalid lines."""
     out = run_root(spark, root)
-    lines = read_table(spark, root, "staged_articles")
-    _write_quarantine(quarantine_staged_articles(lines), f"{out}/quarantine/articles")
-    parsed = staging.parse_staged_articles(spark, root)
+    _write_quarantine(staged.quarantine_staged_articles(lines), f"{out}/quarantine/articles")
+    parsed = staged.parse_staged_articles(lines, quoted)
     articles = staging.distinct_article_lines(parsed)
     model = modeling.load_model(spark, root)
     scored = checkpointed(sentiment.score(model, articles, text_col="content"))

@@ -157,13 +157,13 @@ def score_posts_batch_idf(spark: SparkSession, root: str) -> DataFrame:
 
 
 def save_and_reload_model(spark: SparkSession, root: str) -> DataFrame:
-    """Save a freshly fitted model to a new durable folder, load it back with no access
+    """Save a freshly fitted model to a new durable folder, load it in a new session with no access
     to the training data, and score the collected posts with both copies."""
     model, split = fit_model(spark, root)
     path = new_work_dir(spark, "model-copies")
     model.write().save(path)
     split.unpersist()
-    reloaded = PipelineModel.load(path)
+    reloaded = PipelineModel.read().session(spark.newSession()).load(path)
     posts = collection.collected_posts(spark, root)
     before = sentiment.score(model, posts, out_col="before")
     both = sentiment.score(reloaded, before, out_col="after")

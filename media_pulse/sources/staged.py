@@ -57,9 +57,14 @@ def _checked_posts(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reason", post_line_reason(lines))
 
 
-def cast_post_lines(checked: DataFrame) -> DataFrame:
+def _field(name: str, quoted: bool) -> Column:
+    return unquote_field(name).alias(name) if quoted else F.col(name)
+
+
+def cast_post_lines(checked: DataFrame, quoted: bool = True) -> DataFrame:
     """Typed rows of valid staged post lines: '%20' in the term becomes a space and a
-    quoted text loses its outer quotes and doubled inner quotes."""
+    quoted text loses its outer quotes and doubled inner quotes.  ``quoted=False`` is for
+    lines whose reader has already removed them."""
     return checked.filter(F.col("reason").isNull()).select(
         "search_id", "line_no",
         unstaged_term("term").alias("term"),
@@ -67,7 +72,7 @@ def cast_post_lines(checked: DataFrame) -> DataFrame:
         F.col("favorites").cast("bigint").alias("favorites"),
         F.col("retweets").cast("bigint").alias("retweets"),
         staged_day(F.col("day")).alias("day"),
-        unquote_field("text").alias("text"),
+        _field("text", quoted),
     )
 
 
@@ -77,9 +82,9 @@ def rejected_post_lines(checked: DataFrame) -> DataFrame:
         "search_id", "line_no", "reason", F.col("post_id").alias("raw_post_id"))
 
 
-def parse_staged_posts(lines: DataFrame) -> DataFrame:
-    """Valid staged post lines, cast; repeated lines are kept."""
-    return cast_post_lines(_checked_posts(lines))
+def parse_staged_posts(lines: DataFrame, quoted: bool = True) -> DataFrame:
+    """Valid staged post lines, cast; repeated lines are kept (see :func:`cast_post_lines`)."""
+    return cast_post_lines(_checked_posts(lines), quoted)
 
 
 def quarantine_staged_posts(lines: DataFrame) -> DataFrame:
@@ -102,15 +107,16 @@ def _checked_articles(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reason", article_line_reason(lines))
 
 
-def parse_staged_articles(lines: DataFrame) -> DataFrame:
-    """Valid staged article lines, cast; quoted title and content are unquoted."""
+def parse_staged_articles(lines: DataFrame, quoted: bool = True) -> DataFrame:
+    """Valid staged article lines, cast; quoted title and content are unquoted, unless their
+    reader has already done so (``quoted=False``)."""
     return _checked_articles(lines).filter(F.col("reason").isNull()).select(
         "search_id", "line_no", "term",
-        unquote_field("title").alias("title"),
+        _field("title", quoted),
         staged_day(F.col("day")).alias("day"),
         F.col("total_results").cast("bigint").alias("total_results"),
         "source",
-        unquote_field("content").alias("content"),
+        _field("content", quoted),
     )
 
 
@@ -160,7 +166,7 @@ def read_post_files(spark, path: str, has_term: bool = True) -> DataFrame:
     """Staged post files (tab-separated, quoted fields with doubled inner quotes) as
     line rows: the six text fields, the search id from a ``search_id=<id>`` folder and
     no line number.  ``has_term=False`` reads the five-field layout without the term.
-    Validate and cast with :func:`parse_staged_posts`."""
+    Validate and cast with :func:`parse_staged_posts` and ``quoted=False``."""
     return _read_tsv(spark, path, POST_FILE_FIELDS, has_term)
 
 

@@ -9,7 +9,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from media_pulse.operators import sentiment
+from media_pulse.operators import metrics, sentiment
 from media_pulse.plans import collection, jobs, modeling, report, staging
 from media_pulse.sources import sinks
 from media_pulse.sources.tables import read_table
@@ -94,6 +94,26 @@ def test_jobs_return_only_their_own_rows(spark, small, tmp_path):
     assert sorted(map(str, report.resume_search_report(spark, shared).collect())) == complete
 
 
+def _rounded(rows):
+    return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows.collect())
+
+
+def test_collected_files_score_like_the_archive(spark, small, tmp_path):
+    root = _copy_tables(small, tmp_path / "collected")
+    model = modeling.load_model(spark, root)
+    posts = collection.collected_posts(spark, root).dropna(subset=["favorites", "retweets", "text"])
+    want = metrics.post_daily_report(sentiment.score(model, posts), share="count")
+    got = jobs.collect_and_score_posts(spark, root)
+    assert got.count() > 0
+    assert _rounded(got) == _rounded(want.select(*got.columns))
+    articles = collection.collected_articles(spark, root).drop("article_id").dropDuplicates(
+        ["search_id", "day", "title", "source", "content"])
+    want = metrics.news_sentiment_daily(sentiment.score(model, articles, text_col="content"))
+    got = jobs.collect_and_score_articles(spark, root)
+    assert got.count() > 0
+    assert _rounded(got) == _rounded(want.select(*got.columns))
+
+
 def test_report_for_a_batch_of_terms(spark, small, tmp_path):
     import datetime as dt
 
