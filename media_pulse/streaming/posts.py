@@ -43,7 +43,7 @@ def ingest_posts(spark: SparkSession, root: str, state: str, max_files_per_trigg
     """Land the post stream in a log; returns the current version of every post."""
     log = BatchLog(spark, f"{state}/posts", SCHEMAS["posts"], current_posts, fan_in)
     run_stream(stream_table(spark, root, "posts", max_files_per_trigger), log.append, state)
-    return current_posts(log.read())
+    return current_posts(log.read()).select(*SCHEMAS["posts"].fieldNames())
 
 
 # One row per post version and search it matches, or one without a search: a version that matches
