@@ -78,15 +78,40 @@ def test_similar_documents_with_null_and_repeated_keys(spark):
 
 
 def test_repeated_paragraphs_equal_all_pairs(spark, texts):
-    sets = {(i, k): shingles(line, 5, False) for i, t in texts for k, line in enumerate((t or "").split("\n"))
-            if len(line.split()) >= 20}
+    sets = {}
+    for i, t in texts:
+        start = 0
+        for line in (t or "").split("\n"):
+            if len(line.split()) >= 20:
+                sets[i, start] = shingles(line, 5, False)
+            start += len(line.split())
     expected = components(list(sets), lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]))
     size = Counter(expected.values())
-    found = {(r.doc_id, r.paragraph): ((r.first_doc_id, r.first_paragraph), r.duplicate)
-             for r in paragraph_dedup.repeated_paragraphs(frame(spark, texts)).collect()}
+    found = {(r.doc_id, r.start): ((r.first_doc_id, r.first_start), r.duplicate)
+             for r in paragraph_dedup.repeated_paragraphs(frame(spark, texts)).where("paragraph is not null").collect()}
     assert found == {p: (c, p != c) for p, c in expected.items() if size[c] > 1}
 
 
+def test_repeated_passages_inside_lines(spark):
+    rng = random.Random(9)
+
+    def some(n):
+        return [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+
+    shared = [some(50) for _ in range(40)]
+    texts, spans = [], {}
+    for i in range(200):
+        before, passage = some(rng.randrange(200)), shared[i % 40] if i < 120 else some(50)
+        texts.append((i, " ".join(before + passage + some(rng.randrange(200)))))
+        spans[i] = len(before)
+    found = paragraph_dedup.repeated_paragraphs(frame(spark, texts)).where("paragraph is null").collect()
+    assert {r.doc_id for r in found} == set(range(120))
+    assert {r.doc_id for r in found if r.duplicate} == set(range(40, 120))
+    assert all(r.first_doc_id % 40 == r.doc_id % 40 for r in found)
+    # A near copy may reach a few words beyond the shared stretch.
+    assert all(spans[r.doc_id] - 4 <= r.start and r.start + r.n_words <= spans[r.doc_id] + 54 for r in found)
+
+
 def later_copies(texts, least):
     seen, gone = set(), set()
     for i, t in texts:
