@@ -172,11 +172,16 @@ def _sketches(min_words: int, words: int, bands: tuple[int, int]):
                     for factor in factors[band * BAND_ROWS:(band + 1) * BAND_ROWS]:
                         key = ta.mix(key + np.minimum.reduceat(values * factor, bounds[:-1]))
                     keys[:, band] = key
+                # Overlapping passages of a text resemble each other; the first stands for them all.
+                known = np.zeros(keys.shape, bool)
+                overlap = (unit.row[1:] == unit.row[:-1]) & (unit.start[1:] < unit.start[:-1] + unit.size[:-1])
+                known[1:] = (keys[1:] == keys[:-1]) & overlap[:, None]
+                ends = np.concatenate([[0], np.cumsum((~known).sum(axis=1))])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("key").take(pa.array(unit.row)), pa.array(unit.line.astype(np.int32), mask=unit.line < 0),
                      pa.array(unit.start.astype(np.int32)), pa.array(unit.size.astype(np.int32)),
                      pa.array(ta.set_digests(values, bounds).view(np.int64)),
-                     ta.long_lists(keys.ravel(), np.arange(count + 1) * keys.shape[1])],
+                     ta.long_lists(keys[~known], ends)],
                     ["key", "paragraph", "start", "n_words", "digest", "bands"])
     return run
 
