@@ -67,10 +67,12 @@ def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text"
     source = docs.where(F.col(key).isNotNull()).select(
         F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
     bands = bands_for(similarity, recall), bands_for(similarity, PASSAGE_RECALL)
-    sketches = checkpointed(source.mapInArrow(
+    banded = source.mapInArrow(
         _sketches(min_words, words, bands),
-        "key long, paragraph int, start int, n_words int, digest long, bands array<long>"))
-    members = sketches.select(F.col("digest").alias("id"), F.explode("bands").alias("bucket"))
+        "key long, paragraph int, start int, n_words int, digest long, bands array<long>")
+    # Bands take more room than all else and little time, so they are computed anew and not stored.
+    sketches = checkpointed(banded.drop("bands"))
+    members = banded.select(F.col("digest").alias("id"), F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     shared = checkpointed(shared.where("low < high").select("bucket"))
     colliding = checkpointed(members.join(counted_broadcast(shared), "bucket").select("id").distinct())
@@ -82,7 +84,7 @@ def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text"
         "component", F.coalesce("component", "digest"))
     clusters = named.groupBy("component").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     clusters = named.select("digest", "component").join(clusters.where(_apart("last")), "component")
-    found = sketches.drop("bands").join(clusters.select("digest", "first"), "digest")
+    found = sketches.join(clusters.select("digest", "first"), "digest")
     return found.withColumn("place", place).select(
         F.col("key").alias(key), "paragraph", "start", "n_words", F.col("first.key").alias(f"first_{key}"),
         F.col("first.start").alias("first_start"), _apart("place").alias("duplicate"))
