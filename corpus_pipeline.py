@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from media_pulse.llm import decontamination, jaccard_join, kernel_quality, line_runs, packing, queries
 from media_pulse.session import new_work_dir
 
+# Near copies in training data: sets of five-word shingles that are 80 % alike.
+COPY_WORDS = 5
+COPY_SIMILARITY = 80
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
@@ -26,7 +30,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return jaccard_join.first_of_each_group(docs)
+    return jaccard_join.first_of_each_group(docs, words=COPY_WORDS, similarity=COPY_SIMILARITY)
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

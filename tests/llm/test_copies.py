@@ -11,6 +11,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from media_pulse.llm import decontamination, jaccard_join, line_runs, paragraph_dedup
 
 SCHEMA = "doc_id long, text string, digest string, id int"
@@ -77,6 +78,14 @@ def test_similar_documents_with_null_and_repeated_keys(spark):
     assert kept == {(None, "a b c d"): 2, (3, "a b c d"): 1, (3, "other text here"): 1}
 
 
+def test_pipeline_drops_a_copy_with_one_changed_word(spark):
+    words = [f"w{i}" for i in range(54)]
+    changed = words[:27] + ["other"] + words[28:]
+    texts = [(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join(words[:27] + ["x"] * 27))]
+    kept = corpus_pipeline.drop_similar_documents(spark, frame(spark, texts), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def test_repeated_paragraphs_equal_all_pairs(spark, texts):
     sets = {}
     for i, t in texts:
