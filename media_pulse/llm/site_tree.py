@@ -91,12 +91,16 @@ def _blocks(source: str):
 def style_importance(blocks: DataFrame) -> DataFrame:
     """How much each node of each host's tree varies from page to page.
 
-    ``blocks``: ``host``, ``page``, ``path``, ``text``.  Returns ``host``, ``path``, ``pages`` and ``importance``: the
-    larger of the entropy of presentations (number of blocks in a page) and of contents, each as a
-    share of the entropy if all differed.
+    ``blocks``: ``host``, ``page``, ``version``, ``path``, ``text``.  Pages of one ``version`` have equal content and
+    count once, so that an article under many addresses does not look like a part of the site.
+
+    Returns ``host``, ``path``, ``pages`` and ``importance``: the larger of the entropy of presentations
+    (number of blocks in a page) and of contents, each as a share of the entropy if all differed.
     """
-    on_page = blocks.groupBy("host", "path", "page").agg(
+    copies = blocks.groupBy("host", "path", "version", "page").agg(
         F.count("*").alias("presentation"), F.sum(F.xxhash64("text") % 2_147_483_647).alias("content"))
+    on_page = copies.groupBy("host", "path", "version").agg(
+        F.min(F.struct("presentation", "content")).alias("first")).select("host", "path", "first.*")
 
     def entropy(column: str) -> DataFrame:
         # Counted by value first, so that a large site is not gathered in one task.
@@ -114,7 +118,7 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", source:
     """The article text of every page.
 
     Menus, headers, footers, sidebars, notices, adverts, forms and reader comments go by their mark-up;
-    other branches go if they hardly vary on at least ``min_pages`` pages of their host.  Character
+    other branches go if they hardly vary on at least ``min_pages`` different pages of their host.  Character
     references are decoded, white space inside a block becomes one space, and blocks are joined by
     one space in page order.
 
@@ -125,8 +129,8 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", source:
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), host.alias("host"),
                         _blocks(F.col(source).cast("string")).alias("blocks"))
     inside = F.filter("blocks", lambda b: ~b["outside"])
-    single = rows.select("host", F.xxhash64("key", "url").alias("page"), F.explode(inside).alias("block")).select(
-        "host", "page", "block.path", "block.text")
+    single = rows.select("host", F.xxhash64("key", "url").alias("page"), F.xxhash64(inside).alias("version"),
+                         F.explode(inside).alias("block")).select("host", "page", "version", "block.path", "block.text")
     dull = checkpointed(style_importance(single).where(
         (F.col("pages") >= min_pages) & (F.col("importance") < min_importance)).groupBy("host").agg(
         F.collect_set("path").alias("dull")))

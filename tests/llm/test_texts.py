@@ -103,6 +103,18 @@ def test_main_text_without_site_parts(spark):
     assert found == {i: f"Title {i} Fish & chips {i} Second {i * 7}" for i in range(8)} | {20: "", 21: "a < b c"}
 
 
+def test_article_under_many_addresses_stays(spark):
+    def page(host, i, story):
+        return i, f"https://{host}/{i}", f"<div>Every page says this</div><article><p>Story {story}</p></article>"
+
+    rows = [page("few", i, max(i, 4)) for i in range(6)] + [page("many", i, max(i, 140)) for i in range(100, 150)]
+    found = {r.page_id: r.text for r in site_tree.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    # Two different pages are too few to tell what belongs to the site.
+    assert found == {i: f"Every page says this Story {max(i, 4)}" for i in range(6)} | {
+        i: f"Story {max(i, 140)}" for i in range(100, 150)}
+
+
 def test_quotations_link_replies(spark):
     rows = [(1, 10, "Shall we meet on Monday at noon?"), (2, 11, "Monday is fine.\n\nAnn wrote:\n> Shall we meet\n> on monday, at noon?"),
             (3, 12, "> Monday is fine\n>> Shall we meet on Monday at noon?\nGood!"), (4, 13, "> never written by anyone\nWhat?"),
