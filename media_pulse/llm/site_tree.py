@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,37 +23,50 @@ MIN_PAGES = 5
 MIN_IMPORTANCE = 0.3
 
 _TAG = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|title|head)\b[^>]*>.*?(?:</\1\s*>|$)"
+    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|$)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _SPACE = re.compile(r"\s+")
 
-# Elements that never hold article text, and words in class, id or role that say the same.
-_OUTSIDE = frozenset("nav header footer aside form button dialog menu input label option".split())
-_OUTSIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe"
-    r"|nav\w*|menu|breadcrumbs?|header|footer|sidebar|side|widget|related|share|social|comments?|replies|respond"
-    r"|contentinfo|complementary|navigation|search|login)(?:$|[\s_-])", re.I)
+# Elements that never hold article text, and names in class, id or role that say the same.  A name counts
+# as a whole: "site-header" is a header, but "has-sidebar" and "comments-open" describe what lies around.
+_OUTSIDE = frozenset("nav header footer aside button dialog menu input label option".split())
+_PART = (r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe"
+         r"|nav[a-z]*|menu|breadcrumbs?|header|footer|sidebar|side|widget|related|share|social|comments?|replies|respond"
+         r"|contentinfo|complementary|search|login)")
+_PLACE = (r"(?:site|page|main|top|bottom|post|article|inner|list|items?|box|bar|area|section|block|slot|links?|container"
+          r"|wrapper|form|text|body|[0-9]+)")
+_OUTSIDE_NAME = re.compile(rf"(?<!\S)(?:{_PLACE}[_-]+)*{_PART}(?:[_-]+(?:{_PART}|{_PLACE}))*(?!\S)", re.I)
+# Elements that hold the article whatever their names say.
+_HOLDS_ARTICLE = frozenset("html body main article".split())
 # Elements that lie within a line of text; all others begin a new block.
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span "
                     "strike strong sub sup time tt u var wbr".split())
-_EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# A head holds no text but that of elements skipped above, and its end may be left out.
+_EMPTY = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 # Open elements that a new one of the same kind ends.
 _ENDS_ITSELF = frozenset("p li dt dd tr td th option".split())
 
 
 def page_blocks(source: str) -> list[tuple[str, str, bool]]:
-    """The text blocks of a page in order: style path, text, and whether a mark-up rule excludes it."""
-    blocks: list[tuple[str, str, bool]] = []
-    stack: list[tuple[str, str, bool]] = []
+    """The text blocks of a page in order: style path, text, and whether a mark-up rule excludes it.
+
+    A form is excluded unless it wraps the main content: a main or article element, or more than half of
+    the text that no other rule excludes.
+    """
+    blocks: list[tuple[str, str, bool, int]] = []
+    # Tag, style, whether excluded, and the number of the outermost form around it, 0 for none.
+    stack: list[tuple[str, str, bool, int]] = []
     parts: list[str] = []
+    forms = 0
+    wrapping: set[int] = set()
 
     def close_block() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
         parts.clear()
         if text:
-            path = "/".join(style for tag, style, _ in stack if tag not in _INLINE)
-            blocks.append((path, text, bool(stack) and stack[-1][2]))
+            path = "/".join(style for tag, style, *_ in stack if tag not in _INLINE)
+            blocks.append((path, text, *(stack[-1][2:] if stack else (False, 0))))
 
     at = 0
     for found in _TAG.finditer(source):
@@ -76,11 +90,23 @@ def page_blocks(source: str) -> list[tuple[str, str, bool]]:
                     if ended:
                         break
             names = " ".join(n.strip("\"'") for n in _NAME.findall(found[4]))
-            outside = (bool(stack) and stack[-1][2]) or tag in _OUTSIDE or bool(_OUTSIDE_NAME.search(names))
-            stack.append((tag, f"{tag}.{names}" if names else tag, outside))
+            outside, form = stack[-1][2:] if stack else (False, 0)
+            if tag in _HOLDS_ARTICLE:
+                if not outside:
+                    wrapping.add(form)
+            else:
+                outside = outside or tag in _OUTSIDE or bool(_OUTSIDE_NAME.search(names))
+            if tag == "form" and not form:
+                forms += 1
+                form = forms
+            stack.append((tag, f"{tag}.{names}" if names else tag, outside, form))
     parts.append(source[at:])
     close_block()
-    return blocks
+    held = Counter()
+    for _, text, outside, form in blocks:
+        held[form] += 0 if outside else len(text)
+    wrapping |= {form for form, size in held.items() if 2 * size > held.total()}
+    return [(path, text, outside or form > 0 and form not in wrapping) for path, text, outside, form in blocks]
 
 
 @F.udf(ArrayType(StructType().add("path", "string").add("text", "string").add("outside", "boolean")), useArrow=True)

@@ -103,6 +103,20 @@ def test_main_text_without_site_parts(spark):
     assert found == {i: f"Title {i} Fish & chips {i} Second {i * 7}" for i in range(8)} | {20: "", 21: "a < b c"}
 
 
+@pytest.mark.parametrize("source", [
+    "<html class=no-sidebar><body class='has-sidebar comments-open'>{}</body></html>",
+    "<body><div class='has-sidebar'><main class=search>{}</main></div></body>",
+    "<html><head><meta charset=utf-8><title>t</title><body>{}</body></html>",
+    "<body><form id=page><div>{}</div></form></body>",
+    "<body><form><p>Find</form>{}<form><p>Join</form></body>",
+    "<body><div class=site-header>x</div>{}<div id='comment-list'>y</div><div class='wide main-nav'>z</div></body>",
+])
+def test_page_frames_do_not_hide_the_article(source):
+    story = "<h1>Fish</h1><p>and a good many chips"
+    assert [t for _, t, outside in site_tree.page_blocks(source.format(story)) if not outside] == [
+        "Fish", "and a good many chips"]
+
+
 def test_article_under_many_addresses_stays(spark):
     def page(host, i, story):
         return i, f"https://{host}/{i}", f"<div>Every page says this</div><article><p>Story {story}</p></article>"
