@@ -7,7 +7,8 @@ the corpus, so each round is a join and an aggregation by name, and a name also
 earliest copy stands.  Suffixes that are alone in their interval drop out at once.
 
 Whether a run repeats only matters from ``min_words`` words on, so doubling ends after a number of
-rounds that depends on this parameter alone.
+rounds that depends on this parameter alone.  Shorter lines are boilerplate if many texts hold them,
+which a count tells.
 """
 
 from __future__ import annotations
@@ -15,23 +16,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from media_pulse.session import checkpointed
+from media_pulse.session import checkpointed, counted_broadcast
 
 MIN_WORDS = 40
+# A single line repeats, however short its run, if so many texts hold it.
+MIN_TEXTS = 6
+# Shorter lines, such as headings, brackets and list marks, belong to the text around them.
+MIN_LINE_WORDS = 5
 _SPACE = " \t\n\x0b\f\r"
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                   min_words: int = MIN_WORDS) -> DataFrame:
+                   min_words: int = MIN_WORDS, min_texts: int = MIN_TEXTS) -> DataFrame:
     """Lines that belong to a later copy of a repeated run of lines.
 
-    A run is a stretch of consecutive lines of one text with at least ``min_words`` words in all.
+    A run is a stretch of consecutive lines of one text with at least ``min_words`` words in all, or a
+    single line of at least ``MIN_LINE_WORDS`` words that ``min_texts`` texts or more hold.
     Lines without a word are skipped, and white space at the ends of a line does not count.  A run
     is a later copy if the same lines stand earlier in the corpus, in the order of keys and, in a
     text, of lines.  Every line so keeps its first occurrence.  Rows whose key is null are not
     compared; a repeated key counts as one text whose lines interleave.
 
-    Returns ``key``, ``line`` (counted from 0 over all lines of the text).
+    Returns ``key``, ``line`` (counted from 0 over all lines of the text) and ``run_words``, the words of the
+    stretch of later copies around the line.  Fewer than ``min_words`` mark short boilerplate.
     """
     lines = docs.where(F.col(key).isNotNull()).select(
         F.col(key).alias("key"), F.posexplode(F.split(F.col(text).cast("string"), "\n")).alias("line", "content"))
@@ -43,7 +50,18 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     first = hashed.groupBy("h1", "h2").agg(F.min(place).alias("name"), F.max(place).alias("last"))
     repeats = checkpointed(hashed.join(first.where("name < last").drop("last"), ["h1", "h2"])
                            .select("key", "line", "words", "name"))
-    return _later_copies(_runs(hashed, repeats), min_words)
+    found = _later_copies(_runs(hashed, repeats), min_words).unionAll(_common_lines(repeats, min_texts))
+    return found.groupBy("key", "line").agg(F.max("run_words").alias("run_words"))
+
+
+def _common_lines(repeats: DataFrame, min_texts: int) -> DataFrame:
+    """Later copies of the lines that many texts hold."""
+    long_enough = repeats.where(F.col("words") >= MIN_LINE_WORDS)
+    # Counted by text first, so that a line that all texts hold is not gathered in one task.
+    texts = long_enough.select("name", "key").distinct().groupBy("name").agg(F.count("*").alias("texts"))
+    common = checkpointed(texts.where(F.col("texts") >= min_texts).select("name"))
+    return long_enough.join(counted_broadcast(common), "name").where(F.struct("key", "line") > F.col("name")).select(
+        "key", "line", F.col("words").cast("long").alias("run_words"))
 
 
 def _runs(hashed: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -80,7 +98,9 @@ def _later_copies(runs: DataFrame, min_words: int) -> DataFrame:
                              .select("key", "at", F.col("name").alias("rank")))
         k += 1
     gone = covered.select("key", F.explode(F.sequence("at", F.col("at") + F.col("length") - 1)).alias("at")).distinct()
-    return gone.join(runs, ["key", "at"]).select("key", "line")
+    stretch = F.col("at") - F.row_number().over(Window.partitionBy("key").orderBy("at"))
+    return gone.join(runs, ["key", "at"]).withColumn("stretch", stretch).select(
+        "key", "line", F.sum("words").over(Window.partitionBy("key", "stretch")).alias("run_words"))
 
 
 def _shortest_runs(runs: DataFrame, min_words: int) -> DataFrame:
@@ -105,13 +125,13 @@ def _shortest_runs(runs: DataFrame, min_words: int) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                        min_words: int = MIN_WORDS) -> DataFrame:
+                        min_words: int = MIN_WORDS, min_texts: int = MIN_TEXTS) -> DataFrame:
     """``docs`` without the later copies of repeated line runs (see :func:`repeated_lines`).
 
     The other lines of a text stay as they are, in order.  A text that loses all of its lines with
     words goes; texts that were empty or null before stay.  Columns are those of ``docs``.
     """
-    gone = repeated_lines(docs, key, text, min_words).groupBy("key").agg(
+    gone = repeated_lines(docs, key, text, min_words, min_texts).groupBy("key").agg(
         F.collect_set("line").alias("_gone")).withColumnRenamed("key", "_key")
     marked = docs.join(gone, F.col(key) == F.col("_key"), "left")
     kept = marked.withColumn("_left", F.when(F.col("_gone").isNotNull(), _without(F.col(text), F.col("_gone"))))

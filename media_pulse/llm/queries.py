@@ -41,7 +41,7 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line that belongs to a later copy of a repeated run of lines."""
+    """Every line that belongs to a later copy of a repeated run of lines, with the words of that run."""
     return line_runs.repeated_lines(_table(spark, folder, "documents")).withColumnRenamed("key", "doc_id")
 
 

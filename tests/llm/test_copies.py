@@ -121,33 +121,43 @@ def test_repeated_passages_inside_lines(spark):
     assert all(spans[r.doc_id] - 4 <= r.start and r.start + r.n_words <= spans[r.doc_id] + 54 for r in found)
 
 
-def later_copies(texts, least):
+def later_copies(texts, least, many):
     seen, gone = set(), set()
+    held = Counter(x for _, t in texts for x in {x.strip() for x in (t or "").split("\n")})
     for i, t in texts:
         lines = [(k, x.strip()) for k, x in enumerate((t or "").split("\n")) if x.strip()]
         for a in range(len(lines)):
             for b in range(a + 1, len(lines) + 1):
                 run = tuple(x for _, x in lines[a:b])
-                if sum(len(x.split()) for x in run) >= least:
+                if sum(len(x.split()) for x in run) >= least or (
+                        len(run) == 1 and len(run[0].split()) >= 5 and held[run[0]] >= many):
                     if run in seen:
                         gone.update((i, k) for k, _ in lines[a:b])
                     seen.add(run)
     return gone
 
 
-def test_repeated_lines_equal_all_runs(spark):
+@pytest.mark.parametrize("many", [15, 41])
+def test_repeated_lines_equal_all_runs(spark, many):
     rng = random.Random(3)
     lines = ["a b c", "d e f g h", "i", " i ", "j k l m n o p q r s t", "", "u v"]
     texts = [(i, "\n".join(rng.choice(lines) for _ in range(rng.randint(0, 14)))) for i in range(40)] + [(90, None)]
-    gone = later_copies(texts, 12)
-    found = {(r.key, r.line) for r in line_runs.repeated_lines(frame(spark, texts), min_words=12).collect()}
+    gone = later_copies(texts, 12, many)
+    found = {(r.key, r.line) for r in line_runs.repeated_lines(frame(spark, texts), min_words=12, min_texts=many).collect()}
     assert found == gone and gone
-    left = {r.doc_id: r.text for r in line_runs.drop_repeated_lines(frame(spark, texts), min_words=12).collect()}
+    left = {r.doc_id: r.text for r in line_runs.drop_repeated_lines(frame(spark, texts), min_words=12, min_texts=many).collect()}
     for i, t in texts:
         rest = None if t is None else "\n".join(x for k, x in enumerate(t.split("\n")) if (i, k) not in gone)
         assert left.get(i) == rest or i not in left and not rest.strip() and any(d == i for d, _ in gone)
 
 
+def test_short_lines_of_many_texts_repeat(spark):
+    passage = "\n".join(" ".join(f"p{k}{i}" for i in range(15)) for k in range(4))
+    texts = [(i, f"own {i}\nAll rights reserved by the site\nSee also" + f"\nmore {i}\n{passage}" * (i < 2)) for i in range(8)]
+    found = {(r.key, r.line): r.run_words for r in line_runs.repeated_lines(frame(spark, texts)).collect()}
+    assert found == {(i, 1): 6 for i in range(1, 8)} | {(1, k): 60 for k in range(4, 8)}
+
+
 def test_benchmark_hits_equal_all_windows(spark):
     rng = random.Random(8)
     words = ["é", "the", "Of", "a1", "x", "y", "z", "q"] + [f"v{i}" for i in range(60)]
