@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from media_pulse.llm import (decontamination, jaccard_join, kernel_quality, line_runs, packing,
-                             paragraph_dedup, rule_lists, site_tree, token_counts)
+                             paragraph_dedup, rule_lists, signature_join, site_tree, token_counts)
 from media_pulse.session import checkpointed
 
 
@@ -90,3 +90,8 @@ def article_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's main text."""
     return site_tree.main_text(_table(spark, folder, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component under 80 % similarity of four-word shingles."""
+    return signature_join.near_copies(_table(spark, folder, "documents"))

@@ -84,15 +84,9 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def words_of(part: TextSlice, separators: np.ndarray, lower: bool = False,
-             breaks: np.ndarray | None = None) -> Words:
-    """Hash every word of every row.  ``breaks``: ascending byte offsets that begin a group
-    of words (rows by default)."""
-    data = _LOWER[part.data] if lower else part.data
-    bounds = part.bounds if breaks is None else breaks
-    n = len(data)
-    if not n:
-        return Words(np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64))
+def word_spans(part: TextSlice, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Byte offsets at which each word of a slice begins and ends."""
+    data, n = part.data, len(part.data)
     inside = np.zeros(n + 1, bool)
     np.logical_not(separators[data], out=inside[:n])
     begins = inside[:n].copy()
@@ -104,12 +98,27 @@ def words_of(part: TextSlice, separators: np.ndarray, lower: bool = False,
     last = part.bounds[1:] - 1
     last = last[last >= 0]
     ends[last] = inside[last]
-    start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def span_hashes(part: TextSlice, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Hashes of the given stretches of bytes."""
+    data, n = _LOWER[part.data] if lower else part.data, len(part.data)
     power, inverse = _power_tables(n + 1)
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(_CODES[data] * power[:n], out=total[1:])
-    hashes = mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
-    return Words(hashes, np.searchsorted(start, bounds))
+    return mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
+
+
+def words_of(part: TextSlice, separators: np.ndarray, lower: bool = False,
+             breaks: np.ndarray | None = None) -> Words:
+    """Hash every word of every row.  ``breaks``: ascending byte offsets that begin a group
+    of words (rows by default)."""
+    bounds = part.bounds if breaks is None else breaks
+    if not len(part.data):
+        return Words(np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64))
+    start, end = word_spans(part, separators)
+    return Words(span_hashes(part, start, end, lower), np.searchsorted(start, bounds))
 
 
 class Grams(NamedTuple):
