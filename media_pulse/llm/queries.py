@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from media_pulse.llm import (decontamination, jaccard_join, kernel_quality, line_runs, packing,
-                             paragraph_dedup, rule_lists, signature_join, site_tree, token_counts)
+                             paragraph_dedup, rule_lists, signature_join, site_tree, token_alignment,
+                             token_counts)
 from media_pulse.session import checkpointed
 
 
@@ -17,6 +18,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_file() -> str:
+    """The SentencePiece model in that folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -95,3 +101,10 @@ def article_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's component under 80 % similarity of four-word shingles."""
     return signature_join.near_copies(_table(spark, folder, "documents"))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens under two tokenizers, cut into corresponding groups."""
+    found = token_alignment.align_tokens(_table(spark, folder, "documents"), tokenizer_file(), piece_file())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))

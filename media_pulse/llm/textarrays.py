@@ -184,3 +184,33 @@ def long_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     """Groups of 64-bit values as a list column of signed longs."""
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)),
                                     pa.array(np.ascontiguousarray(values).view(np.int64)))
+
+
+class Tally:
+    """Counts by 64-bit key, gathered by a task until they exceed ``limit`` different keys."""
+
+    def __init__(self, limit: int):
+        self.limit, self.held, self.parts = limit, 0, []
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Take counts in; hands out all keys with their sums when there are too many."""
+        self.parts.append((keys, counts))
+        self.held += len(keys)
+        if self.held > 2 * self.limit:
+            merged = self._merged()
+            if len(merged[0]) > self.limit:
+                self.held, self.parts = 0, []
+                yield merged
+            else:
+                self.held, self.parts = len(merged[0]), [merged]
+
+    def rest(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        if self.held:
+            yield self._merged()
+
+    def _merged(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = (np.concatenate(x) for x in zip(*self.parts))
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        return keys[first], np.add.reduceat(counts[order], first)

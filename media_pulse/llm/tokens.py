@@ -1,22 +1,27 @@
-"""Byte-level BPE vocabularies from ``tokenizers`` files, for counting and encoding whole texts.
+"""Vocabularies of public tokenizers, for counting and encoding whole texts.
 
-The file is read once, where the job is started, and its content is sent to the executors; they
+A file is read once, where the job is started, and its content is sent to the executors; they
 need no access to the path.
 """
 
 from __future__ import annotations
 
+import array
 import functools
+import itertools
 import json
 from typing import NamedTuple
 
 import regex
+import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
 # The split pattern that byte-level BPE files imply (\s spelled out as the Unicode property).
 PRE_TOKEN = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\p{White_Space}\p{L}\p{N}]++"
              r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+# What stands for a space in the pieces of SentencePiece models.
+SPACE = "\u2581"
 _TIKTOKEN_PATTERN = PRE_TOKEN.replace(r"^\p{White_Space}", r"^\s").replace(
     r"\P{White_Space}", r"\S").replace(r"\p{White_Space}", r"\s")
 
@@ -78,3 +83,39 @@ def whole_tokens(content: str) -> frozenset[str]:
     library = Tokenizer.from_str(content)
     encoded = library.encode_batch(texts, add_special_tokens=False)
     return frozenset(t for t, e in zip(texts, encoded) if len(e.ids) == 1 and split.fullmatch(t))
+
+
+# Longer texts are split by another library, since the encoder's own split overflows its stack on
+# long runs of white space.
+LONG_TEXT = 100_000
+
+
+def plain_ids(content: str, text: str) -> bytes:
+    """Ids of a text as unsigned 32-bit integers; strings of special tokens are ordinary text."""
+    encoder = encoding(content)._core_bpe
+    if len(text) < LONG_TEXT:
+        return bytes(encoder.encode_to_tiktoken_buffer(text, set()))
+    pieces = regex.compile(PRE_TOKEN).findall(text)
+    return array.array("I", itertools.chain.from_iterable(
+        encoder.encode_single_piece(p.encode()) for p in pieces)).tobytes()
+
+
+class Pieces:
+    """A SentencePiece model that encodes stretches of a text as it does within the whole text.
+
+    That holds for stretches that begin with a space after another character: no piece of the
+    vocabulary spans such a place.
+    """
+
+    def __init__(self, model: bytes):
+        self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
+        names = [self.model.id_to_piece(i) for i in range(self.model.vocab_size())]
+        if any(SPACE in name.lstrip(SPACE) for name in names):
+            raise ValueError("only models that split before spaces are supported")
+        self.surfaces = [bytes([int(name[3:5], 16)]) if self.model.is_byte(i) else name.replace(SPACE, " ").encode()
+                         for i, name in enumerate(names)]
+        self.space = self.model.piece_to_id(SPACE)
+
+    def encode(self, text: str) -> list[int]:
+        """Ids of a stretch; the model adds its leading space itself."""
+        return [self.space] if text == " " else self.model.encode(text[1:])
