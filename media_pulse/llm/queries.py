@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from media_pulse.llm import (decontamination, jaccard_join, kernel_quality, line_runs, packing,
+from media_pulse.llm import (collocations, decontamination, jaccard_join, kernel_quality, line_runs, packing,
                              paragraph_dedup, rule_lists, signature_join, site_tree, token_alignment,
                              token_counts)
 from media_pulse.session import checkpointed
@@ -108,3 +108,8 @@ def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = token_alignment.align_tokens(_table(spark, folder, "documents"), tokenizer_file(), piece_file())
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.top_collocations(_table(spark, folder, "documents"))

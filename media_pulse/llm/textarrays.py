@@ -27,6 +27,12 @@ NOT_ALPHANUMERIC = (_bytes < 0x80) & ~(
     ((_bytes >= 0x30) & (_bytes <= 0x39)) | ((_bytes >= 0x61) & (_bytes <= 0x7A)))
 _LOWER = np.where((_bytes >= 0x41) & (_bytes <= 0x5A), _bytes + 32, _bytes).astype(np.uint8)
 
+
+def lower(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z in lower case."""
+    return _LOWER[data]
+
+
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -187,30 +193,40 @@ def long_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
 
 
 class Tally:
-    """Counts by 64-bit key, gathered by a task until they exceed ``limit`` different keys."""
+    """Counts by 64-bit key, with further columns that depend on the key alone.
+
+    Equal keys are merged now and then, so memory depends on the different keys.  ``full`` tells
+    that there are more than ``limit`` of them.
+    """
 
     def __init__(self, limit: int):
-        self.limit, self.held, self.parts = limit, 0, []
+        self.limit = limit
+        self._clear()
+
+    def _clear(self) -> None:
+        self.parts, self.held, self.room, self.full = [], 0, 2 * self.limit, False
 
-    def add(self, keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Take counts in; hands out all keys with their sums when there are too many."""
-        self.parts.append((keys, counts))
+    def add(self, keys: np.ndarray, counts: np.ndarray, *more: np.ndarray) -> None:
+        self.parts.append((keys, counts, *more))
         self.held += len(keys)
-        if self.held > 2 * self.limit:
-            merged = self._merged()
-            if len(merged[0]) > self.limit:
-                self.held, self.parts = 0, []
-                yield merged
-            else:
-                self.held, self.parts = len(merged[0]), [merged]
-
-    def rest(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        if self.held:
-            yield self._merged()
-
-    def _merged(self) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = (np.concatenate(x) for x in zip(*self.parts))
+        if self.held > self.room:
+            self._merge()
+
+    def take(self) -> list[np.ndarray] | None:
+        """Keys in ascending order, their sums and the further columns; empties the tally."""
+        if not self.held:
+            return None
+        self._merge()
+        merged = self.parts[0]
+        self._clear()
+        return merged
+
+    def _merge(self) -> None:
+        keys, counts, *more = (np.concatenate(x) for x in zip(*self.parts))
         order = np.argsort(keys)
         keys = keys[order]
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        return keys[first], np.add.reduceat(counts[order], first)
+        self.parts = [[keys[first], np.add.reduceat(counts[order], first), *(x[order[first]] for x in more)]]
+        self.held = len(first)
+        self.room = 2 * max(self.limit, self.held)
+        self.full = self.held > self.limit

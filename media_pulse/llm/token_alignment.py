@@ -239,10 +239,13 @@ def _count_pairs(sent):
             for _, aligned in _aligned_slices(batch, vocabularies):
                 row, pair, _ = aligned.links()
                 pair = np.unique(row << 40 | pair) & ((1 << 40) - 1)
-                yield from gathered.add(pair, np.ones(len(pair), np.int64))
-        yield from gathered.rest()
-
-    return lambda batches: (pa.RecordBatch.from_arrays([pa.array(x), pa.array(n)], ["pair", "docs"]) for x, n in run(batches))
+                gathered.add(pair, np.ones(len(pair), np.int64))
+                if gathered.full:
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, gathered.take())), ["pair", "docs"])
+        rest = gathered.take()
+        if rest:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, rest)), ["pair", "docs"])
+    return run
 
 
 def _add_counts(sent, table):
