@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from media_pulse.functions.text import term_words
+from media_pulse.session import checkpointed
 
 REPORT_DAYS = 7
 
@@ -19,9 +20,9 @@ def searches_from_terms(spark, terms: list[str], run_date) -> DataFrame:
     """A searches table for a batch of typed terms and one run date.
 
     Each search id is ``pmod(xxhash64(term, run_date), 2^31)``, so rerunning the same
-    batch gives the same ids; two different terms that collide on an id are both marked
+    batch gives the same ids and a repeated term counts once; two different terms that collide on an id are both marked
     invalid by :func:`register_searches` rather than silently merged."""
-    rows = spark.createDataFrame([(t,) for t in terms], "term string")
+    rows = spark.createDataFrame([(t,) for t in terms], "term string").distinct()
     return rows.select(
         F.pmod(F.xxhash64("term", F.lit(run_date)), F.lit(1 << 31)).cast("bigint")
         .alias("search_id"),
@@ -30,6 +31,23 @@ def searches_from_terms(spark, terms: list[str], run_date) -> DataFrame:
     )
 
 
+def typed_searches(typed: DataFrame) -> DataFrame:
+    """Searches for typed terms: each distinct ``term`` and ``run_date`` under an id of its own.
+
+    Outer spaces of a term are dropped and inner runs of spaces become one; terms without a
+    word give no search.  Ids are hashes from 0 to 2^31 - 1.  Of searches that get the same id all
+    but the first try their next hash, until no id is taken twice."""
+    rows = typed.select(F.regexp_replace(F.trim("term"), " +", " ").alias("term"), "run_date").where(
+        F.size(term_words("term")) > 0).distinct().withColumn("attempt", F.lit(0))
+    same_id = Window.partitionBy("search_id").orderBy("attempt", "term", "run_date")
+    while True:
+        named = rows.withColumn("search_id", F.pmod(F.xxhash64("term", "run_date", "attempt"), F.lit(1 << 31)))
+        placed = checkpointed(named.withColumn("place", F.row_number().over(same_id)))
+        if placed.where("place > 1").isEmpty():
+            return placed.select("search_id", "term", "run_date")
+        rows = placed.select("term", "run_date", F.expr("attempt + if(place > 1, 1, 0)").alias("attempt"))
+
+
 def register_searches(searches: DataFrame) -> DataFrame:
     """Derive each term's words and mark which searches a job may serve.
 

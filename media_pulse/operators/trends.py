@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from media_pulse.operators.searches import REPORT_DAYS
@@ -40,3 +40,22 @@ def interest_over_time(points: DataFrame, searches: DataFrame,
         .filter(day.between(F.date_sub("run_date", ndays), F.col("run_date")))
         .select("search_id", day.alias("day"), F.col("weight").try_cast("int").alias("weight"))
     )
+
+
+def interest_correlation(interest: DataFrame, posts: DataFrame, articles: DataFrame) -> DataFrame:
+    """How closely daily interest follows the number of posts and of articles, per search.
+
+    ``interest``: ``search_id``, ``day`` and ``weight``; ``posts`` and ``articles``: a row each with
+    ``search_id`` and ``day``.  Days are those with interest; one without posts or articles counts
+    as 0.  A correlation is null if either series has one value throughout."""
+    keys = ["search_id", "day"]
+    series = (interest.join(posts.groupBy(*keys).agg(F.count("*").alias("posts")), keys, "left")
+              .join(articles.groupBy(*keys).agg(F.count("*").alias("articles")), keys, "left")
+              .fillna(0, ["posts", "articles"]))
+
+    def correlation(column: str) -> Column:
+        varies = (F.min("weight") < F.max("weight")) & (F.min(column) < F.max(column))
+        return F.when(varies, F.round(F.corr(F.col("weight").cast("double"), F.col(column).cast("double")), 6))
+
+    return series.groupBy("search_id").agg(F.count("*").alias("n_days"), correlation("posts").alias("post_corr"),
+                                           correlation("articles").alias("news_corr"))

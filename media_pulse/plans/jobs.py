@@ -2,10 +2,10 @@
 
 Each job reads the landed tables under ``root``, writes its outputs under a run folder
 inside the work root (``spark.checkpoint.dir``), and returns its main table.  Outputs are
-keyed by search: staged files are partitioned by search id and written with dynamic partition
-overwrite, and report tables are stored run by run with a log of the current run of each
-search, so rerunning a job replaces the rows of the searches it covers and nothing else.  Intermediate results reused by several outputs are
-checkpointed to the shared folder, which also cuts their lineage, so a lost executor
+stored run by run: staged files, partitioned by search id, and rejected lines in a new folder for
+each run, and report tables with a log of the current run of each search, so rerunning a job
+replaces the rows of the searches it covers and nothing else.  Intermediate results reused by
+several outputs are checkpointed to the shared folder, which also cuts their lineage, so a lost executor
 never forces a rerun of the whole selection.
 """
 
@@ -16,9 +16,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from media_pulse.functions.text import staged_term
-from media_pulse.operators import metrics, searches as searches_ops, sentiment, trends, words
-from media_pulse.plans import collection, modeling, staging
+from media_pulse.functions.text import staged_term, unstaged_term
+from media_pulse.operators import metrics, searches as searches_ops, selection, sentiment, trends, words
+from media_pulse.plans import modeling, staging
 from media_pulse.sources import sinks, staged
 from media_pulse.sources.tables import read_table
 from media_pulse.session import (
@@ -26,7 +26,6 @@ from media_pulse.session import (
     counted_broadcast,
     qualified_path,
     work_root,
-    write_partitions,
 )
 
 
@@ -41,132 +40,132 @@ def run_root(spark: SparkSession, root: str) -> str:
     return f"{work_root(spark)}/runs/{RUN_LAYOUT}/{key}"
 
 
-def _terms(spark: SparkSession, root: str) -> DataFrame:
-    valid = searches_ops.valid_searches(read_table(spark, root, "searches"))
-    return counted_broadcast(valid.select("search_id", "term"))
-
-
 def _write_quarantine(df: DataFrame, target: str) -> None:
-    write_partitions(df, target, "search_id")
+    """Store rejected lines as a run of their own."""
+    df.write.parquet(f"{target}/run={sinks.new_run_id()}")
 
 
 # --- collection -------------------------------------------------------------------------
 
-def _staged_search_ids(spark: SparkSession, root: str) -> DataFrame:
-    return searches_ops.valid_searches(read_table(spark, root, "searches")).select("search_id")
+def _new_stage(spark: SparkSession, root: str, kind: str) -> str:
+    """A new folder for one run's staged files: those of earlier runs stay as they are, and
+    no search that has lost its rows is read again."""
+    return f"{run_root(spark, root)}/staged/{kind}/{sinks.new_run_id()}"
 
 
-def collect_search_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Select, cap and clean the archived posts of every valid search and stage them as
-    one tab-separated file per search (term with '%20' for spaces, unpadded dates).
+def _terms(searches: DataFrame) -> DataFrame:
+    return counted_broadcast(searches_ops.valid_searches(searches).select("search_id", "term"))
+
+
+def stage_posts(posts: DataFrame, searches: DataFrame, target: str) -> DataFrame:
+    """Select, cap and clean the archived posts of every valid search and stage them in
+    ``target`` as one tab-separated file per search (term with '%20' for spaces, unpadded dates).
 
     Returns the staged rows as read back from the files, typed."""
-    target = f"{run_root(spark, root)}/staged/posts"
-    staged_rows = (
-        collection.collected_posts(spark, root)
-        .join(_terms(spark, root), "search_id")
-        .select(
-            "search_id", staged_term("term").alias("term"), "post_id", "favorites",
-            "retweets", F.date_format("day", "yyyy-M-d").alias("day"), "text",
-        )
-    )
-    sinks.write_staged(staged_rows, target, sinks.STAGED_POST_FIELDS)
-    back = sinks.read_staged(spark, target, sinks.STAGED_POST_FIELDS)
-    return back.join(_staged_search_ids(spark, root), "search_id", "left_semi").select(
+    rows = selection.collected_posts(posts, searches).join(_terms(searches), "search_id").select(
+        "search_id", staged_term("term").alias("term"), "post_id", "favorites", "retweets",
+        F.date_format("day", "yyyy-M-d").alias("day"), "text")
+    sinks.write_staged(rows, target, sinks.STAGED_POST_FIELDS)
+    return sinks.read_staged(posts.sparkSession, target, sinks.STAGED_POST_FIELDS).select(
         "search_id", "term", F.col("post_id").cast("bigint").alias("post_id"),
         F.col("favorites").cast("bigint").alias("favorites"),
         F.col("retweets").cast("bigint").alias("retweets"), "day", "text")
 
 
+def _staged_article_rows(articles: DataFrame, searches: DataFrame) -> DataFrame:
+    return selection.collected_articles(articles, searches).join(_terms(searches), "search_id").select(
+        "search_id", "article_id", "term", "title", F.date_format("day", "yyyy-M-dd").alias("day"),
+        F.col("day_total").alias("total_results"), "source", "content")
+
+
+def stage_articles(articles: DataFrame, searches: DataFrame, target: str) -> DataFrame:
+    """The same for articles (day as yyyy-M-dd, the day's match total).  The files hold no
+    article id, so neither do the returned rows; equal lines stay apart."""
+    sinks.write_staged(_staged_article_rows(articles, searches), target, sinks.STAGED_ARTICLE_FIELDS)
+    return sinks.read_staged(articles.sparkSession, target, sinks.STAGED_ARTICLE_FIELDS).select(
+        "search_id", "term", "title", "day", F.col("total_results").cast("bigint").alias("total_results"),
+        "source", "content")
+
+
+def collect_search_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Collect and stage the posts of every valid search (see :func:`stage_posts`)."""
+    return stage_posts(read_table(spark, root, "posts"), read_table(spark, root, "searches"),
+                       _new_stage(spark, root, "posts"))
+
+
 def collect_search_articles(spark: SparkSession, root: str) -> DataFrame:
     """Select, cap and clean the archived articles of every valid search and stage them
     as one tab-separated file per search (day as yyyy-M-dd, the day's match total).
 
     The staged layout has no article id, so the returned rows (the staged rows with
     their ids) are checkpointed once and the files are written from them."""
-    staged_rows = checkpointed(
-        collection.collected_articles(spark, root)
-        .join(_terms(spark, root), "search_id")
-        .select(
-            "search_id", "article_id", "term", "title",
-            F.date_format("day", "yyyy-M-dd").alias("day"), "total_results", "source",
-            "content",
-        )
-    )
-    sinks.write_staged(staged_rows, f"{run_root(spark, root)}/staged/articles",
-                       sinks.STAGED_ARTICLE_FIELDS)
-    return staged_rows
+    rows = checkpointed(_staged_article_rows(read_table(spark, root, "articles"), read_table(spark, root, "searches")))
+    sinks.write_staged(rows, _new_stage(spark, root, "articles"), sinks.STAGED_ARTICLE_FIELDS)
+    return rows
 
 
 # --- scoring jobs over staged files ----------------------------------------------------
 
 def post_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
-    """Score the landed lines of staged post files (see :func:`score_post_lines`)."""
-    return score_post_lines(spark, root, read_table(spark, root, "staged_posts"))
+    """Score the landed lines of staged post files; store the daily post report (days with
+    both classes) and the top post words; quarantine invalid lines."""
+    lines = read_table(spark, root, "staged_posts")
+    _write_quarantine(staged.quarantine_staged_posts(lines), f"{run_root(spark, root)}/quarantine/posts")
+    return _report_posts(spark, root, staging.first_line_per_post(staged.parse_staged_posts(lines)), lines)
 
 
 def collect_and_score_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Collect the posts of every valid search, then score the files that this stages."""
-    collect_search_posts(spark, root)
-    lines = staged.read_post_files(spark, f"{run_root(spark, root)}/staged/posts")
-    current = lines.join(_staged_search_ids(spark, root), "search_id", "left_semi")
-    return score_post_lines(spark, root, current, quoted=False)
-
-
-def score_post_lines(spark: SparkSession, root: str, lines: DataFrame,
-                     quoted: bool = True) -> DataFrame:
-    """Score staged post lines with the saved model; store the daily post report (days with
-    both classes) and the top post words; quarantine invalid lines, among them posts
-    without counts.  ``quoted``: see :func:`media_pulse.sources.staged.cast_post_lines`."""
+    """Collect the posts of every valid search, then score the files that this stages, posts
+    without counts included; store and return the same report as :func:`post_sentiment_job`."""
+    rows = collect_search_posts(spark, root)
+    posts = rows.withColumn("term", unstaged_term("term")).withColumn("day", staged.staged_day(F.col("day")))
+    return _report_posts(spark, root, posts, searches_ops.valid_searches(read_table(spark, root, "searches")))
+
+
+def _report_posts(spark: SparkSession, root: str, posts: DataFrame, searches: DataFrame) -> DataFrame:
     out = run_root(spark, root)
-    _write_quarantine(staged.quarantine_staged_posts(lines), f"{out}/quarantine/posts")
-    posts = staging.first_line_per_post(staged.parse_staged_posts(lines, quoted))
-    model = modeling.load_model(spark, root)
-    scored = checkpointed(sentiment.score(model, posts))
+    scored = checkpointed(sentiment.score(modeling.load_model(spark, root), posts))
     run = sinks.append_reports({
         "twitterDaily": metrics.post_daily_report(scored, share="count"),
         "twitterFrequentWords": words.top_words(
             words.word_counts(staging.staged_post_word_rows(scored))),
-    }, f"{out}/reports", searches=lines)
+    }, f"{out}/reports", searches=searches)
     return sinks.read_report(spark, f"{out}/reports", "twitterDaily", run)
 
 
 def news_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
-    """Score the landed lines of staged article files (see :func:`score_article_lines`)."""
-    return score_article_lines(spark, root, read_table(spark, root, "staged_articles"))
+    """Score the landed lines of staged article files on their content; store daily news
+    sentiment, top outlets, top title and content words and the daily match totals; quarantine
+    invalid lines.  Lines that are equal within a search count once."""
+    lines = read_table(spark, root, "staged_articles")
+    _write_quarantine(staged.quarantine_staged_articles(lines), f"{run_root(spark, root)}/quarantine/articles")
+    parsed = staged.parse_staged_articles(lines)
+    return _report_articles(spark, root, staging.distinct_article_lines(parsed), metrics.daily_volume(parsed), lines)
 
 
 def collect_and_score_articles(spark: SparkSession, root: str) -> DataFrame:
-    """Collect the articles of every valid search, then score the files that this stages."""
-    collect_search_articles(spark, root)
-    lines = staged.read_article_files(spark, f"{run_root(spark, root)}/staged/articles")
-    current = lines.join(_staged_search_ids(spark, root), "search_id", "left_semi")
-    return score_article_lines(spark, root, current, quoted=False)
-
-
-def score_article_lines(spark: SparkSession, root: str, lines: DataFrame,
-                        quoted: bool = True) -> DataFrame:
-    """Score staged article contents with the saved model; store daily news sentiment,
-    top outlets, top title and content words and the daily match totals; quarantine
-    invalid lines."""
-    out = run_root(spark, root)
-    _write_quarantine(staged.quarantine_staged_articles(lines), f"{out}/quarantine/articles")
-    parsed = staged.parse_staged_articles(lines, quoted)
-    articles = staging.distinct_article_lines(parsed)
-    model = modeling.load_model(spark, root)
-    scored = checkpointed(sentiment.score(model, articles, text_col="content"))
-    reports = f"{out}/reports"
+    """Collect the articles of every valid search, then score the files that this stages; store
+    and return the same report as :func:`news_sentiment_job`.  Articles with equal lines count each."""
+    searches = read_table(spark, root, "searches")
+    rows = stage_articles(read_table(spark, root, "articles"), searches, _new_stage(spark, root, "articles"))
+    articles = rows.withColumn("day", staged.staged_day(F.col("day")))
+    return _report_articles(spark, root, articles, metrics.daily_volume(articles), searches_ops.valid_searches(searches))
+
+
+def _report_articles(spark: SparkSession, root: str, articles: DataFrame, volume: DataFrame,
+                     searches: DataFrame) -> DataFrame:
+    reports = f"{run_root(spark, root)}/reports"
+    scored = checkpointed(sentiment.score(modeling.load_model(spark, root), articles, text_col="content"))
     per_source = metrics.source_sentiment(scored)
     tables = {
         "newsDaily": metrics.news_sentiment_daily(scored),
         "newsPosSources": metrics.top_positive_sources(per_source),
         "newsNegSources": metrics.top_negative_sources(per_source),
-        "newsResultsPerDay": metrics.daily_volume(parsed),
+        "newsResultsPerDay": volume,
     }
     for field, table in (("title", "wordsTitles"), ("content", "wordsContents")):
-        counts = words.word_counts(staging.staged_article_word_rows(articles, field))
-        tables[table] = words.top_words(counts)
-    run = sinks.append_reports(tables, reports, searches=lines)
+        tables[table] = words.top_words(words.word_counts(staging.staged_article_word_rows(scored, field)))
+    run = sinks.append_reports(tables, reports, searches=searches)
     return sinks.read_report(spark, reports, "newsDaily", run)
 
 

@@ -69,6 +69,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`new_work_dir` has named for the running job."""
+    p, fs = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def fits_broadcast(bound_rows: int, max_rows: int | None = None) -> bool:
     """Whether a side with at most ``bound_rows`` rows may be broadcast."""
     return bound_rows <= (BROADCAST_MAX_ROWS if max_rows is None else max_rows)

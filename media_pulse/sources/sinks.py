@@ -95,6 +95,11 @@ RUNS = "_runs"
 _RUNS_SCHEMA = "report string, searchId bigint, run string"
 
 
+def new_run_id() -> str:
+    """A unique name for one run; later runs sort after earlier ones."""
+    return f"r{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def append_report(df: DataFrame, target: str, table: str, jdbc_url: str | None = None,
                   jdbc_properties: dict | None = None) -> str | None:
     """Store one report table as a run of its own (see :func:`append_reports`), or with
@@ -119,7 +124,7 @@ def append_reports(tables: dict[str, DataFrame], target: str, parallel: int = 4,
     When the session names a relational mirror (:func:`jdbc_settings`), the stored rows are
     also appended there."""
     target = target.rstrip("/")
-    run = f"r{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    run = new_run_id()
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         for done in [pool.submit(export_frame(df, name).write.parquet, f"{target}/{name}/run={run}")
                      for name, df in tables.items()]:
