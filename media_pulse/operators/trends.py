@@ -55,7 +55,9 @@ def interest_correlation(interest: DataFrame, posts: DataFrame, articles: DataFr
 
     def correlation(column: str) -> Column:
         varies = (F.min("weight") < F.max("weight")) & (F.min(column) < F.max(column))
-        return F.when(varies, F.round(F.corr(F.col("weight").cast("double"), F.col(column).cast("double")), 6))
+        # The built-in correlation fails on a constant series.
+        spread = F.stddev_pop("weight") * F.stddev_pop(column)
+        return F.when(varies, F.round(F.try_divide(F.covar_pop("weight", column), spread), 6))
 
     return series.groupBy("search_id").agg(F.count("*").alias("n_days"), correlation("posts").alias("post_corr"),
                                            correlation("articles").alias("news_corr"))
