@@ -10,6 +10,7 @@ pair of corresponding tokens tells usual correspondences from accidental ones.
 from __future__ import annotations
 
 import functools
+import itertools
 import re
 
 import numpy as np
@@ -32,6 +33,8 @@ REMEMBERED_CHARS = 64
 SENT_PAIRS = 8_000_000
 # Pairs that a task gathers before it hands on their counts.
 GATHERED_PAIRS = 2_000_000
+# Intervals with no more inner ends are not halved any further: each of the ends is tried.
+SHORT_INTERVAL = 32
 # Shared ends tried one by one around the middle of an interval before all are looked at.
 NEAR_MIDDLE = 32
 # Groups with more links are counted by their different tokens.
@@ -52,25 +55,38 @@ class _Vocabularies:
         self.kind = np.dtype(np.uint16 if size <= 1 << 16 else np.uint32)
         self.known: dict[str, tuple[bytes, bytes, bytes]] = {}
 
-    def stretch(self, text: str) -> tuple[bytes, bytes, bytes]:
-        """Ids of both tokenizers, and the text that the second one's pieces spell."""
-        b = self.pieces.encode(text)
-        found = (np.frombuffer(tokens.plain_ids(self.content, text), np.uint32).astype(self.kind).tobytes(),
-                 np.array(b, self.kind).tobytes(), b"".join(map(self.pieces.surfaces.__getitem__, b)))
-        if len(text) <= REMEMBERED_CHARS:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[text] = found
-        return found
-
-    def encode(self, text: str) -> tuple[bytes, bytes]:
+    def _learn(self, new: list[str]) -> None:
+        """Ids of both tokenizers for new stretches, and the text that the second one's pieces spell."""
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+        b = self.pieces.encode(new)
+        spelt = [b"".join(map(self.pieces.surfaces.__getitem__, ids)) for ids in b]
+        a = [tokens.plain_ids(self.content, s) for s in new]
+        packed = []
+        for ids, sizes in ((np.frombuffer(b"".join(a), np.uint32), [len(x) // 4 for x in a]),
+                           (np.fromiter(itertools.chain.from_iterable(b), np.uint32), map(len, b))):
+            data, size = ids.astype(self.kind).tobytes(), self.kind.itemsize
+            ends = [size * n for n in itertools.accumulate(sizes, initial=0)]
+            packed.append([data[i:j] for i, j in itertools.pairwise(ends)])
+        self.known.update(zip(new, zip(*packed, spelt)))
+
+    def encode(self, texts: list[str | None]) -> list[tuple[bytes, bytes]]:
         """Ids of both tokenizers; none if the second one does not keep the text as it is."""
-        if not text:
-            return b"", b""
-        text = " " + text
-        known = self.known
-        a, b, spelt = zip(*[known.get(s) or self.stretch(s) for s in _BOUND.split(text)])
-        return (b"".join(a), b"".join(b)) if b"".join(spelt) == text.encode() else (b"", b"")
+        parts = [_BOUND.split(" " + t) if t else [] for t in texts]
+        used = set(itertools.chain.from_iterable(parts))
+        new = [s for s in used if s not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
+            new = list(used)
+        self._learn(new)
+        out = []
+        for text, stretches in zip(texts, parts):
+            a, b, spelt = zip(*map(self.known.__getitem__, stretches)) if stretches else ((), (), ())
+            kept = b"".join(spelt) == (" " + text).encode() if text else False
+            out.append((b"".join(a), b"".join(b)) if kept else (b"", b""))
+        for s in new:
+            if len(s) > REMEMBERED_CHARS:
+                del self.known[s]
+        return out
 
 
 @functools.lru_cache(maxsize=1)
@@ -90,6 +106,11 @@ def shared_cuts(a_end: np.ndarray, b_end: np.ndarray, first: np.ndarray, last: n
     while True:
         inner = high - low - 1
         open_ = tried < inner
+        short = open_ & (inner <= SHORT_INTERVAL)
+        size = inner[short]
+        at = np.repeat(low[short] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        found.append(at[b_end[np.searchsorted(b_end, a_end[at])] == a_end[at]] + 1)
+        open_ &= ~short
         low, high, tried, inner = low[open_], high[open_], tried[open_], inner[open_]
         if not len(low):
             break
@@ -198,11 +219,10 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, piece_file: str, key: str
     for i in range(blocks):
         block = weights.where(F.pmod(F.xxhash64("pair"), F.lit(blocks)) == i).toArrow().sort_by("pair")
         table = spark.sparkContext.broadcast((block["pair"].to_numpy(), block["docs"].to_numpy()))
-        found = found.mapInArrow(_add_counts(sent, table), found.schema)
         if i < blocks - 1:
-            found = checkpointed(found)
-    found = found.mapInArrow(_describe(sent), f"key {kind}, n_a long, n_b long, n_groups long, groups string, "
-                                              "n_links long, count_sum long, n_best long")
+            found = checkpointed(found.mapInArrow(_add_counts(sent, table), found.schema))
+    found = found.mapInArrow(_describe(sent, table), f"key {kind}, n_a long, n_b long, n_groups long, groups string, "
+                                                     "n_links long, count_sum long, n_best long")
     return found.withColumnRenamed("key", key)
 
 
@@ -213,7 +233,7 @@ def _encode(sent):
             texts = batch.column("text")
             for part in ta.text_slices(texts):
                 rows = slice(part.first, part.last)
-                ids = [vocabularies.encode(t or "") for t in texts[rows].to_pylist()]
+                ids = vocabularies.encode(texts[rows].to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("key")[rows], *(pa.array([x[i] for x in ids], pa.binary()) for i in (0, 1))], ["key", "a", "b"])
     return run
@@ -248,36 +268,43 @@ def _count_pairs(sent):
     return run
 
 
+def _contributions(aligned: _Aligned, table) -> tuple[np.ndarray, np.ndarray]:
+    """What the sent pairs add to each text's sum of counts and number of best links."""
+    pairs, docs = table.value
+    rows = len(aligned.n_a)
+    row, pair, times = aligned.links()
+    if not len(pairs) or not len(pair):
+        return np.zeros(rows, np.int64), np.zeros(rows, np.int64)
+    order = np.argsort(pair)
+    row, pair, times = row[order], pair[order], times[order]
+    at = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
+    weight = np.where(pairs[at] == pair, docs[at], 0)
+    total, best = np.zeros(rows, np.int64), np.zeros(rows, np.int64)
+    np.add.at(total, row, np.abs(weight) * times)
+    np.add.at(best, row, (weight > 0) * times)
+    return total, best
+
+
 def _add_counts(sent, table):
-    """Add what the sent pairs contribute to each text's sums."""
     def run(batches):
         vocabularies = _vocabularies(*sent.value)
-        pairs, docs = table.value
         for batch in batches:
             for part, aligned in _aligned_slices(batch, vocabularies):
-                row, pair, times = aligned.links()
-                order = np.argsort(pair)
-                row, pair, times = row[order], pair[order], times[order]
-                at = np.minimum(np.searchsorted(pairs, pair), max(len(pairs) - 1, 0))
-                weight = np.where(pairs[at] == pair, docs[at], 0) if len(pairs) else np.zeros(len(pair), np.int64)
-                total, best = np.zeros(len(part), np.int64), np.zeros(len(part), np.int64)
-                np.add.at(total, row, np.abs(weight) * times)
-                np.add.at(best, row, (weight > 0) * times)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:3], pc.add(part.column("count_sum"), pa.array(total)), pc.add(part.column("n_best"), pa.array(best))],
-                    ["key", "a", "b", "count_sum", "n_best"])
+                sums = [pc.add(part.column(c), pa.array(x)) for c, x in zip(("count_sum", "n_best"), _contributions(aligned, table))]
+                yield pa.RecordBatch.from_arrays([*part.columns[:3], *sums], ["key", "a", "b", "count_sum", "n_best"])
     return run
 
 
-def _describe(sent):
+def _describe(sent, table):
+    """The texts' rows, with the contributions of the last pairs."""
     def run(batches):
         vocabularies = _vocabularies(*sent.value)
         for batch in batches:
             for part, aligned in _aligned_slices(batch, vocabularies):
                 size = np.append(0, np.cumsum(aligned.size_a * aligned.size_b))
+                sums = [pc.add(part.column(c), pa.array(x)) for c, x in zip(("count_sum", "n_best"), _contributions(aligned, table))]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("key"), pa.array(aligned.n_a), pa.array(aligned.n_b), pa.array(np.diff(aligned.bounds)),
-                     pa.array([t.decode() for t in aligned.texts()], pa.string()), pa.array(np.diff(size[aligned.bounds])),
-                     part.column("count_sum"), part.column("n_best")],
+                     pa.array([t.decode() for t in aligned.texts()], pa.string()), pa.array(np.diff(size[aligned.bounds])), *sums],
                     ["key", "n_a", "n_b", "n_groups", "groups", "n_links", "count_sum", "n_best"])
     return run

@@ -116,6 +116,7 @@ class Pieces:
                          for i, name in enumerate(names)]
         self.space = self.model.piece_to_id(SPACE)
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a stretch; the model adds its leading space itself."""
-        return [self.space] if text == " " else self.model.encode(text[1:])
+    def encode(self, stretches: list[str]) -> list[list[int]]:
+        """Ids of stretches; the model adds their leading space itself."""
+        found = self.model.encode([s[1:] for s in stretches], num_threads=1)
+        return [[self.space] if s == " " else ids for s, ids in zip(stretches, found)]
