@@ -71,6 +71,16 @@ def _random_features(model: QualityModel, statistics: np.ndarray) -> np.ndarray:
     return np.column_stack([np.cos(scaled @ model.directions + model.phases), np.ones(len(scaled))])
 
 
+def bounded_labels(labels: DataFrame, key: str = "doc_id", limit: int = MAX_EXAMPLES) -> DataFrame:
+    """All labels, or about ``limit`` of them, chosen by a hash of their key, if there are more.
+
+    So few rows can be sent to every executor, and texts are measured where they are read."""
+    n = labels.count()
+    if n > limit:
+        labels = labels.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < (limit << 30) // n)
+    return F.broadcast(labels)
+
+
 def train_quality(examples: DataFrame, text: str = "text", label: str = "label",
                   max_examples: int = MAX_EXAMPLES) -> QualityModel:
     """Fit a model on texts labelled 0 (poor) or 1 (good); rows with a null label are left out.

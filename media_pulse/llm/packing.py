@@ -119,14 +119,12 @@ def _sequence_sizes(total: int, window: int):
 def _pack_shard(sent, window: int, end_id: int):
     def run(table: pa.Table) -> pa.Table:
         content, rarity = sent.value
-        encoder = tokens.encoding(content)._core_bpe
-        special = set(tokens.parse_byte_bpe(content).special)
         # The same order whenever the shard is packed again, so that a rerun repeats its result.
         table = table.sort_by([("key", "ascending"), ("text", "ascending")])
         texts = table["text"].combine_chunks()
         index = _Index(texts, rarity)
         end = np.array([end_id], np.uint32).tobytes()
-        ids = [bytes(encoder.encode_to_tiktoken_buffer(t.as_py(), special)) + end for t in texts]
+        ids = [tokens.text_ids(content, t.as_py()) + end for t in texts]
         shard = table["shard"][0].as_py()
         free = np.ones(len(ids), bool)
         pieces = []

@@ -71,7 +71,7 @@ def _held_out() -> Column:
 def quality_model(docs: DataFrame, labels: DataFrame) -> kernel_quality.QualityModel:
     """A model fitted on the labelled documents that are not held out."""
     known = labels.where(~_held_out()).select("doc_id", F.col("quality").alias("label"))
-    return kernel_quality.train_quality(docs.select("doc_id", "text").join(known, "doc_id"))
+    return kernel_quality.train_quality(docs.select("doc_id", "text").join(kernel_quality.bounded_labels(known), "doc_id"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

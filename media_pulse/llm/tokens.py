@@ -100,6 +100,18 @@ def plain_ids(content: str, text: str) -> bytes:
         encoder.encode_single_piece(p.encode()) for p in pieces)).tobytes()
 
 
+def text_ids(content: str, text: str) -> bytes:
+    """Ids of a text, in which a special token's string stands for that token."""
+    special = parse_byte_bpe(content).special
+    if len(text) < LONG_TEXT:
+        return bytes(encoding(content)._core_bpe.encode_to_tiktoken_buffer(text, set(special)))
+    if not special:
+        return plain_ids(content, text)
+    names = sorted(special, key=len, reverse=True)
+    parts = regex.split("(" + "|".join(map(regex.escape, names)) + ")", text)
+    return b"".join(array.array("I", [special[p]]).tobytes() if i % 2 else plain_ids(content, p) for i, p in enumerate(parts))
+
+
 class Pieces:
     """A SentencePiece model that encodes stretches of a text as it does within the whole text.
 

@@ -14,7 +14,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from media_pulse.llm import collocations, queries, signature_join, token_alignment
+from media_pulse.llm import collocations, kernel_quality, packing, queries, signature_join, token_alignment
 
 SCHEMA = "doc_id long, text string, lang string, n long, id int, pair string"
 
@@ -143,3 +143,18 @@ def test_aligned_tokens_equal_the_libraries(spark, sent_pairs):
         assert r.groups == ";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups)
         assert r.count_sum == sum(n * linked[p] for p, n in links.items())
         assert r.n_best == sum(n for p, n in links.items() if linked[p] == best[p[0]])
+
+
+def test_long_white_space_is_packed_whole(spark):
+    texts = [" " * 2_000_000 + "<|endoftext|>end", "\n" * 1_000_000, "short"]
+    encoder = Tokenizer.from_file(queries.tokenizer_file())
+    pieces = packing.pack_documents(frame(spark, [(i, t, "en") for i, t in enumerate(texts)]), queries.tokenizer_file()).collect()
+    for i, text in enumerate(texts):
+        ids = b"".join(r.ids for r in sorted((r for r in pieces if r.doc_id == i), key=lambda r: r.start))
+        assert np.frombuffer(ids, np.uint32).tolist() == encoder.encode(text, add_special_tokens=False).ids + [1]
+
+
+def test_labels_are_bounded(spark):
+    labels = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    assert kernel_quality.bounded_labels(labels, limit=20_000).count() == 20_000
+    assert 4_500 < kernel_quality.bounded_labels(labels, limit=5_000).count() < 5_500
