@@ -7,6 +7,9 @@ only those lists are merged.  The longer lists are skipped: the collisions in th
 just for the pairs of sets that the short ones brought together.  What has ``t`` collisions is
 confirmed on the full sets.
 
+Elements that no other set has bound the overlap that a set can reach, which rules out most pairs of
+edited copies that just miss the similarity before they are formed.
+
 ``t`` lies five standard deviations below the expected number of collisions at the similarity
 asked for, so a link goes unnoticed about once in a million times.
 """
@@ -58,7 +61,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     sizes = checkpointed(source.mapInArrow(_digests(words), "key long, n long, digest long"))
     classes = sizes.where("n > 0 and key is not null").groupBy("digest").agg(F.min("key").alias("key"))
     sets = _sets_with_neighbours(source.where("key is not null"), classes, words, similarity)
-    groups = linked_groups(_short_lists(sets, similarity), lambda pairs: _confirmed(pairs, sets, similarity), _sizes_fit(similarity))
+    groups = linked_groups(_short_lists(sets, similarity), lambda pairs: _confirmed(pairs, sets, similarity), _room(similarity))
     named = classes.join(groups.withColumnRenamed("id", "digest"), "digest", "left").withColumn(
         "component", F.coalesce("component", "digest"))
     least = named.groupBy("component").agg(F.min("key").alias("component_id"))
@@ -138,19 +141,27 @@ def _sets_with_neighbours(source: DataFrame, classes: DataFrame, words: int, sim
 
 
 def _short_lists(sets: DataFrame, similarity: int) -> DataFrame:
-    """Each set under those of its coordinate-value pairs whose lists are merged."""
-    postings = sets.select("id", "n", F.explode("signature").alias("bucket"))
+    """Each set under those of its coordinate-value pairs whose lists are merged, with the number of
+    elements it shares with any other set.  Sets that share too few for a link are left out."""
+    held = sets.select("id", F.explode("elements").alias("element")).groupBy("element").agg(
+        F.min("id").alias("id"), F.max("id").alias("last"))
+    own = held.where("id = last").groupBy("id").agg(F.count("*").alias("own"))
+    linkable = checkpointed(sets.select("id", "n", "signature").join(own, "id", "left").withColumn(
+        "shared", F.col("n") - F.coalesce("own", F.lit(0))).where(F.col("shared") * 100 >= F.col("n") * similarity))
+    postings = linkable.select("id", "n", "shared", F.explode("signature").alias("bucket"))
     lengths = checkpointed(postings.groupBy("bucket").count().where("count > 1"))
     shared = postings.join(counted_broadcast(lengths), "bucket")
     by_set = Window.partitionBy("id")
     placed = shared.withColumn("alone", COORDINATES - F.count("*").over(by_set)).withColumn(
         "position", F.col("alone") + F.row_number().over(by_set.orderBy("count", "bucket")))
     last = COORDINATES - least_collisions(COORDINATES, similarity) + 1
-    return checkpointed(placed.where(F.col("position") <= last).select("bucket", "id", "n", F.col("alone").alias("rank")))
+    return checkpointed(placed.where(F.col("position") <= last).select("bucket", "id", "n", "shared", F.col("alone").alias("rank")))
 
 
-def _sizes_fit(similarity: int):
-    return lambda x, y: F.expr(f"100 * least({x}.n, {y}.n) >= {similarity} * greatest({x}.n, {y}.n)")
+def _room(similarity: int):
+    """Whether the elements that both sets share with others can make up the overlap they need."""
+    return lambda x, y: F.expr(
+        f"{100 + similarity} * least({x}.shared, {y}.shared) >= {similarity} * ({x}.n + {y}.n)")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
