@@ -123,8 +123,10 @@ def words_of(part: TextSlice, separators: np.ndarray, lower: bool = False,
     bounds = part.bounds if breaks is None else breaks
     if not len(part.data):
         return Words(np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64))
+    if lower:
+        part = part._replace(data=_LOWER[part.data])
     start, end = word_spans(part, separators)
-    return Words(span_hashes(part, start, end, lower), np.searchsorted(start, bounds))
+    return Words(span_hashes(part, start, end), np.searchsorted(start, bounds))
 
 
 class Grams(NamedTuple):
