@@ -44,6 +44,9 @@ STEPS = {
     "launch_typed_searches": launch.launch_typed_searches,
     "term_history_job": history.term_history_job,
     "interest_correlation": history.interest_correlation,
+    "news_reaction_job": history.news_reaction_job,
+    "related_topics_job": history.related_topics_job,
+    "tune_sentiment_job": modeling.tune_sentiment_job,
     "import_loose_files": imports.import_loose_files,
     "score_staged_articles": imports.score_staged_articles,
     "trends_job": jobs.trends_job,

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from media_pulse.functions.text import flatten_line_breaks, words
@@ -193,18 +193,21 @@ def article_candidates(articles: DataFrame, bounds, lang: str = "en") -> DataFra
     return articles.filter((F.col("lang") == F.lit(lang)) & _in_window("published_at", bounds))
 
 
+def article_words() -> Column:
+    """The distinct words of ``title`` and ``content`` together; none join across the two."""
+    no_words = F.array().cast("array<string>")
+    return F.array_distinct(
+        F.concat(F.coalesce(words("title"), no_words), F.coalesce(words("content"), no_words)))
+
+
 def match_articles(candidates: DataFrame, lookup: SearchLookup) -> DataFrame:
     """(search, article) pairs whose title and content together hold every term word on
     one of the search's report days.  Words never join across the two fields; exact
     repeats share an ``article_id`` and collapse."""
-    no_words = F.array().cast("array<string>")
-    text_words = F.array_distinct(
-        F.concat(F.coalesce(words("title"), no_words), F.coalesce(words("content"), no_words))
-    )
     exploded = candidates.select(
         "article_id", F.to_date("published_at").alias("day"), "provider_rank",
         F.col("source_name").alias("source"), "title", "content",
-        F.explode(text_words).alias("word"),
+        F.explode(article_words()).alias("word"),
     )
     return (
         lookup.join(exploded)

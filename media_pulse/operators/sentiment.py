@@ -19,19 +19,23 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IDF, HashingTF, SQLTransformer, Tokenizer
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from media_pulse.functions.stopwords import BASE_STOPWORDS, MIN_TRAINING_WORD
 from media_pulse.functions.text import ASCII_LOWER, ASCII_UPPER, WORD_PATTERN, keep_words, words
+from media_pulse.session import checkpointed
 
 NUM_FEATURES = 1 << 16
 MAX_ITER = 50
 TEST_SHARE = 0.1
 SPLIT_BUCKETS = 1000
 SPLIT_SEED = 20181108
+FOLD_SEED = 5
 
 
 # --- corpus ---------------------------------------------------------------------------
@@ -126,25 +130,57 @@ CLEANUP_STATEMENT = (
 CODES_STATEMENT = "SELECT *, prediction * CAST(4 AS DOUBLE) AS sentiment FROM __THIS__"
 
 
-def sentiment_pipeline(max_iter: int = MAX_ITER) -> Pipeline:
+def _counting_stages() -> list:
+    """Cleanup and hashed counts, which learn nothing from the data."""
+    return [SQLTransformer(statement=CLEANUP_STATEMENT),
+            HashingTF(inputCol="model_words", outputCol="tf", numFeatures=NUM_FEATURES)]
+
+
+def _learning_stages(max_iter: int, reg_param: float) -> list:
+    """Inverse document frequencies and the classifier."""
+    return [IDF(inputCol="tf", outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="target", maxIter=max_iter,
+                               regParam=reg_param, elasticNetParam=0.0, family="binomial")]
+
+
+def sentiment_pipeline(max_iter: int = MAX_ITER, reg_param: float = 0.0) -> Pipeline:
     """Cleanup, hashed counts, idf, logistic regression and code mapping as one model.
 
     The input column is ``text``; ``target`` is the label as 0/1 while fitting; the
     output column is ``sentiment`` (0.0 or 4.0)."""
-    return Pipeline(stages=[
-        SQLTransformer(statement=CLEANUP_STATEMENT),
-        HashingTF(inputCol="model_words", outputCol="tf", numFeatures=NUM_FEATURES),
-        IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="target", maxIter=max_iter,
-                           regParam=0.0, elasticNetParam=0.0, family="binomial"),
-        SQLTransformer(statement=CODES_STATEMENT),
-    ])
+    return Pipeline(stages=[*_counting_stages(), *_learning_stages(max_iter, reg_param),
+                            SQLTransformer(statement=CODES_STATEMENT)])
+
+
+def _target() -> F.Column:
+    return (F.col("label") / 4).cast("double").alias("target")
 
 
-def train_sentiment(train_rows: DataFrame, max_iter: int = MAX_ITER) -> PipelineModel:
+def train_sentiment(train_rows: DataFrame, max_iter: int = MAX_ITER, reg_param: float = 0.0) -> PipelineModel:
     """Fit the classifier on labelled rows (``text``, ``label`` in {0, 4})."""
-    target = train_rows.select("text", (F.col("label") / 4).cast("double").alias("target"))
-    return sentiment_pipeline(max_iter).fit(target)
+    return sentiment_pipeline(max_iter, reg_param).fit(train_rows.select("text", _target()))
+
+
+def cross_validate(train_rows: DataFrame, reg_params: list[float], folds: int = 5,
+                   max_iter: int = MAX_ITER) -> list[float]:
+    """Mean share of correctly classified rows over the folds, for each strength of the L2 penalty.
+
+    Rows are dealt to folds by ``id``, so rows that share one stay together.  Document frequencies
+    and weights are fitted anew without each fold; words are counted once for all fits."""
+    fold = F.pmod(F.xxhash64("id", F.lit(FOLD_SEED)), F.lit(folds)).cast("int").alias("fold")
+    counted = Pipeline(stages=_counting_stages()).fit(train_rows).transform(train_rows.select("text", _target(), fold))
+    learner = Pipeline(stages=_learning_stages(max_iter, 0.0))
+    grid = ParamGridBuilder().addGrid(learner.getStages()[-1].regParam, reg_params).build()
+    accuracy = MulticlassClassificationEvaluator(labelCol="target", metricName="accuracy")
+    rows = checkpointed(counted.select("tf", "target", "fold"))
+    sums = [0.0] * len(grid)
+    filled = [r.fold for r in rows.select("fold").distinct().orderBy("fold").collect()]
+    for held_out in filled:
+        rest, part = rows.where(F.col("fold") != held_out).persist(), rows.where(F.col("fold") == held_out)
+        for i, model in learner.fitMultiple(rest, grid):
+            sums[i] += accuracy.evaluate(model.transform(part))
+        rest.unpersist()
+    return [s / len(filled) for s in sums]
 
 
 def score(model: PipelineModel, df: DataFrame, text_col: str = "text",

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from media_pulse.functions.text import term_words, words
 from media_pulse.operators.searches import REPORT_DAYS
-from media_pulse.session import ensure_group_limit
+from media_pulse.operators.selection import article_words
+from media_pulse.session import counted_broadcast, ensure_group_limit
 
 TOP_RELATED = 10
 
@@ -61,3 +63,29 @@ def interest_correlation(interest: DataFrame, posts: DataFrame, articles: DataFr
 
     return series.groupBy("search_id").agg(F.count("*").alias("n_days"), correlation("posts").alias("post_corr"),
                                            correlation("articles").alias("news_corr"))
+
+
+def related_topics(top: DataFrame, posts: DataFrame, articles: DataFrame) -> DataFrame:
+    """How many of a search's posts and articles speak of each related query, and how kindly.
+
+    ``top``: :func:`top_related_queries`; ``posts``: ``search_id``, ``post_id``, ``text`` and
+    ``prediction``; ``articles``: ``search_id``, ``article_id``, ``title``, ``content`` and ``prediction``.
+    A text speaks of a query if it holds all its words, in any order; a query without a word has no
+    texts.  Shares of positive texts are null where there are none."""
+    queried = F.array_distinct(term_words("query"))
+    lookup = counted_broadcast(top.select("search_id", "rank", F.size(queried).alias("n_words"),
+                                          F.explode(queried).alias("word")))
+
+    def speaking(texts: DataFrame, key: str, text_words: Column, count: str, share: str) -> DataFrame:
+        held = texts.select("search_id", key, "prediction", F.explode(text_words).alias("word"))
+        whole = (held.join(lookup, ["search_id", "word"]).groupBy("search_id", "rank", key)
+                 .agg(F.count("*").alias("hits"), F.max("n_words").alias("n_words"), F.max("prediction").alias("prediction"))
+                 .where("hits = n_words"))
+        return whole.groupBy("search_id", "rank").agg(
+            F.count("*").alias(count), (100 * F.count_if(F.col("prediction") == 4) / F.count("*")).alias(share))
+
+    in_posts = speaking(posts, "post_id", F.array_distinct(words("text")), "n_posts", "post_pos_pct")
+    in_articles = speaking(articles, "article_id", article_words(), "n_articles", "news_pos_pct")
+    return (top.join(in_posts, ["search_id", "rank"], "left").join(in_articles, ["search_id", "rank"], "left")
+            .fillna(0, ["n_posts", "n_articles"])
+            .select("search_id", "rank", "query", "weight", "n_posts", "post_pos_pct", "n_articles", "news_pos_pct"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from media_pulse.operators import sentiment
 from media_pulse.operators.selection import current_posts
 from media_pulse.plans import collection
-from media_pulse.session import new_work_dir, qualified_path, work_root
+from media_pulse.session import checkpointed, new_work_dir, qualified_path, work_root
 from media_pulse.sources.staged import parse_sentiment_corpus
 from media_pulse.sources.tables import read_table, table_path
 
@@ -92,6 +92,31 @@ def train_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
                                         "tpr double, tnr double")
 
 
+REG_PARAMS = [0.0, 0.001, 0.01, 0.1]
+
+
+def tuned_model_path(spark: SparkSession, root: str) -> str:
+    """Where the tuning job saves the classifier it chose; the scoring jobs keep their own."""
+    return f"{work_root(spark)}/models/tuned-sentiment-{corpus_key(spark, root)}"
+
+
+def tune_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
+    """Choose the strength of the classifier's L2 penalty by five-fold cross-validation on the
+    training part, test the winner once on the held-out part and save it with its features.
+
+    Returns one row per strength: reg_param, cv_accuracy, chosen, and the winner's test_accuracy."""
+    split = checkpointed(split_corpus(spark, root))
+    train = split.filter(F.col("part") == "train")
+    found = sentiment.cross_validate(train, REG_PARAMS)
+    best = max(range(len(found)), key=lambda i: (found[i], -REG_PARAMS[i]))
+    model = sentiment.train_sentiment(train, reg_param=REG_PARAMS[best])
+    model.write().overwrite().save(tuned_model_path(spark, root))
+    tested = sentiment.evaluate_sentiment(sentiment.score(model, split.filter(F.col("part") == "test"))).first()
+    rows = [(reg, accuracy, i == best, tested["accuracy"] if i == best else None)
+            for i, (reg, accuracy) in enumerate(zip(REG_PARAMS, found))]
+    return spark.createDataFrame(rows, "reg_param double, cv_accuracy double, chosen boolean, test_accuracy double")
+
+
 _LOADED: dict[str, PipelineModel] = {}
 
 
