@@ -27,7 +27,7 @@ from media_pulse.session import checkpointed
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _BOUND = re.compile(f"(?<=[^{_WHITE}])(?= )")
 # Encoded stretches that a worker remembers, and the longest of them; bounds its memory.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 REMEMBERED_CHARS = 64
 # Pairs whose document counts are sent to the executors at a time.
 SENT_PAIRS = 8_000_000
