@@ -24,7 +24,7 @@ def article_volume(spark: SparkSession, root: str, state: str, max_files_per_tri
     def handle(batch: DataFrame, batch_id: int) -> None:
         if lookup.bounds is not None:
             matched = match_articles(article_candidates(batch, lookup.bounds), lookup)
-            log.append(matched.select("search_id", "article_id", "day"), batch_id)
+            log.append(lookup.share(matched.select("search_id", "article_id", "day")), batch_id)
 
     run_stream(stream_table(spark, root, "articles", max_files_per_trigger), handle, state)
     return log.read().distinct().groupBy("search_id", "day").agg(F.count(F.lit(1)).alias("n_articles"))
