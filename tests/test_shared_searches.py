@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from media_pulse.operators import selection
+from media_pulse.operators import selection, sentiment
 from media_pulse.streaming.posts import matched_posts, track_post_matches
 
 DAY = dt.datetime(2024, 1, 1, 12)
@@ -56,3 +56,16 @@ def test_stream_serves_searches_added_between_runs(spark, posts, searches, tmp_p
     posts.where("post_id = 3 or post_id = 1").write.mode("append").parquet(f"{root}/posts.parquet")
     track_post_matches(spark, root, state)
     assert _pairs(matched_posts(spark, state)) == [(3, 1), (3, 3), (7, 1), (9, 3)]
+
+
+def test_shared_posts_weigh_as_if_each_search_had_its_own(posts, searches):
+    def slots(rows, *keys):
+        return sentiment.hashed_slots(sentiment.model_tokens(rows), keys=("search_id", *keys, "post_id"))
+
+    def weights(df):
+        return sorted((r.search_id, r.post_id, r.slot, round(r.weight, 12)) for r in df.collect())
+
+    lookup = selection.search_lookup(searches)
+    shared, own = selection.shared_collected_posts(posts, lookup), selection.collected_posts(posts, searches)
+    assert weights(sentiment.tfidf_of_shared(slots(shared, "day"), shared, lookup)) == weights(
+        sentiment.tfidf_per_search(slots(own), own))
