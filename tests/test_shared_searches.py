@@ -69,3 +69,19 @@ def test_shared_posts_weigh_as_if_each_search_had_its_own(posts, searches):
     shared, own = selection.shared_collected_posts(posts, lookup), selection.collected_posts(posts, searches)
     assert weights(sentiment.tfidf_of_shared(slots(shared, "day"), shared, lookup)) == weights(
         sentiment.tfidf_per_search(slots(own), own))
+
+
+def test_posts_are_scored_with_the_weights_of_each_search(spark, posts, searches):
+    lookup = selection.search_lookup(searches)
+    shared, own = selection.shared_collected_posts(posts, lookup), selection.collected_posts(posts, searches)
+    tokens = sentiment.hashed_slots(sentiment.model_tokens(own), keys=("search_id", "post_id"))
+    weighted = sentiment.tfidf_per_search(tokens, own).collect()
+    slots = sorted({r.slot for r in weighted})
+    coefficient = {s: (-1.0) ** i * (i + 1) for i, s in enumerate(slots)}
+    weights = spark.createDataFrame([(-1, 0.25), *coefficient.items()], "slot int, coefficient double")
+    expected = {(r.search_id, r.post_id): 0.25 for r in own.collect()}
+    for r in weighted:
+        expected[r.search_id, r.post_id] += r.weight * coefficient[r.slot]
+    found = sentiment.score_batch_idf(shared, weights, lookup).collect()
+    assert sorted((r.search_id, r.post_id, r.prediction) for r in found) == sorted(
+        (*key, 4.0 if score > 0 else 0.0) for key, score in expected.items())
