@@ -6,6 +6,8 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from media_pulse.operators import selection, sentiment
 from media_pulse.streaming.posts import matched_posts, track_post_matches
 
@@ -71,6 +73,19 @@ def test_shared_posts_weigh_as_if_each_search_had_its_own(posts, searches):
         sentiment.tfidf_per_search(slots(own), own))
 
 
+def test_gathered_rows_of_a_search_lie_in_one_partition(spark, posts):
+    searches = spark.createDataFrame(
+        [(i, "blue harbor", dt.date(2024, 1, 3 + i % 6)) for i in range(1, 41)], "search_id bigint, term string, run_date date")
+    lookup = selection.search_lookup(searches)
+    rows = selection.shared_posts(posts, lookup)
+    gathered = lookup.gather(rows)
+    assert _pairs(gathered) == _pairs(lookup.share(rows))
+    places = gathered.select("search_id", F.spark_partition_id().alias("place")).distinct()
+    assert places.count() == places.select("search_id").distinct().count() == 40
+    # A text is repeated for two batches of searches at most, not for each of the 40.
+    assert lookup.batches.groupBy("search_id", "day").agg(F.count_distinct("batch").alias("n")).agg(F.max("n")).first()[0] <= 2
+
+
 def test_posts_are_scored_with_the_weights_of_each_search(spark, posts, searches):
     lookup = selection.search_lookup(searches)
     shared, own = selection.shared_collected_posts(posts, lookup), selection.collected_posts(posts, searches)

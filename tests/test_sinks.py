@@ -49,6 +49,13 @@ def test_rerun_replaces_a_search_whole(spark, tmp_path):
     assert back == {(1, "9"), (2, "3")}
 
 
+def test_latest_of_several_runs_is_read(spark, tmp_path):
+    for text in ("old", "new"):
+        rows = spark.createDataFrame([(1, "A", "1", "0", "0", "2024-1-1", text)], STAGED_SCHEMA)
+        sinks.write_staged(rows, f"{tmp_path}/{sinks.new_run_id()}", sinks.STAGED_POST_FIELDS)
+    assert [r.text for r in sinks.read_staged(spark, str(tmp_path), sinks.STAGED_POST_FIELDS).collect()] == ["new"]
+
+
 def test_collection_job_stages_what_it_returns(spark, small):
     rows = jobs.collect_search_posts(spark, small)
     staged_dir = f"{jobs.run_root(spark, small)}/staged/posts"
