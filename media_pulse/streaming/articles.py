@@ -13,7 +13,7 @@ from media_pulse.streaming.posts import run_stream
 MATCH_SCHEMA = "search_id bigint, article_id bigint, day date"
 
 
-def article_volume(spark: SparkSession, root: str, state: str, max_files_per_trigger: int = 1,
+def article_volume(spark: SparkSession, root: str, state: str, max_files_per_trigger: int | None = 1,
                    fan_in: int = FAN_IN) -> DataFrame:
     """Log matching articles as the archive streams in; returns their number per search and day.
 

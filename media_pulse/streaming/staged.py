@@ -26,7 +26,7 @@ def _line_log(spark: SparkSession, state: str, fan_in: int = FAN_IN) -> BatchLog
     return BatchLog(spark, f"{state}/lines", LINE_SCHEMA, _newest_lines, fan_in)
 
 
-def ingest_staged_posts(spark: SparkSession, root: str, state: str, max_files_per_trigger: int = 1,
+def ingest_staged_posts(spark: SparkSession, root: str, state: str, max_files_per_trigger: int | None = 1,
                         fan_in: int = FAN_IN) -> DataFrame:
     """Check staged post lines as their files land; returns the valid ones, cast.
 

@@ -7,6 +7,8 @@ import datetime as dt
 import pytest
 
 from media_pulse.operators import selection, words
+from media_pulse.plans import streams
+from media_pulse.session import list_folders
 
 DAY = dt.datetime(2024, 1, 1, 12)
 LATER = DAY + dt.timedelta(days=4)
@@ -58,3 +60,13 @@ def test_a_text_is_split_once_into_its_words(spark):
     rows = words.explode_post_words(posts)
     assert _plan(rows).count("regexp_extract_all") == 1
     assert sorted((r.post_id, r.pos, r.word) for r in rows.collect()) == [(7, 1, "one"), (7, 2, "three")]
+
+
+def test_small_files_of_a_stream_share_a_batch(spark, posts, tmp_path):
+    root = str(tmp_path / "tables")
+    posts.repartition(5).write.parquet(f"{root}/posts.parquet")
+    spark.createDataFrame([(1, "Acme", dt.date(2024, 1, 3))], "search_id bigint, term string, run_date date").write.parquet(
+        f"{root}/searches.parquet")
+    found = {(r.word, r.n) for r in streams.stream_post_word_counts(spark, root).collect()}
+    assert found == {("blue", 1), ("four", 1)}
+    assert list_folders(spark, f"{streams.state_folder(spark, root, 'post_words')}/matches") == ["0-0"]
